@@ -1,7 +1,9 @@
 """Submit independent Spark actions together, so that short stages of one fill the gaps of another."""
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,3 +26,13 @@ def map_concurrently(
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     return map_concurrently(spark, lambda action: action(), actions)
+
+
+class shared_property(cached_property):
+    """A cached property that is computed once even when concurrent actions ask for it together."""
+
+    def __get__(self, instance, owner=None):
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
+            return super().__get__(instance, owner)
