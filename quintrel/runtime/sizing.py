@@ -1,6 +1,7 @@
 """Size checks: what may be broadcast or collected, and how many tasks a step deserves."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SMALL_INPUT_BYTES = 128 * 2**20
+# Feature values in one task of a model fit: enough to outweigh the task's overhead, and few enough to cache.
+VALUES_PER_FIT_TASK = (2**21, 2**24)
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -45,6 +48,23 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_slots(df.sparkSession), *keys)
 
 
+def fit_tasks(spark: SparkSession, values: int) -> int:
+    """Tasks for one pass of an iterative fit over this many feature values."""
+    fewest, most = VALUES_PER_FIT_TASK
+    return max(min(values // fewest + 2, task_slots(spark)), values // most + 1)
+
+
+@contextmanager
+def cached_for_fitting(examples: DataFrame, values: int) -> Iterator[DataFrame]:
+    """Cache rows for repeated passes, laid out by `id` so that a seeded fit does not depend on storage order."""
+    cached = examples.repartition(fit_tasks(examples.sparkSession, values), "id").sortWithinPartitions("id").persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a local relation, which has a known size and needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

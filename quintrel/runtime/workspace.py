@@ -8,8 +8,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,13 +36,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize `df` and take whole-table aggregates in the same pass."""
-    observation = Observation()
-    table = materialize(df.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
-    return table, observation.get
+    """Materialize `df`, and take whole-table aggregates of what was written.
+
+    An `Observation` would save the second scan, but in Spark 4.1 it leaves the session unserialisable, after which
+    MLlib models that hold a training summary can no longer be applied.
+    """
+    table = materialize(df)
+    return table, dict(zip(aggregates, table.agg(*aggregates.values()).first()))
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize `df` and count its rows in the same pass."""
-    table, measured = materialize_measured(df, rows=F.count("*"))
-    return table, measured["rows"]
+    table = materialize(df)
+    return table, table.count()
