@@ -26,7 +26,7 @@ _BLOCK = (
 )
 
 
-def read_definitions(spark: SparkSession, root: str) -> DataFrame:
+def read_definitions(spark: SparkSession, root: str, file_pattern: str = "*.{yml,yaml}") -> DataFrame:
     """One row for each top-level block of the YAML files under `root`, numbered by `block_id` in reading order.
 
     Stories in files named `test_*` have kind 'test'. A dialogue with `or` steps gives one block for each choice.
@@ -43,7 +43,7 @@ def read_definitions(spark: SparkSession, root: str) -> DataFrame:
                 rows = [{"position": position, "path": file["path"], **block} for position, block in enumerate(blocks)]
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    texts = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{yml,yaml}")
+    texts = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=file_pattern)
     blocks = texts.select(F.col("_metadata.file_path").alias("path"), "value").mapInArrow(parse, schema)
     return with_rank(blocks, [], ["path", "position"], "block_id").select("block_id", *schema.names[1:])
 
