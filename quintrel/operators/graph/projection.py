@@ -1,11 +1,18 @@
 """The one-mode projection of a bipartite graph."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quintrel.operators.joins import lookup_join
+from quintrel.operators.ordering import top_per_group
 from quintrel.operators.tiling import TILE, tile
+from quintrel.runtime.workspace import materialize
 
 TILE_SIDE = 1000
+# Nodes with more neighbours than this seldom have a twin, and stand for themselves.
+TWIN_NEIGHBOURS = 16
 
 
 def project(edges: DataFrame, node: str, via: str, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -19,6 +26,38 @@ def project(edges: DataFrame, node: str, via: str, tile_side: int = TILE_SIDE) -
     return linked.where(F.col("a") < F.col("b")).select("a", "b").distinct()
 
 
+class CompactProjection(NamedTuple):
+    """A projection in which twins, nodes with the same neighbours, are represented by the least of them.
+
+    The many nodes around a hub are mostly twins, so their pairs are never made.
+    """
+
+    twins: DataFrame
+    """`(node, representative, size)` for every node, with the size of its class."""
+    groups: DataFrame
+    """`(group, node)`: the representatives that share each neighbour."""
+    links: DataFrame
+    """`(a, b)` between representatives."""
+
+    @classmethod
+    def of(cls, edges: DataFrame, node: str, via: str) -> "CompactProjection":
+        """From distinct edges in which every `via` has two nodes or more."""
+        pairs = edges.select(via, node).toDF("group", "node")
+        groups = F.sort_array(F.collect_list("group"))
+        signature = F.struct(groups.alias("groups"), F.when(F.count("*") > TWIN_NEIGHBOURS, F.col("node")).alias("own"))
+        first_groups = top_per_group(pairs, ["node"], ["group"], TWIN_NEIGHBOURS + 1)
+        signed = first_groups.groupBy("node").agg(signature.alias("key"))
+        classes = signed.groupBy("key").agg(F.min("node").alias("representative"), F.count("*").alias("size"))
+        twins = materialize(lookup_join(signed, classes, "key", "inner").drop("key"))
+        kept = lookup_join(pairs, twins.where("node = representative").select("node"), "node", "left_semi")
+        return cls(twins, kept, materialize(project(kept, "node", "group")))
+
+    @property
+    def sizes(self) -> DataFrame:
+        """`(node, size)` for the representatives."""
+        return self.twins.where("node = representative").select("node", "size")
+
+
 def both_ways(links: DataFrame) -> DataFrame:
     """`(src, dst)` for either direction of the undirected links in a two-column table."""
     a, b = (F.col(name) for name in links.columns)

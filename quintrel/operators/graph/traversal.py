@@ -1,21 +1,26 @@
 """Breadth-first search from many sources at once (Then et al. 2014).
 
-Each source is one bit of a 64-bit word, so one row carries up to 64 searches along an edge.
+Each source is one bit, and one row carries a block of up to 1,024 searches along an edge.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintrel.operators.joins import lookup_join, union_all
-from quintrel.runtime.workspace import materialize, materialize_counted
+from quintrel.runtime.workspace import checkpoint, materialize, materialize_counted
 
 ARCS_PER_SHARD = 10_000
 WORD_BITS = 64
+WORDS_PER_BLOCK = 16
 
-_WORD = f"lane DIV {WORD_BITS} AS word"
-_OWN_BIT = f"shiftleft(1L, int(lane % {WORD_BITS})) AS bits"
+# The columns that travel with a node.
+NODE = ("node", "shards", "leaves")
+
+_WORD = f"lane DIV {WORD_BITS}"
+_OWN_BIT = f"shiftleft(1L, int(lane % {WORD_BITS}))"
 
 
 def shard_count(degree: Column, arcs_per_shard: int = ARCS_PER_SHARD) -> Column:
@@ -24,11 +29,11 @@ def shard_count(degree: Column, arcs_per_shard: int = ARCS_PER_SHARD) -> Column:
 
 @dataclass(frozen=True)
 class Graph:
-    """A connected graph in which nodes with one neighbour may be folded into that neighbour.
+    """A connected bipartite graph in which nodes with one neighbour may be folded into that neighbour.
 
-    `nodes` has `(node, shards, leaves)`, where `leaves` counts the nodes folded in, and `size` counts them all.
-    `arcs` has `(src, shard, dst, dst_shards)` for both directions of an edge. The arcs that leave a hub are divided
-    among its shards, so joining them is many tasks.
+    `nodes` has the columns `NODE`, where `leaves` counts the nodes folded in, and `size` counts them all. `arcs`
+    has both directions of every edge. The arcs that leave a hub are divided among its `shards`, so joining them is
+    the work of many tasks.
     """
 
     nodes: DataFrame
@@ -37,36 +42,44 @@ class Graph:
 
     @classmethod
     def build(cls, nodes: DataFrame, ends: DataFrame, size: int) -> "Graph":
-        """From `(src, dst)` for both directions of every edge, each end a struct of `node` and `shards`."""
+        """From `(src, dst)` for both directions of every edge, each end a struct of the columns `NODE`."""
         arcs = ends.select(
-            F.col("src.node").alias("src"),
-            F.pmod(F.hash("dst.node"), F.col("src.shards")).alias("shard"),
-            F.col("dst.node").alias("dst"),
-            F.col("dst.shards").alias("dst_shards"),
+            F.col("src.node").alias("src"), F.pmod(F.hash("dst.node"), F.col("src.shards")).alias("shard"), "dst.*"
         )
         return cls(nodes, materialize(arcs), size)
 
-    def follow(self, rows: DataFrame) -> DataFrame:
-        """Send every row `(node, shards, ...)` to each neighbour of its node."""
-        payload = [name for name in rows.columns if name not in ("node", "shards")]
+    def follow(self, rows: DataFrame, *payload: str) -> DataFrame:
+        """`NODE` and the `payload` expressions of every row, for each neighbour of the row's node."""
         leaving = rows.selectExpr("node AS src", "explode(sequence(0, shards - 1)) AS shard", *payload)
-        return leaving.join(self.arcs, ["src", "shard"]).selectExpr("dst AS node", "dst_shards AS shards", *payload)
+        return self.arcs.join(leaving, ["src", "shard"]).drop("src", "shard")
+
+    def deliver(self, moving: DataFrame, resting: DataFrame, *payload: str) -> DataFrame:
+        """`NODE` and `payload` of the rows that rest at a node, and of those that have `arrived` from a neighbour."""
+        return self.follow(moving, *payload, "true AS arrived").union(resting.selectExpr(*NODE, *payload, "false"))
+
+
+def explore(start: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame]) -> list[DataFrame]:
+    """The levels of a search by distance. `step(last, before)` gives the level after these two.
+
+    No edge joins two nodes of one side, so a neighbour of the last level is new unless it lies in the one before.
+    """
+    levels = [start.limit(0), start]
+    while not (level := checkpoint(step(levels[-1], levels[-2]))).isEmpty():
+        levels.append(level)
+    return levels[1:]
 
 
 @dataclass(frozen=True)
 class Search:
-    """`levels[k]` has `(node, shards, word, weight, bits)`: the sources of that word that lie k edges from the node.
+    """`reached` has `(NODE, hops, word, bits)`: the sources of that word that lie `hops` edges from the node.
 
-    `sources` gives each source's `lane`, which is its word times 64 plus its bit. Sources that share `word` and
-    `weight` share a row.
+    `sources` gives each source's `lane`, which is its word times 64 plus its bit. `depth` is the greatest `hops`.
     """
 
     graph: Graph
     sources: DataFrame
-    levels: list[DataFrame]
-
-    def reached(self) -> DataFrame:
-        return union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(self.levels))
+    reached: DataFrame
+    depth: int
 
     def by_source(self, rows: DataFrame) -> DataFrame:
         """Repeat rows with `word` and `bits` once for every `source` in their bits."""
@@ -76,51 +89,56 @@ class Search:
             .withColumn("lane", F.col("word") * WORD_BITS + F.col("bit"))
         )
         named = lookup_join(lanes, self.sources.select("lane", F.col("node").alias("source")), "lane", "inner")
-        return named.drop("lane", "word", "weight", "bits", "bit")
+        return named.drop("lane", "word", "bits", "bit")
 
-    def as_bits(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """`(word, keys, bits)`: the reverse of `by_source`."""
-        lanes = rows.join(self.sources.selectExpr("node AS source", _WORD, _OWN_BIT), "source")
-        return lanes.groupBy("word", *keys).agg(F.bit_or("bits").alias("bits"))
+    def split_by(self, column: str, values: DataFrame) -> DataFrame:
+        """`reached` with its bits divided by a `column` of `values`, which has a row for each `source`."""
+        lanes = values.join(self.sources.selectExpr("node AS source", f"{_WORD} AS word", "lane"), "source")
+        masks = lanes.groupBy("word", column).agg(F.expr(f"bit_or({_OWN_BIT}) AS mask"))
+        masked = lookup_join(self.reached, masks, "word", "inner").withColumn("bits", F.expr("bits & mask"))
+        return masked.where("bits != 0").drop("mask")
 
     def only(self, source: int, hops: int) -> "Search":
         """The part of the search that starts at one source and ends after `hops` edges."""
         chosen = self.sources.where(F.col("node") == source)
         word, bit = divmod(chosen.first()["lane"], WORD_BITS)
-        own = F.expr(f"bits & shiftleft(1L, {bit})")
-        kept = (F.col("word") == word) & (own != 0)
-        return Search(self.graph, chosen, [level.where(kept).withColumn("bits", own) for level in self.levels[: hops + 1]])
+        own = self.reached.withColumn("bits", F.expr(f"bits & shiftleft(1L, {bit})"))
+        kept = own.where((F.col("word") == word) & (F.col("bits") != 0) & (F.col("hops") <= hops))
+        return Search(self.graph, chosen, materialize(kept), hops)
 
     def parents(self) -> DataFrame:
         """`(source, node, hops, parent)`: the least neighbour that precedes each node on a shortest path."""
-        reached = self.reached()
-        offers = self.graph.follow(reached.selectExpr("node", "shards", "word", "bits AS offered", "hops + 1 AS hops", "node AS parent"))
-        taken = (
-            offers.join(reached.drop("shards"), ["node", "word", "hops"])
-            .withColumn("bits", F.col("bits").bitwiseAND(F.col("offered")))
-            .where(F.col("bits") != 0)
-        )
-        return self.by_source(taken).groupBy("source", "node", "hops").agg(F.min("parent").alias("parent"))
+        offers = self.graph.follow(self.reached, "word", "bits AS offered", "hops + 1 AS hops", "node AS parent")
+        # A hub is offered as much as it offers, so the offers are salted by the same shards.
+        salted = offers.withColumn("shard", F.pmod(F.hash("parent"), F.col("shards")))
+        wanted = self.reached.selectExpr("node", "explode(sequence(0, shards - 1)) AS shard", "word", "hops", "bits")
+        taken = salted.join(wanted, ["node", "shard", "word", "hops"]).withColumn("bits", F.expr("bits & offered"))
+        chosen = self.by_source(taken.where("bits != 0")).groupBy("source", "node", "hops")
+        return chosen.agg(F.min("parent").alias("parent"))
 
 
 def breadth_first(graph: Graph, sources: DataFrame) -> Search:
-    """Search from every row `(node, shards, weight)` of `sources` until nothing new is reached."""
-    lanes = materialize(
-        sources.select("node", "shards", "weight")
-        .sortWithinPartitions("weight")
-        .withColumn("lane", F.monotonically_increasing_id())
+    """Search from every row `(NODE, weight)` of `sources`. Sources of equal weight get neighbouring bits."""
+    in_order = sources.select(*NODE, "weight").sortWithinPartitions("weight", "node")
+    numbered, count = materialize_counted(in_order.withColumn("lane", F.monotonically_increasing_id()))
+    width = min(count // WORD_BITS + 1, WORDS_PER_BLOCK)
+    own_word = f"transform(sequence(0, {width - 1}), index -> if(index = {_WORD} % {width}, {_OWN_BIT}, 0))"
+    start = numbered.selectExpr(*NODE, f"{_WORD} DIV {width} AS block", "0 AS hops", f"{own_word} AS words")
+    new_words = [f"bit_or(words[{index}]) & ~bit_or(if(arrived, 0, words[{index}]))" for index in range(width)]
+    aggregates = F.expr("max(hops) + 1 AS hops"), F.expr(f"array({', '.join(new_words)}) AS words")
+
+    def step(last: DataFrame, before: DataFrame) -> DataFrame:
+        met = graph.deliver(last, before, "block", "hops", "words").groupBy(*NODE, "block").agg(*aggregates)
+        return met.where("exists(words, word -> word != 0)")
+
+    levels = explore(start, step)
+    reached = (
+        union_all(levels)
+        .selectExpr("*", "posexplode(words) AS (index, bits)")
+        .where("bits != 0")
+        .selectExpr(*NODE, "hops", f"block * {width} + index AS word", "bits")
     )
-    keys = ["node", "shards", "word", "weight"]
-    levels = [lanes.selectExpr("node", "shards", _WORD, "weight", _OWN_BIT)]
-    new_bits = F.expr("bit_or(bits) & ~bit_or(seen) AS bits")
-    while True:
-        # A neighbour of the last level is new unless it lies in that level or the one before.
-        seen = [level.selectExpr(*keys, "0L AS bits", "bits AS seen") for level in levels[-2:]]
-        arriving = graph.follow(levels[-1]).selectExpr(*keys, "bits", "0L AS seen")
-        level, rows = materialize_counted(union_all([arriving, *seen]).groupBy(*keys).agg(new_bits).where("bits != 0"))
-        if rows == 0:
-            return Search(graph, lanes, levels)
-        levels.append(level)
+    return Search(graph, numbered, reached, len(levels) - 1)
 
 
 def trace_paths(starts: DataFrame, steps: DataFrame, depth: int) -> DataFrame:
@@ -131,6 +149,7 @@ def trace_paths(starts: DataFrame, steps: DataFrame, depth: int) -> DataFrame:
     """
     paths = [starts]
     for level in range(1, depth + 1):
-        extended = steps.where(F.col("depth") == level).join(paths[-1].withColumnRenamed("node", "parent"), ["source", "parent"])
-        paths.append(materialize(extended.select("source", "node", F.concat("path", "labels").alias("path"))))
+        shorter = paths[-1].withColumnRenamed("node", "parent")
+        extended = steps.where(F.col("depth") == level).join(shorter, ["source", "parent"])
+        paths.append(checkpoint(extended.selectExpr("source", "node", "concat(path, labels) AS path")))
     return union_all(paths)

@@ -28,14 +28,16 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     if not fits_broadcast(lookup):
         lookup = materialize(lookup)
         if not fits_broadcast(lookup):
-            return _salted_join(materialize(facts), lookup, keys, how)
+            return _salted_join(facts, lookup, keys, how)
     return facts.join(F.broadcast(lookup), keys, how)
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Hot keys show in a histogram of hash buckets, whose length depends on the number of tasks and not of keys."""
     spark = facts.sparkSession
     tasks = shuffle_width(spark)
-    key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
+    # Equal numbers of different types hash differently, so both sides use the types of the facts.
+    key_hash = F.xxhash64(*[F.col(key).cast(dict(facts.dtypes)[key]) for key in keys])
     bucket = F.pmod(key_hash, F.lit(tasks * BUCKETS_PER_TASK)).alias("_bucket")
     sizes = dict(facts.groupBy(bucket).count().collect())
     fair_share = sum(sizes.values()) / tasks
@@ -46,10 +48,10 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     splits = F.broadcast(literal_table(spark, hot, "_bucket bigint, _salts int"))
     salts = F.coalesce("_salts", F.lit(1))
     # Equal rows hash alike, so the input partition joins the hash to spread large groups of copies as well.
-    own_salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salts)
+    own_salt = F.pmod(F.hash("*", F.spark_partition_id()), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     left, right = (
-        side.select("*", bucket).join(splits, "_bucket", "left").select(*side.columns, salt.alias("_salt"))
+        side.select("*", bucket).join(splits, "_bucket", "left").withColumn("_salt", salt).drop("_bucket", "_salts")
         for side, salt in ((facts, own_salt), (lookup, every_salt))
     )
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
@@ -58,13 +60,13 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
 def containment_join(
     texts: DataFrame, text: str, fragments: DataFrame, fragment: str, on: Sequence[str] = ()
 ) -> DataFrame:
-    """Inner join of rows whose `text` contains a non-empty `fragment` literally, and that agree in `on`.
+    """Inner join of rows whose `text` contains a `fragment` literally, and that agree in `on`.
 
     This is an equi-join: a text offers its distinct substrings of the lengths that fragments have. A fragment of
     more than `ANCHOR_LENGTH` characters meets its texts by its beginning and is then compared in full.
     """
     anchored, measured = materialize_measured(
-        fragments.where(F.col(fragment) != "").withColumn("_anchor", F.substring(fragment, 1, ANCHOR_LENGTH)),
+        fragments.dropna(subset=fragment).withColumn("_anchor", F.substring(fragment, 1, ANCHOR_LENGTH)),
         lengths=F.collect_set(F.length("_anchor")),
     )
     lengths = F.lit(sorted(measured["lengths"])).cast("array<int>")

@@ -61,8 +61,12 @@ class Examples:
     def of(cls, table: DataFrame) -> "Examples":
         stored = materialize(table.select("id", "features", "label", "fold"))
         limit = MAX_CLASSES * (len(FOLDS) + 1)
-        groups = sorted(collect_bounded(vector_moments(stored, "features", ["fold", "label"]), limit, "folds and labels"))
-        return cls(stored, {(fold, label): Moments(count, *map(np.array, rest)) for fold, label, count, *rest in groups})
+        groups = collect_bounded(vector_moments(stored, "features", ["fold", "label"]), limit, "folds and labels")
+        moments = {
+            (fold, label): Moments(count, np.array(mean), np.array(variance))
+            for fold, label, count, mean, variance in sorted(groups)
+        }
+        return cls(stored, moments)
 
     @property
     def rows(self) -> int:
@@ -101,7 +105,8 @@ class Examples:
             prediction, score = np.zeros(len(own), np.int32), np.zeros(len(own))
             for fold in np.unique(own).tolist():
                 found = margins(matrix[own == fold], fold)
-                prediction[own == fold], score[own == fold] = found.argmax(axis=1), found[:, 1:].max(axis=1) - found[:, 0]
+                prediction[own == fold] = found.argmax(axis=1)
+                score[own == fold] = found[:, 1:].max(axis=1) - found[:, 0]
             return pa.StructArray.from_arrays([prediction, score], ["prediction", "score"])
 
         rows = self.table.where(F.col("fold").isin(*folds))

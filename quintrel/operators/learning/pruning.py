@@ -1,5 +1,6 @@
 """Judging every shorter version of a fitted decision tree from one table of leaf counts."""
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,7 +41,9 @@ class GrownTree:
     counts: dict[str, np.ndarray]
 
     @classmethod
-    def grow(cls, vectors: DataFrame, fold: int, depth: int, feature_percent: int, min_leaf: int, criterion: str) -> "GrownTree":
+    def grow(
+        cls, vectors: DataFrame, fold: int, depth: int, feature_percent: int, min_leaf: int, criterion: str
+    ) -> "GrownTree":
         """Only a forest can try a share of the features at each split, so this is a forest of one unsampled tree."""
         model = RandomForestClassifier(
             numTrees=1,
@@ -53,7 +56,8 @@ class GrownTree:
             seed=SEED,
         ).fit(training_rows(vectors, fold))
         leaves = _with_leaf(model, training_rows(vectors, HELD_OUT))
-        found = leaves.groupBy("leaf", (F.col("fold") == fold).cast("int"), F.col("label").cast("int")).count().collect()
+        in_fold = (F.col("fold") == fold).cast("int")
+        found = leaves.groupBy("leaf", in_fold, F.col("label").cast("int")).count().collect()
         paths, counts, shape = _leaf_paths(model), {}, (2, model.numClasses)
         for leaf, validates, label, rows in found:
             for length in range(len(paths[leaf]) + 1):
@@ -78,9 +82,11 @@ class GrownTree:
     def save(self, spark: SparkSession, path: str, max_depth: int, min_split: int) -> None:
         """Keep the tree, and what each of its leaves predicts after pruning, for `predict_with_saved_tree`."""
         labels = self._labels(max_depth, min_split)
-        cuts = [next(turns[:length] for length in range(len(turns) + 1) if turns[:length] in labels) for turns in self.paths]
+        ancestors = [itertools.accumulate(turns, initial="") for turns in self.paths]
+        cuts = [next(node for node in nodes if node in labels) for nodes in ancestors]
         self.model.save(f"{path}/tree")
-        literal_table(spark, enumerate(map(labels.get, cuts)), "leaf int, prediction int").write.parquet(f"{path}/leaves")
+        leaves = literal_table(spark, enumerate(map(labels.get, cuts)), "leaf int, prediction int")
+        leaves.write.parquet(f"{path}/leaves")
 
 
 def predict_with_saved_tree(vectors: DataFrame, path: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _with_new_entries(documents: DataFrame, entries: DataFrame, key: str, entry: str, order: Sequence[str]) -> DataFrame:
+def _with_new_entries(
+    documents: DataFrame, entries: DataFrame, key: str, entry: str, order: Sequence[str]
+) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct(*order, entry)))[entry]
     return documents.join(entries.groupBy(key).agg(ordered.alias("_new")), key, "left")
 

@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quintrel.operators.joins import lookup_join
+from quintrel.runtime.sizing import literal_table
 from quintrel.runtime.workspace import materialize
 
 Order = Sequence[str | Column]
@@ -17,6 +19,13 @@ Order = Sequence[str | Column]
 BLOCK_ROWS = 100_000
 
 
+def _in_chunks(df: DataFrame, order: Order) -> DataFrame:
+    """Sort and store the rows. `_chunk` and `_row` both rise with the order, and `_row` has no gaps inside a chunk."""
+    in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_chunk": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return materialize(in_order.withColumns(places))
+
+
 def accumulate(
     df: DataFrame,
     keys: Sequence[str],
@@ -30,11 +39,7 @@ def accumulate(
     within a group.
     """
     sums, latest = dict(sums or {}), dict(latest or {})
-    chunks = materialize(
-        df.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"_chunk": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    ).withColumns({f"_own_{name}": value for name, value in (sums | latest).items()})
+    chunks = _in_chunks(df, [*keys, *order]).withColumns({f"_own_{name}": own for name, own in (sums | latest).items()})
 
     earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     summaries = chunks.groupBy("_chunk", *keys).agg(
@@ -70,11 +75,28 @@ def _last_present(column: str) -> Column:
 
 def with_rank(df: DataFrame, keys: Sequence[str], order: Order, name: str = "rank") -> DataFrame:
     """Number the rows of each group from 1. Without `keys`, the whole table is one group."""
-    return accumulate(df, keys, order, sums={name: F.lit(1)}).withColumn(name, F.col(name) + 1)
+    chunks, shifts, earlier = _in_chunks(df, [*keys, *order]), [], 0
+    for chunk, first_row, rows in sorted(chunks.groupBy("_chunk").agg(F.min("_row"), F.count("*")).collect()):
+        shifts.append((chunk, earlier + 1 - first_row))
+        earlier += rows
+    shifted = lookup_join(chunks, literal_table(df.sparkSession, shifts, "_chunk int, _shift bigint"), "_chunk")
+    numbered = shifted.select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name))
+    if not keys:
+        return numbered
+    # Unlike plain columns, structs with nulls in the same places are equal in a join.
+    grouped = numbered.withColumn("_group", F.struct(*keys))
+    placed = lookup_join(grouped, grouped.groupBy("_group").agg(F.min(name).alias("_first")), "_group")
+    return placed.select(*df.columns, (F.col(name) - F.col("_first") + 1).alias(name))
 
 
 def with_preceding(
-    df: DataFrame, keys: Sequence[str], position: str, value: Column, count: int, name: str, block_rows: int = BLOCK_ROWS
+    df: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    value: Column,
+    count: int,
+    name: str,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add the values of up to `count` preceding rows as an array, given each row's dense `position` in its group.
 
@@ -93,4 +115,5 @@ def with_preceding(
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, count: int, name: str = "rank") -> DataFrame:
     """The first `count` rows of each group, numbered from 1. Spark trims every group before the shuffle."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col(name) <= count)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn(name, rank).where(F.col(name) <= count)

@@ -13,7 +13,7 @@ NORMAL_95 = 1.959964
 
 
 def _correlograms(series: DataFrame, key: str) -> DataFrame:
-    """`(key, points, acf)` of the series that vary, with the autocorrelations up to lag 10 log10(points) as an array."""
+    """`(key, points, acf)` of the series that vary. `acf` is an array up to lag 10 log10(points)."""
     whole, points = Window.partitionBy(key), F.col("points")
     centred = series.select(
         key,
@@ -31,7 +31,8 @@ def _correlograms(series: DataFrame, key: str) -> DataFrame:
         varying.withColumn("later", F.array(*later))
         .groupBy(key, "points")
         .agg(products.alias("products"), F.sum(deviation * deviation).alias("squares"))
-        .select(key, points, F.transform(F.slice("products", 1, lags), lambda total: total / F.col("squares")).alias("acf"))
+        .withColumn("acf", F.transform(F.slice("products", 1, lags), lambda total: total / F.col("squares")))
+        .select(key, "points", "acf")
     )
 
 

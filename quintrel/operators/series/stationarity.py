@@ -71,4 +71,5 @@ def _p_value(statistic: float) -> float:
     lowest, highest = STATISTIC_RANGE
     if not lowest <= statistic <= highest:
         return float(statistic > highest)
-    return NormalDist().cdf(polyval(statistic, SMALL_P_POLYNOMIAL if statistic <= POLYNOMIAL_SWITCH else LARGE_P_POLYNOMIAL))
+    polynomial = SMALL_P_POLYNOMIAL if statistic <= POLYNOMIAL_SWITCH else LARGE_P_POLYNOMIAL
+    return NormalDist().cdf(polyval(statistic, polynomial))

@@ -49,7 +49,9 @@ def trailing_features(value: str, keys: Sequence[str], sizes: Sequence[int]) ->
     }
 
 
-def fill_with_means(df: DataFrame, keys: Sequence[str], columns: Sequence[str], known: Column | None = None) -> DataFrame:
+def fill_with_means(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], known: Column | None = None
+) -> DataFrame:
     """Replace nulls by their column's mean in the group. With `known`, only rows that meet it enter the mean."""
     counts = F.lit(True) if known is None else known
     group = Window.partitionBy(*keys)
@@ -71,5 +73,6 @@ def decompose(series: DataFrame, key: str, period: int) -> DataFrame:
         .withColumn("trend", trend)
         .withColumn("phase_mean", F.avg(detrended).over(Window.partitionBy(key, position % period)))
         .withColumn("seasonal", F.col("phase_mean") - centre)
-        .select(key, "date", "position", "level", "trend", "seasonal", (detrended - F.col("seasonal")).alias("residual"))
+        .withColumn("residual", detrended - F.col("seasonal"))
+        .select(key, "date", "position", "level", "trend", "seasonal", "residual")
     )

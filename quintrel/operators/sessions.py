@@ -18,7 +18,9 @@ def _slot(gap: timedelta) -> Column:
     return F.floor(seconds / int(gap.total_seconds()))
 
 
-def activity_spans(events: DataFrame, key: str, gap: timedelta, counts: Mapping[str, Column] | None = None) -> DataFrame:
+def activity_spans(
+    events: DataFrame, key: str, gap: timedelta, counts: Mapping[str, Column] | None = None
+) -> DataFrame:
     """`(slot, first_ts, last_ts)` of each key, from `ts` without zone, and the events that meet each of `counts`."""
     return events.groupBy(key, _slot(gap).alias("slot")).agg(
         F.min("ts").alias("first_ts"),
@@ -35,7 +37,7 @@ def _with_session_start(spans: DataFrame, key: str, gap: timedelta) -> DataFrame
 
 
 def merge_spans(spans: DataFrame, key: str, gap: timedelta, counts: Sequence[str] = ()) -> DataFrame:
-    """`(session_start, session_end)` and summed `counts`. Spans may overlap, so earlier sessions can be merged again."""
+    """`(session_start, session_end)` and summed `counts`. Spans may overlap, so sessions can be merged again."""
     return (
         _with_session_start(spans, key, gap)
         .groupBy(key, "session_start")

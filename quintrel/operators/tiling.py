@@ -17,8 +17,9 @@ def tile(left: DataFrame, right: DataFrame, key: str, row_id: str, side: int) ->
     """
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     rows, columns = F.col("_rows"), F.col("_columns")
-    grids = sides.groupBy(key).agg(
-        F.ceil(F.count_if("is_left") / side).alias("_rows"), F.ceil(F.count_if(~F.col("is_left")) / side).alias("_columns")
+    grids = sides.dropna().groupBy(key).agg(
+        F.ceil(F.count_if("is_left") / side).alias("_rows"),
+        F.ceil(F.count_if(~F.col("is_left")) / side).alias("_columns"),
     )
     grids, measured = materialize_measured(grids.where(rows * columns > 0), tiles=F.zeroifnull(F.sum(rows * columns)))
 

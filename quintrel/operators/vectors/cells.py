@@ -15,12 +15,13 @@ from quintrel.operators.vectors.arrays import pack, to_lists, to_matrix, unpack
 from quintrel.operators.vectors.distances import TILE_SIDE, compare_in_tiles, squared_distances
 from quintrel.runtime.workspace import materialize
 
-# The pivots and the sample that places them are bounded in numbers held, whatever the size of the table.
+# Bounds on the numbers held at once, whatever the size of the table: in the pivots or the sample that places them,
+# and in one matrix of distances to the pivots.
 MAX_SAMPLE_VALUES = 2**24
-MAX_CELLS = 8192
+MAX_DISTANCES = 2**22
 SAMPLE_PER_CELL = 32
+MAX_REFINED_CELLS = 2048
 REFINEMENTS = 6
-ROWS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class CellIndex:
         shared = points.sparkSession.sparkContext.broadcast(pivots)
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _in_slices(batches):
+            for batch in _in_slices(batches, shared.value):
                 features = to_matrix(batch["features"])
                 kept = {name: batch[name] for name in batch.column_names if name != "features"}
                 yield pa.record_batch(kept | pack(features) | {"cell": _nearest(features, shared.value)})
@@ -55,17 +56,19 @@ class CellIndex:
         shared, width = self.pivots, self.width
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _in_slices(batches):
+            for batch in _in_slices(batches, shared.value):
                 home, reach = batch["cell"].to_numpy(), batch["_reach"].to_numpy()
                 own = (np.arange(len(home)), home)
                 squares = squared_distances(unpack(batch, width), shared.value)
-                apart = np.sqrt(squared_distances(shared.value[home], shared.value)) * (1 + 1e-6) + 1e-9
+                homes, place = np.unique(home, return_inverse=True)
+                apart = np.sqrt(squared_distances(shared.value[homes], shared.value))[place] * (1 + 1e-6) + 1e-9
                 wanted = squares - squares[own][:, None] <= 2 * apart * reach[:, None] + 1e-9 * squares
                 wanted[own] = include_home
                 cells = to_lists(np.nonzero(wanted)[1].astype(np.int32), wanted.sum(axis=1))
                 yield batch.drop_columns("_reach").append_column("_cells", cells)
 
-        routed = queries.withColumn("_reach", radius.cast("double")).mapInArrow(route, f"{queries.schema.toDDL()}, _cells array<int>")
+        reaching = queries.withColumn("_reach", radius.cast("double"))
+        routed = reaching.mapInArrow(route, f"{queries.schema.toDDL()}, _cells array<int>")
         return materialize(routed).withColumn("cell", F.explode("_cells")).drop("_cells")
 
     def compare(self, queries: DataFrame, base: DataFrame, summarise: Callable[..., dict], schema: str) -> DataFrame:
@@ -78,26 +81,31 @@ class CellIndex:
         return compare_in_tiles(queries, base, "cell", with_matrices, schema, self.tile_side)
 
 
-def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, ROWS_AT_ONCE))
+def _rows_at_once(pivots: np.ndarray) -> int:
+    return MAX_DISTANCES // max(pivots.shape) + 1
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
+    rows = _rows_at_once(pivots)
+    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
 
 
 def _nearest(features: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    parts = np.array_split(features, len(features) // ROWS_AT_ONCE + 1)
+    parts = np.array_split(features, len(features) // _rows_at_once(pivots) + 1)
     return np.concatenate([squared_distances(part, pivots).argmin(axis=1) for part in parts]).astype(np.int32)
 
 
 def _choose_pivots(points: DataFrame, cell_rows: int) -> np.ndarray:
-    """A few k-means steps on a bounded sample. The pivots decide how fast a search is, not what it finds."""
-    rows, width = points.agg(F.count("*"), F.coalesce(F.max(F.size("features")), F.lit(1))).first()
-    cells = min(math.ceil(rows / cell_rows), MAX_CELLS)
-    size = min(cells * SAMPLE_PER_CELL, MAX_SAMPLE_VALUES // max(width, 1))
+    """Sampled points, moved by some k-means steps if they are few. They decide a search's speed, not its result."""
+    rows, width = points.agg(F.count("*"), F.greatest(F.max(F.size("features")), F.lit(1))).first()
+    cells = min(math.ceil(rows / cell_rows), MAX_SAMPLE_VALUES // width)
     if cells <= 1:
         return np.zeros((1, width))
+    size = min(cells * SAMPLE_PER_CELL, MAX_SAMPLE_VALUES // width)
     drawn = points.select("features", uniform_draw("id").alias("draw")).where(F.col("draw") < size / rows)
     sample = to_matrix(drawn.toArrow().sort_by("draw")["features"]).astype(float)
     pivots = np.unique(sample[:cells], axis=0)
-    for _ in range(REFINEMENTS):
+    for _ in range(REFINEMENTS if cells <= MAX_REFINED_CELLS else 0):
         _, owner, counts = np.unique(_nearest(sample, pivots), return_inverse=True, return_counts=True)
         pivots = np.zeros((len(counts), width))
         np.add.at(pivots, owner, sample / counts[owner, None])

@@ -37,8 +37,8 @@ def compare_in_tiles(
         return pa.table(summarise(query_rows, base_rows)).cast(result)
 
     # Fresh column identities keep the two sides apart when they come from one table.
-    left, right = (side.toDF(*side.columns).repartition(tasks, key, *TILE).groupBy(key, *TILE) for side in (left, right))
-    return left.cogroup(right).applyInArrow(run, schema)
+    left, right = (side.toDF(*side.columns).repartition(tasks, key, *TILE) for side in (left, right))
+    return left.groupBy(key, *TILE).cogroup(right.groupBy(key, *TILE)).applyInArrow(run, schema)
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -18,6 +18,7 @@ from quintrel.runtime.workspace import materialize_measured
 
 # Takes an array of texts and gives a matrix with one row for each.
 Encoder = Callable[[np.ndarray], np.ndarray]
+EncoderLoader = Callable[[], Encoder]
 
 MAX_BROADCAST_VALUES = 3_000_000
 TOKENS_PER_TRAINING_TASK = 50_000
@@ -27,13 +28,20 @@ def train_skip_gram(
     sentences: DataFrame, dimension: int, epochs: int, window: int = 5, min_count: int = 5, seed: int = 0
 ) -> DataFrame:
     """`(token, occurrences, vector)` for the tokens that occur at least `min_count` times in column `tokens`."""
-    counts = sentences.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("occurrences"))
-    counts, measured = materialize_measured(counts.where(F.col("occurrences") >= min_count), tokens=F.sum("occurrences"))
+    every = sentences.select(F.explode("tokens").alias("token"))
+    frequent = every.groupBy("token").agg(F.count("*").alias("occurrences")).where(F.col("occurrences") >= min_count)
+    counts, measured = materialize_measured(frequent, tokens=F.sum("occurrences"))
     if not measured["tokens"]:
         return counts.withColumn("vector", F.lit(None).cast("array<float>"))
     tasks = min(measured["tokens"] // TOKENS_PER_TRAINING_TASK + 2, shuffle_width(sentences.sparkSession))
     trainer = Word2Vec(
-        inputCol="tokens", vectorSize=dimension, maxIter=epochs, windowSize=window, minCount=min_count, numPartitions=tasks, seed=seed
+        inputCol="tokens",
+        vectorSize=dimension,
+        maxIter=epochs,
+        windowSize=window,
+        minCount=min_count,
+        numPartitions=tasks,
+        seed=seed,
     )
     vectors = trainer.fit(sentences).getVectors().select("word", vector_to_array("vector", "float32"))
     return counts.join(vectors.toDF("token", "vector"), "token")
@@ -73,7 +81,9 @@ def concatenate_vectors(
     return df.withColumn("features", look_up(tokens))
 
 
-def _concatenate_by_join(df: DataFrame, row_id: str, tokens: Column, vectors: DataFrame, dimension: int, length: int) -> DataFrame:
+def _concatenate_by_join(
+    df: DataFrame, row_id: str, tokens: Column, vectors: DataFrame, dimension: int, length: int
+) -> DataFrame:
     placed = lookup_join(df.select(row_id, F.posexplode(tokens).alias("place", "token")), vectors, "token", "inner")
     found = placed.groupBy(row_id).agg(F.map_from_entries(F.collect_list(F.struct("place", "vector"))).alias("_found"))
     zeros = F.array_repeat(F.array_repeat(F.lit(0).cast("float"), dimension), length)
@@ -81,6 +91,6 @@ def _concatenate_by_join(df: DataFrame, row_id: str, tokens: Column, vectors: Da
     return df.join(found, row_id, "left").select(*df.columns, features.alias("features"))
 
 
-def encode_text(text: Column, load_encoder: Callable[[], Encoder], batch_size: int = 2048) -> Column:
+def encode_text(text: Column, load_encoder: EncoderLoader, batch_size: int = 2048) -> Column:
     """The vector of each text by a pretrained encoder. `load_encoder` runs once in each Python worker."""
     return predict_batch_udf(load_encoder, return_type=ArrayType(FloatType()), batch_size=batch_size)(text)

@@ -13,8 +13,8 @@ from quintrel.operators.distributions import vector_moments
 from quintrel.operators.joins import lookup_join
 from quintrel.operators.vectors.arrays import to_matrix
 from quintrel.operators.vectors.distances import squared_distances
-from quintrel.runtime.concurrency import map_concurrently
-from quintrel.runtime.sizing import cached_for_fitting, literal_table
+from quintrel.runtime.concurrency import PARALLEL_ACTIONS, map_concurrently
+from quintrel.runtime.sizing import lay_out_for_fitting, literal_table
 from quintrel.runtime.workspace import materialize
 
 MAX_ITERATIONS = 100
@@ -29,13 +29,13 @@ def fit_centres(points: DataFrame, counts: Sequence[int], starts: int) -> dict[i
     runs = [(count, seed) for count in counts if count > 1 for seed in range(starts)]
     tolerance = TOLERANCE * float(np.sqrt(sum(overall["variance"])))
     vectors = points.select("id", array_to_vector("features").alias("features"))
-    with cached_for_fitting(vectors, overall["count"] * len(overall["mean"])) as cached:
+    vectors = lay_out_for_fitting(vectors, overall["count"] * len(overall["mean"]), PARALLEL_ACTIONS)
 
-        def fit(run: tuple[int, int]) -> tuple[float, int, np.ndarray]:
-            model = KMeans(k=run[0], seed=run[1], maxIter=MAX_ITERATIONS, tol=tolerance).fit(cached)
-            return model.summary.trainingCost, run[0], np.array(model.clusterCenters())
+    def fit(run: tuple[int, int]) -> tuple[float, int, np.ndarray]:
+        model = KMeans(k=run[0], seed=run[1], maxIter=MAX_ITERATIONS, tol=tolerance).fit(vectors)
+        return model.summary.trainingCost, run[0], np.array(model.clusterCenters())
 
-        worst_first = sorted(map_concurrently(points.sparkSession, fit, runs), key=lambda fitted: -fitted[0])
+    worst_first = sorted(map_concurrently(points.sparkSession, fit, runs), key=lambda fitted: -fitted[0])
     best = {1: np.array([overall["mean"]])} | {count: centres for _, count, centres in worst_first}
     return {count: best[count] for count in counts}
 
@@ -47,7 +47,8 @@ def nearest_centre(features: Column, centres: np.ndarray) -> Column:
     def find(vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors)
         nearest = squared_distances(matrix, centres).argmin(axis=1).astype(np.int32)
-        return pa.StructArray.from_arrays([nearest, ((matrix - centres[nearest]) ** 2).sum(axis=1)], ["centre", "squared_distance"])
+        squares = ((matrix - centres[nearest]) ** 2).sum(axis=1)
+        return pa.StructArray.from_arrays([nearest, squares], ["centre", "squared_distance"])
 
     return find(features)
 
@@ -71,12 +72,19 @@ def elbow_curve(points: DataFrame, centres: Mapping[int, np.ndarray]) -> DataFra
     """`(k, points, wcss, sizes)` for each set of centres, all in one pass over the points."""
     if not centres:
         return literal_table(points.sparkSession, [], "k int, points bigint, wcss double, sizes array<bigint>")
-    fits = [F.struct(F.lit(k).alias("k"), nearest_centre(F.col("features"), found).alias("fit")) for k, found in centres.items()]
+    fits = [
+        F.struct(F.lit(k).alias("k"), nearest_centre(F.col("features"), found).alias("fit"))
+        for k, found in centres.items()
+    ]
     return (
         points.select(F.array(*fits).alias("fits"))
         .select(F.inline("fits"))
         .groupBy("k", "fit.centre")
         .agg(F.count("*").alias("size"), F.sum("fit.squared_distance").alias("wcss"))
         .groupBy("k")
-        .agg(F.sum("size").alias("points"), F.sum("wcss").alias("wcss"), F.sort_array(F.collect_list("size"), False).alias("sizes"))
+        .agg(
+            F.sum("size").alias("points"),
+            F.sum("wcss").alias("wcss"),
+            F.sort_array(F.collect_list("size"), asc=False).alias("sizes"),
+        )
     )

@@ -60,7 +60,8 @@ def search_answers(events: DataFrame, blocks: DataFrame, restaurants: DataFrame)
 
 
 def _named_requests(events: DataFrame, slot: str) -> DataFrame:
-    return distinct_events(events, is_event("slot", slot) & F.col("text").isNotNull(), F.lower("text").alias("name_key"))
+    named = is_event("slot", slot) & F.col("text").isNotNull()
+    return distinct_events(events, named, F.lower("text").alias("name_key"))
 
 
 def info_answers(events: DataFrame, restaurants: DataFrame) -> DataFrame:

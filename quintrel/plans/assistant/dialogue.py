@@ -100,7 +100,8 @@ def story_verdicts(events: DataFrame, blocks: DataFrame) -> DataFrame:
     No story can apply beyond its own length, so only that many opening turns of a session are put in order.
     """
     stories, longest = _definitions(blocks, "story")
-    firsts = _prescriptions(stories).groupBy("history").agg(F.min(F.struct("block_id", "expected_action")).alias("best"))
+    first_story = F.min(F.struct("block_id", "expected_action"))
+    firsts = _prescriptions(stories).groupBy("history").agg(first_story.alias("best"))
     turns = _session_turns(events)
     earlier = Window.partitionBy(*SESSION).orderBy(*EVENT_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     openings = top_per_group(turns, SESSION, EVENT_ORDER, longest).select(
@@ -128,7 +129,8 @@ def conformance(events: DataFrame, blocks: DataFrame) -> DataFrame:
         F.filter("steps", lambda step: step["event"] == "user").alias("intents"),
     ).where(_all_named(F.col("intents")))
     turns = _session_turns(events)
-    candidates = lookup_join(_opening(turns.where(is_event("user")), longest + 1, "intents"), scripts, "intents", "inner")
+    spoken = _opening(turns.where(is_event("user")), longest + 1, "intents")
+    candidates = lookup_join(spoken, scripts, "intents", "inner")
     same = F.zip_with("steps", "turns", lambda step, turn: step["name"].isNotNull() & step.eqNullSafe(turn))
     miss = F.col("first_miss")
     return (

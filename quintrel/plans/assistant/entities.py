@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintrel.functions.text import any_term, bounded, located_matches
@@ -41,11 +41,11 @@ def find_entities(messages: DataFrame, blocks: DataFrame) -> DataFrame:
     Different entities may overlap. `ordinal` numbers a message's matches by `start`, then `entity`.
     """
 
-    def matches_of(entity: str, pattern: str):
-        return F.transform(
-            located_matches(F.col("text"), pattern),
-            lambda match: F.struct(match["start"].alias("start"), F.lit(entity).alias("entity"), match["value"].alias("value")),
-        )
+    def matches_of(entity: str, pattern: str) -> Column:
+        def tagged(match: Column) -> Column:
+            return F.struct(match["start"].alias("start"), F.lit(entity).alias("entity"), match["value"].alias("value"))
+
+        return F.transform(located_matches(F.col("text"), pattern), tagged)
 
     in_order = F.sort_array(F.concat(*[matches_of(*entry) for entry in entity_patterns(blocks).items()]))
     found = messages.select("*", F.posexplode_outer(in_order).alias("index", "match"))

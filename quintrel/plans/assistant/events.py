@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quintrel.operators.sessions import activity_spans, merge_spans
 from quintrel.runtime.sizing import spread
 
 EVENT_SCHEMA = (
@@ -39,3 +40,14 @@ def slot_change(slot: str, value: str) -> Column:
     """A struct of column `value` on the events that set a slot, of null on those that reset it, else null itself."""
     sets = is_event("slot", slot)
     return F.when(sets | is_event("reset_slots"), F.struct(F.when(sets, F.col(value)).alias("value")))
+
+
+def chat_spans(events: DataFrame) -> DataFrame:
+    """`(sender_id, first_ts, last_ts, events, messages)`: pieces of sessions, from distinct events."""
+    counts = {"events": F.lit(True), "messages": is_event("user")}
+    return activity_spans(events, "sender_id", SESSION_GAP, counts).drop("slot")
+
+
+def sessions_of(spans: DataFrame) -> DataFrame:
+    """`(sender_id, session_start, session_end, events, messages)` from `chat_spans`."""
+    return merge_spans(spans, "sender_id", SESSION_GAP, ["events", "messages"])

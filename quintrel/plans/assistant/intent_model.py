@@ -28,7 +28,8 @@ def _terms(patterns: Mapping[str, str]) -> Column:
     shapes = LETTER_CASES | {"digit": is_digits}
 
     def shape(token: Column) -> Column:
-        return F.coalesce(*[F.when(test(token), f"shape:{name}") for name, test in shapes.items()], F.lit("shape:other"))
+        found = [F.when(test(token), f"shape:{name}") for name, test in shapes.items()]
+        return F.coalesce(*found, F.lit("shape:other"))
 
     return F.concat(
         ngrams(text),
@@ -40,7 +41,7 @@ def _terms(patterns: Mapping[str, str]) -> Column:
 
 @dataclass(frozen=True)
 class IntentModel:
-    """The fitted stages, which hold the intent names and the vocabulary, and the entity patterns they were fitted with."""
+    """The fitted stages, which hold the intent names and the vocabulary, and the entity patterns that they use."""
 
     stages: PipelineModel
     patterns: Mapping[str, str]
@@ -71,13 +72,15 @@ class IntentModel:
         """Replace `text` by the two likeliest intents, their confidences, and whether to fall back."""
         indexer, *scorers = self.stages.stages
         scored = PipelineModel(scorers).transform(messages.withColumn("terms", _terms(self.patterns)))
-        guesses = F.arrays_zip(vector_to_array("probability").alias("confidence"), F.lit(indexer.labels).alias("intent"))
+        confidences = vector_to_array("probability").alias("confidence")
+        guesses = F.arrays_zip(confidences, F.lit(indexer.labels).alias("intent"))
         best, second = F.get("guesses", 0), F.get("guesses", 1)
+        objection = fallback_reason(best["confidence"], best["confidence"] - second["confidence"])
         return scored.withColumn("guesses", F.sort_array(guesses, asc=False)).select(
             *messages.drop("text").columns,
             best["intent"].alias("intent"),
             best["confidence"].alias("confidence"),
             second["intent"].alias("runner_up"),
             second["confidence"].alias("runner_up_confidence"),
-            fallback_reason(best["confidence"], best["confidence"] - second["confidence"]).isNotNull().alias("fallback"),
+            objection.isNotNull().alias("fallback"),
         )

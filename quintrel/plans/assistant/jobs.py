@@ -1,4 +1,4 @@
-"""Batch jobs over the chat event log. Their inputs are Parquet tables; the streaming jobs are in `quintrel.streaming`."""
+"""Batch jobs over the chat event log, which is a Parquet table. The streaming jobs are in `quintrel.streaming`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ def train_intents(spark: SparkSession, events: str, blocks: str, output: str) ->
     """
     definitions = spark.read.parquet(blocks)
     written = messages(spark.read.parquet(events), "name").withColumn("held_out", is_held_out(F.col("event_id")))
-    labelled = written.where(~F.col("held_out") & F.col("name").isNotNull()).select("text", F.col("name").alias("intent"))
+    labelled = written.where("NOT held_out AND name IS NOT NULL").select("text", F.col("name").alias("intent"))
     examples = training_examples(definitions).select("text", "intent").unionByName(labelled)
     IntentModel.fit(examples, entity_patterns(definitions)).save(spark, f"{output}/model")
     return write_table(IntentModel.load(spark, f"{output}/model").score(written.drop("name")), f"{output}/intents")

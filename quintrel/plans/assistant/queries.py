@@ -4,13 +4,14 @@ Reports that run a job keep its files in the session's scratch folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quintrel.operators import metrics
-from quintrel.plans.assistant import answers, dialogue, entities, jobs, wording
-from quintrel.plans.assistant.events import messages
-from quintrel.plans.assistant.forms import slot_outcomes
+from quintrel.plans.assistant import answers, dialogue, entities, forms, jobs, wording
+from quintrel.plans.assistant.events import chat_spans, distinct_events, messages, sessions_of
 from quintrel.plans.assistant.logged_intents import fallback_decisions, labelled_cases
 from quintrel.plans.restaurants.directory import TermSearch, resolve_fragments
+from quintrel.plans.restaurants.reviews import latest_reviews_containing
 from quintrel.runtime.workspace import scratch_path
 from quintrel.sources.tables import read_table, table_path
 from quintrel.streaming.bookings import take_bookings
@@ -68,6 +69,13 @@ def classify_intents(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.train_intents(spark, *_locations(spark, folder, EVENTS, BLOCKS))
 
 
+def intent_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall and F1 of a freshly trained intent model on the labelled messages that it has not seen."""
+    labels = messages(read_table(spark, folder, EVENTS), F.col("name").alias("actual")).dropna(subset="actual")
+    tested = classify_intents(spark, folder).where("held_out").withColumnRenamed("intent", "predicted")
+    return metrics.class_report(tested.join(labels, "event_id"))
+
+
 def flag_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """The messages whose logged intent scores are too low or too close to act on, among all others."""
     return fallback_decisions(read_table(spark, folder, EVENTS))
@@ -95,7 +103,7 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_slot_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every value that a guest gave in a form, validated and normalised."""
-    return slot_outcomes(*_tables(spark, folder, EVENTS, RESTAURANTS))
+    return forms.slot_outcomes(*_tables(spark, folder, EVENTS, RESTAURANTS))
 
 
 def search_restaurants(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,6 +118,12 @@ def find_restaurant_by_fragment(spark: SparkSession, folder: str) -> DataFrame:
     return resolve_fragments(restaurants, answers.typed_names(events))
 
 
+def latest_reviews_by_fragment(spark: SparkSession, folder: str) -> DataFrame:
+    """The five latest reviews across all restaurants whose name contains each name or part that guests typed."""
+    restaurants, events = _tables(spark, folder, RESTAURANTS, EVENTS)
+    return latest_reviews_containing(restaurants, answers.typed_names(events))
+
+
 def answer_search_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The term and the number of matches for every request for restaurants of a cuisine or in a borough."""
     return jobs.answer_searches(spark, *_locations(spark, folder, EVENTS, BLOCKS, RESTAURANTS))
@@ -156,6 +170,19 @@ def dialogue_conformance(spark: SparkSession, folder: str) -> DataFrame:
     return dialogue.conformance(*_tables(spark, folder, EVENTS, BLOCKS))
 
 
+def chat_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sender's sessions from the whole log at once, for backfills."""
+    events = distinct_events(read_table(spark, folder, EVENTS), F.lit(True), "sender_id", "ts", "event")
+    return sessions_of(chat_spans(events))
+
+
+def booking_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every submitted booking form from the whole log at once, without storing any."""
+    events, restaurants = _tables(spark, folder, EVENTS, RESTAURANTS)
+    history = forms.form_events(events, restaurants, forms.BOOKING)
+    return forms.bookings(forms.submissions(history, restaurants, forms.BOOKING))
+
+
 def stream_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Every sender's sessions once the event stream has caught up."""
     return follow_sessions(spark, *_locations(spark, folder, EVENTS))

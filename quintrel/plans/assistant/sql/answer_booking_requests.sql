@@ -3,7 +3,10 @@ WITH recalled AS (
         *,
         last_value(CASE WHEN event = 'user' THEN [text] END IGNORE NULLS) OVER sender AS message,
         last_value(
-            CASE WHEN event = 'reset_slots' THEN [NULL] WHEN event = 'slot' AND name = 'cache_phone_number' THEN [text] END
+            CASE
+                WHEN event = 'reset_slots' THEN [NULL]
+                WHEN event = 'slot' AND name = 'cache_phone_number' THEN [text]
+            END
             IGNORE NULLS
         ) OVER sender AS remembered
     FROM {{assistant/event_timeline}}
@@ -12,7 +15,8 @@ WITH recalled AS (
     SELECT
         event_id, ts,
         if(name = 'action_get_active_reservations', 'active', 'past') AS status,
-        coalesce(nullif(regexp_extract(message[1], '\d{10}'), ''), if(status = 'past', remembered[1], NULL)) AS phone_number
+        coalesce(nullif(regexp_extract(message[1], '\d{10}'), ''), if(status = 'past', remembered[1], NULL))
+            AS phone_number
     FROM recalled
     WHERE event = 'action' AND name IN ('action_get_active_reservations', 'action_get_past_reservations')
 )

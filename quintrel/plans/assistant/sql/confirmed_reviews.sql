@@ -12,7 +12,8 @@ WITH forms AS (
 SELECT
     oid,
     list(
-        {'score': score::INTEGER, 'body': body, 'date_review': strftime(ts, '%d-%m-%Y'), 'name': author} ORDER BY ts, event_id
+        {'score': score::INTEGER, 'body': body, 'date_review': strftime(ts, '%d-%m-%Y'), 'name': author}
+        ORDER BY ts, event_id
     ) AS confirmed
 FROM forms JOIN {{assistant/first_restaurants}} ON name_key = lower(typed_name)
 WHERE author IS NOT NULL AND score IS NOT NULL AND body IS NOT NULL

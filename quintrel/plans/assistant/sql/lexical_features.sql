@@ -7,7 +7,8 @@ WITH tokens AS (
         regexp_full_match(token, '[0-9]+') AS is_digit,
         regexp_matches(token, '\p{Ll}') AND NOT regexp_matches(token, '\p{Lu}') AS is_lower,
         regexp_matches(token, '\p{Lu}') AND NOT regexp_matches(token, '\p{Ll}') AS is_upper,
-        regexp_full_match(token, '[^\p{Lu}\p{Ll}]*\p{Lu}\p{Ll}*([^\p{Lu}\p{Ll}]+\p{Lu}\p{Ll}*)*[^\p{Lu}\p{Ll}]*') AS is_title
+        regexp_full_match(token, '[^\p{Lu}\p{Ll}]*\p{Lu}\p{Ll}*([^\p{Lu}\p{Ll}]+\p{Lu}\p{Ll}*)*[^\p{Lu}\p{Ll}]*')
+            AS is_title
     FROM tokens
 )
 SELECT

@@ -18,7 +18,8 @@ SELECT
     event_id,
     regexp_matches(text, '(^|[^\pL\p{Nd}_])\d\d:\d\d($|[^\pL\p{Nd}_])') AS has_time,
     regexp_matches(
-        text, '(^|[^\pL\p{Nd}_])(\d{4}-\d\d-\d\d|\d{8}|\d{4}/\d\d/\d\d|\d\d-\d\d-\d{4}|\d\d/\d\d/\d{4})($|[^\pL\p{Nd}_])'
+        text,
+        '(^|[^\pL\p{Nd}_])(\d{4}-\d\d-\d\d|\d{8}|\d{4}/\d\d/\d\d|\d\d-\d\d-\d{4}|\d\d/\d\d/\d{4})($|[^\pL\p{Nd}_])'
     ) AS has_date,
     regexp_full_match(text, '\d{1,3}') AS has_integer_number,
     regexp_matches(text, '\d{10}') AS has_phone_number,

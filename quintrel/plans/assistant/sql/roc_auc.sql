@@ -6,7 +6,8 @@ SELECT
 FROM (
     SELECT
         *,
-        rank() OVER (PARTITION BY intent ORDER BY score) + (count(*) OVER (PARTITION BY intent, score) - 1) / 2 AS middle_rank
+        rank() OVER (PARTITION BY intent ORDER BY score) + (count(*) OVER (PARTITION BY intent, score) - 1) / 2
+            AS middle_rank
     FROM {{assistant/one_vs_rest_scores}}
 )
 GROUP BY intent

@@ -1,5 +1,6 @@
 WITH timeline AS {{assistant/event_timeline}}
-SELECT action.event_id, action.ts, action.name AS action, earlier.name AS slot, arg_max_null(value, earlier.step) AS value
+SELECT
+    action.event_id, action.ts, action.name AS action, earlier.name AS slot, arg_max_null(value, earlier.step) AS value
 FROM (
     SELECT *, max(if(event = 'reset_slots', step, 0)) OVER (PARTITION BY sender_id ORDER BY step) AS reset_step
     FROM timeline

@@ -16,7 +16,8 @@ SELECT
     event_id, slot,
     CASE
         WHEN starts_with(slot, 'restaurant_name') THEN if(registered, text, NULL)
-        WHEN slot = 'people_number' THEN if(regexp_full_match(text, '\d+') AND regexp_matches(text, '[1-9]'), text, NULL)
+        WHEN slot = 'people_number'
+            THEN if(regexp_full_match(text, '\d+') AND regexp_matches(text, '[1-9]'), text, NULL)
         WHEN slot = 'phone_number' THEN if(length(text) = 10, text, NULL)
         WHEN slot = 'time' THEN if(
             regexp_full_match(text, '\d\d?:\d\d?') AND try_cast(split_part(text, ':', 1) AS INTEGER) < 24

@@ -12,8 +12,8 @@ MARKUP = r"\[([^\[\]]+)\]\(([A-Za-z0-9_]+)\)"
 def block_items(blocks: DataFrame, kind: str) -> DataFrame:
     """`(block_id, name, line_number, item)` for the list items of the blocks of one kind."""
     lines = blocks.where(F.col("kind") == kind).select("block_id", "name", F.posexplode(F.split("examples", "\n")))
-    items = lines.select("block_id", "name", (F.col("pos") + 1).alias("line_number"), list_item(F.col("col")).alias("item"))
-    return items.where(F.col("item").isNotNull())
+    items = lines.withColumns({"line_number": F.col("pos") + 1, "item": list_item(F.col("col"))})
+    return items.drop("pos", "col").dropna(subset="item")
 
 
 def training_examples(blocks: DataFrame) -> DataFrame:
@@ -22,7 +22,9 @@ def training_examples(blocks: DataFrame) -> DataFrame:
     entities = F.zip_with(
         F.regexp_extract_all(item, F.lit(MARKUP), 2),
         located_matches(item, MARKUP, group=1),
-        lambda entity, match: F.struct(entity.alias("entity"), match["value"].alias("value"), match["start"].alias("start")),
+        lambda entity, match: F.struct(
+            entity.alias("entity"), match["value"].alias("value"), match["start"].alias("start")
+        ),
     )
     return block_items(blocks, "intent").select(
         "block_id",

@@ -1,6 +1,6 @@
 """The two classification tasks, and the tables that report on them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from quintrel.operators import metrics
 from quintrel.operators.learning.examples import HELD_OUT, Classifier, Examples
-from quintrel.operators.learning.validation import compare, fold_accuracies, predict, summarise_folds
-from quintrel.operators.vectors.embedding import Encoder
+from quintrel.operators.learning.validation import CLASSIFIERS, compare, fold_accuracies, predict, summarise_folds
+from quintrel.operators.vectors.embedding import EncoderLoader
 from quintrel.operators.vectors.encoders import hashed_ngram_encoder
 from quintrel.plans.domains.dataset import LEGITIMATE, MACHINE_MADE, class_code, class_name, families, with_split
 from quintrel.plans.domains.features import longest_name, with_embedding, with_encoding
@@ -36,7 +36,7 @@ def family_task(names: DataFrame, vectors: DataFrame, folds: bool = True) -> Tas
     return Task(Examples.of(embedded.withColumns({"id": F.col("line_id"), "label": class_code(classes)})), classes)
 
 
-def detection_task(names: DataFrame, load_encoder: Callable[[], Encoder] = hashed_ngram_encoder) -> Task:
+def detection_task(names: DataFrame, load_encoder: EncoderLoader = hashed_ngram_encoder) -> Task:
     """Tell machine-made from legitimate names by the output of a text encoder."""
     encoded = with_encoding(_with_fold(names, "label"), load_encoder)
     return Task(Examples.of(encoded.withColumnRenamed("line_id", "id")), [LEGITIMATE, MACHINE_MADE])
@@ -53,13 +53,13 @@ def name_families(names: DataFrame, vectors: DataFrame, classifier: Classifier)
     )
 
 
-def write_comparison(task: Task, classifiers: Mapping[str, Classifier], output: str) -> DataFrame:
-    """Test and cross-validate every classifier, write the reports, and return one summary row for each.
+def write_comparison(task: Task, models: Sequence[str], output: str) -> DataFrame:
+    """Test and cross-validate the named `CLASSIFIERS`, write the reports, and return one summary row for each.
 
     `confusion` has one list of counts for each actual class. ROC curves set all other classes against the first.
     """
     examples, classes = task
-    predictions = compare(classifiers, examples)
+    predictions = compare({model: CLASSIFIERS[model] for model in models}, examples)
     held_out = predictions.where(F.col("fold") == HELD_OUT)
     cases = held_out.select(
         "model",
@@ -69,13 +69,13 @@ def write_comparison(task: Task, classifiers: Mapping[str, Classifier], output:
         "score",
     )
     scores = materialize(metrics.score_counts(held_out, F.col("label") != 0, F.col("score"), ["model"]))
-    side_by_side = held_out.groupBy("id").pivot("model", list(classifiers)).agg(F.max("prediction"))
+    side_by_side = held_out.groupBy("id").pivot("model", list(models)).agg(F.max("prediction"))
     reports = {
         "predictions": cases,
         "confusion_matrices": metrics.confusion_matrix(cases, ["model"]),
         "class_reports": metrics.class_report(cases, ["model"]),
         "roc_points": metrics.roc_curve(scores, ["model"]),
-        "model_correlations": metrics.prediction_agreement(side_by_side, list(classifiers)),
+        "model_correlations": metrics.prediction_agreement(side_by_side, list(models)),
     }
     write_tables(reports, output)
 
@@ -84,7 +84,7 @@ def write_comparison(task: Task, classifiers: Mapping[str, Classifier], output:
         F.expr("sum(if(label = prediction, count, 0)) / sum(count) AS accuracy"),
     )
     test_rows = examples.fold_rows(HELD_OUT)
-    sizes = [(model, examples.rows - test_rows, test_rows) for model in classifiers]
+    sizes = [(model, examples.rows - test_rows, test_rows) for model in models]
     summary = (
         literal_table(cases.sparkSession, sizes, "model string, train_rows bigint, test_rows bigint")
         .join(tested, "model", "left")
@@ -98,4 +98,8 @@ def write_comparison(task: Task, classifiers: Mapping[str, Classifier], output:
 
 def _as_matrix(cells: Column, size: int) -> Column:
     codes = F.sequence(F.lit(0), F.lit(size - 1))
-    return F.transform(codes, lambda row: F.transform(codes, lambda column: F.coalesce(cells[F.array(row, column)], F.lit(0))))
+
+    def counts_of(actual: Column) -> Column:
+        return F.transform(codes, lambda predicted: F.coalesce(cells[F.array(actual, predicted)], F.lit(0)))
+
+    return F.transform(codes, counts_of)

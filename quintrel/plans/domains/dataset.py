@@ -13,7 +13,9 @@ from quintrel.sources.delimited import read_csv
 
 LEGITIMATE = "legit"
 MACHINE_MADE = "dga"
-DATASET_SCHEMA = "line_id bigint, label int, label_multiclass string, class_code int, domain string, no_dots string, bigrams string"
+DATASET_SCHEMA = (
+    "line_id bigint, label int, label_multiclass string, class_code int, domain string, no_dots string, bigrams string"
+)
 
 
 def labelled_names(lines: DataFrame) -> DataFrame:

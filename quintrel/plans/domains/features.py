@@ -1,11 +1,9 @@
 """The two feature sets of a name: its bigram vectors laid end to end, and the output of a text encoder."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quintrel.operators.vectors.embedding import Encoder, concatenate_vectors, encode_text
+from quintrel.operators.vectors.embedding import EncoderLoader, concatenate_vectors, encode_text
 from quintrel.operators.vectors.encoders import hashed_ngram_encoder
 from quintrel.plans.domains.dataset import bigram_count, bigrams
 from quintrel.runtime.sizing import spread
@@ -25,6 +23,6 @@ def with_embedding(names: DataFrame, vectors: DataFrame, length: int | None = No
     return concatenate_vectors(spread(names, "line_id"), "line_id", bigrams(), vectors, VECTOR_DIMENSION, length)
 
 
-def with_encoding(names: DataFrame, load_encoder: Callable[[], Encoder] = hashed_ngram_encoder) -> DataFrame:
+def with_encoding(names: DataFrame, load_encoder: EncoderLoader = hashed_ngram_encoder) -> DataFrame:
     """Add `features` from the dotless name alone."""
     return spread(names, "line_id").withColumn("features", encode_text(F.col("no_dots"), load_encoder))

@@ -3,8 +3,6 @@
 Models and tables that a report writes on the way go to the session's scratch folder.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quintrel.operators.learning import tuning
@@ -12,17 +10,18 @@ from quintrel.operators.learning.validation import CLASSIFIERS, cross_validate
 from quintrel.operators.ordering import top_per_group
 from quintrel.operators.vectors import density, kmeans, neighbours
 from quintrel.operators.vectors.cells import CellIndex
-from quintrel.operators.vectors.embedding import Encoder
+from quintrel.operators.vectors.embedding import EncoderLoader
 from quintrel.operators.vectors.encoders import hashed_ngram_encoder
-from quintrel.operators.vectors.silhouette import SAMPLE_PER_CLUSTER
+from quintrel.operators.vectors.silhouette import SAMPLE_PER_CLUSTER, silhouettes
 from quintrel.plans.domains.classification import detection_task, family_task, name_families
 from quintrel.plans.domains.clustering import EmbeddedNames, family_silhouettes, mean_silhouettes
 from quintrel.plans.domains.dataset import bigram_count, labelled_names, with_split
 from quintrel.plans.domains.features import VECTOR_DIMENSION, longest_name, with_embedding, with_encoding
 from quintrel.plans.domains.forest import FamilyForest
+from quintrel.plans.domains.jobs import KMEANS_CLUSTERS, KMEANS_STARTS
 from quintrel.plans.domains.profiles import length_density
 from quintrel.runtime.sizing import literal_table
-from quintrel.runtime.workspace import scratch_path
+from quintrel.runtime.workspace import materialize, scratch_path
 from quintrel.sources.tables import read_table, table_path, write_table
 from quintrel.sources.vectors import parse_vectors
 from quintrel.streaming.domains import score_lists
@@ -50,7 +49,9 @@ def _index(spark: SparkSession, folder: str) -> CellIndex:
     return CellIndex.build(_embedded(spark, folder).points)
 
 
-def encode_domain_text(spark: SparkSession, folder: str, load_encoder: Callable[[], Encoder] = hashed_ngram_encoder) -> DataFrame:
+def encode_domain_text(
+    spark: SparkSession, folder: str, load_encoder: EncoderLoader = hashed_ngram_encoder
+) -> DataFrame:
     """One vector for every dotless name from the caller's encoder; by default 1,024 hashed n-gram marks."""
     return with_encoding(_names(spark, folder), load_encoder).select("line_id", "family", "no_dots", "features")
 
@@ -134,8 +135,10 @@ def tune_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
 def tune_perceptron(spark: SparkSession, folder: str) -> DataFrame:
     """For each width of a perceptron, the training setting that best detects machine-made names."""
     output = scratch_path(spark, "perceptron-search")
-    scores = write_table(tuning.tune_perceptron(detection_task(_names(spark, folder)).examples, f"{output}/model"), f"{output}/scores")
-    return top_per_group(scores, ["hidden_units"], [scores["cv_mean"].desc(), scores["is_best"].desc(), "setting"], 1).drop("rank")
+    examples = detection_task(_names(spark, folder)).examples
+    scores = write_table(tuning.tune_perceptron(examples, f"{output}/model"), f"{output}/scores")
+    best_first = [scores["cv_mean"].desc(), scores["is_best"].desc(), "setting"]
+    return top_per_group(scores, ["hidden_units"], best_first, 1).drop("rank")
 
 
 def tune_adaboost(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,6 +152,13 @@ def kmeans_elbow(spark: SparkSession, folder: str) -> DataFrame:
     return kmeans.elbow_curve(points, kmeans.fit_centres(points, ELBOW_RANGE, ELBOW_STARTS))
 
 
+def kmeans_silhouettes(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimated silhouette of every name in its k-means cluster, which shows how cleanly two clusters part."""
+    points = _embedded(spark, folder).points
+    clusters = materialize(kmeans.assign_clusters(points, KMEANS_CLUSTERS, KMEANS_STARTS).drop("distance"))
+    return silhouettes(CellIndex.build(points), clusters, SAMPLE_PER_CLUSTER).withColumnRenamed("id", "line_id")
+
+
 def nearest_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """The five exact nearest neighbours of every embedded name."""
     return neighbours.nearest_others(_index(spark, folder), NEIGHBOURS).withColumnRenamed("id", "line_id")

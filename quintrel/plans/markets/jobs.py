@@ -57,7 +57,7 @@ def study_indices(
     )
     closes, (_, features), _ = run_concurrently(
         spark,
-        lambda: panels.close_regressors(write_table(panels.close_panel(leading, symbols, since), f"{output}/close_panel")),
+        lambda: write_table(panels.close_panel(leading, symbols, since), f"{output}/close_panel"),
         lambda: write_rolling_regressors(leading, output, symbols, since),
         lambda: write_tables(_diagnostics(series), output),
     )

@@ -36,13 +36,16 @@ def close_panel(quotes: DataFrame, symbols: Sequence[str] = LEADING_SYMBOLS, sin
 
 
 def aligned_panel(quotes: DataFrame, symbols: Sequence[str] = LEADING_SYMBOLS, since: date = FIRST_DATE) -> DataFrame:
-    """One row for a date with a column `<measure>_<symbol>` for each figure, null where the symbol has no full quote."""
+    """One row for a date, with columns `<measure>_<symbol>` that are null where the symbol has no full quote."""
     cells = [F.col("quotes")[symbol][name].alias(f"{name}_{symbol.lower()}") for symbol in symbols for name in MEASURES]
     return _panel(quotes, MEASURES, symbols, since).select("date", *cells)
 
 
 def rolling_panel(
-    quotes: DataFrame, symbols: Sequence[str] = LEADING_SYMBOLS, since: date = FIRST_DATE, fill_until: date | None = None
+    quotes: DataFrame,
+    symbols: Sequence[str] = LEADING_SYMBOLS,
+    since: date = FIRST_DATE,
+    fill_until: date | None = None,
 ) -> DataFrame:
     """Every cell of `aligned_panel` as a row `(date, symbol, measure, value)` with its trailing features.
 

@@ -43,6 +43,11 @@ def rolling_features_all_symbols(spark: SparkSession, folder: str) -> DataFrame:
     return panels.rolling_features(_quotes(spark, folder))
 
 
+def index_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The change of every index from each trading day to the next, which is what the models are fitted to."""
+    return differences(_series(spark, folder), INDEX).withColumnRenamed("level", "change")
+
+
 def stationarity_test(spark: SparkSession, folder: str) -> DataFrame:
     """Augmented Dickey-Fuller tests of every index and of its daily changes."""
     return unit_root_tests(_series(spark, folder), INDEX)
@@ -86,4 +91,5 @@ def forecast_lagged_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_future(spark: SparkSession, folder: str) -> DataFrame:
     """Every index over the 30 business days after its last level."""
-    return write_table(forecast_ahead(_series(spark, folder), INDEX, _features(spark, folder)), scratch_path(spark, "forecast"))
+    forecasts = forecast_ahead(_series(spark, folder), INDEX, _features(spark, folder))
+    return write_table(forecasts, scratch_path(spark, "forecast"))

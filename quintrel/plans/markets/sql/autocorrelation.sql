@@ -1,5 +1,6 @@
 WITH changes AS (
-    SELECT index_code, position, points - 1 AS n, level - lag(level) OVER (PARTITION BY index_code ORDER BY date) AS change
+    SELECT
+        index_code, position, points - 1 AS n, level - lag(level) OVER (PARTITION BY index_code ORDER BY date) AS change
     FROM {{markets/index_series}}
     QUALIFY change IS NOT NULL
 ), centred AS (

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintrel.operators.graph.components import component_roots
-from quintrel.operators.graph.projection import both_ways, project
-from quintrel.operators.graph.traversal import ARCS_PER_SHARD, Graph, shard_count
+from quintrel.operators.graph.projection import CompactProjection, both_ways, project
+from quintrel.operators.graph.traversal import ARCS_PER_SHARD, NODE, Graph, shard_count
 from quintrel.operators.joins import lookup_join
 from quintrel.runtime.concurrency import shared_property
 from quintrel.runtime.workspace import materialize
@@ -40,7 +40,9 @@ class MembershipNetwork:
     @shared_property
     def edges(self) -> DataFrame:
         """`(organisation, member, member_degree, anchor)`, where `anchor` is the member's least organisation."""
-        members = self.pairs.groupBy(MEMBER).agg(F.count("*").alias("member_degree"), F.min(ORGANISATION).alias("anchor"))
+        members = self.pairs.groupBy(MEMBER).agg(
+            F.count("*").alias("member_degree"), F.min(ORGANISATION).alias("anchor")
+        )
         return materialize(lookup_join(self.pairs, members, MEMBER, "inner"))
 
     @property
@@ -48,10 +50,17 @@ class MembershipNetwork:
         """The edges of members with several organisations. Most members have one, and connect nothing."""
         return self.edges.where(F.col("member_degree") > 1)
 
+    def links(self, among: DataFrame | None = None) -> DataFrame:
+        """`(organisation_a, organisation_b)` for every two that share a member, optionally only `among` some."""
+        edges = self.shared_edges
+        if among is not None:
+            edges = lookup_join(edges, among.select(ORGANISATION), ORGANISATION, "left_semi")
+        return project(edges, ORGANISATION, MEMBER).toDF("organisation_a", "organisation_b")
+
     @shared_property
-    def links(self) -> DataFrame:
-        """`(a, b)` for every two organisations that share a member."""
-        return materialize(project(self.shared_edges, ORGANISATION, MEMBER))
+    def projection(self) -> CompactProjection:
+        """The graph of `links` in the form that cliques and cores are found in."""
+        return CompactProjection.of(self.shared_edges, ORGANISATION, MEMBER)
 
     @shared_property
     def organisations(self) -> DataFrame:
@@ -62,7 +71,8 @@ class MembershipNetwork:
             F.count_if(F.col("member_degree") == 1).alias("leaves"),
             F.count_if(F.col("anchor") == F.col(ORGANISATION)).alias("anchored"),
         )
-        return materialize(counted.join(roots, ORGANISATION, "left").withColumn("component", F.coalesce("component", ORGANISATION)))
+        component = F.coalesce("component", ORGANISATION)
+        return materialize(counted.join(roots, ORGANISATION, "left").withColumn("component", component))
 
     @property
     def components(self) -> DataFrame:
@@ -92,7 +102,8 @@ class MembershipNetwork:
 
     @shared_property
     def main_edges(self) -> DataFrame:
-        return lookup_join(self.edges, self.organisations.where(self.in_main).select(ORGANISATION), ORGANISATION, "left_semi")
+        inside = self.organisations.where(self.in_main).select(ORGANISATION)
+        return lookup_join(self.edges, inside, ORGANISATION, "left_semi")
 
     @shared_property
     def skeleton(self) -> Graph:
@@ -108,7 +119,7 @@ class MembershipNetwork:
             .withColumn("shards", shard_count(F.col("degree") - F.col("leaves"), self._arcs_per_shard))
         )
         for kind in (ORGANISATION, MEMBER):
-            ids = nodes.where(F.col("kind") == kind).select("name", F.struct("node", "shards")).toDF(kind, f"{kind}_end")
+            ids = nodes.where(F.col("kind") == kind).select("name", F.struct(*NODE)).toDF(kind, f"{kind}_end")
             shared = lookup_join(shared, ids, kind, "inner")
         return Graph.build(nodes, both_ways(shared.select("organisation_end", "member_end")), self.main.nodes)
 
@@ -118,6 +129,6 @@ class MembershipNetwork:
         `of_leaf` gives a folded member's score from the row of its organisation.
         """
         named = materialize(self.skeleton.nodes.join(scores, "node"))
-        holders = named.where(F.col("kind") == ORGANISATION).select(F.col("name").alias(ORGANISATION), of_leaf.alias(name))
+        holders = named.where(F.col("kind") == ORGANISATION).select("name", of_leaf).toDF(ORGANISATION, name)
         leaves = lookup_join(self.edges.where(F.col("member_degree") == 1), holders, ORGANISATION, "inner")
         return named.select("kind", "name", name).union(leaves.select(*as_node(MEMBER), name))

@@ -4,7 +4,9 @@ Tables that a report writes on the way go to the session's scratch folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quintrel.operators.distributions import histogram
 from quintrel.plans.network import centralities, groups, paths
 from quintrel.plans.network.graph import MEMBER, ORGANISATION, MembershipNetwork
 from quintrel.runtime.workspace import scratch_path
@@ -17,7 +19,7 @@ def _network(spark: SparkSession, folder: str) -> MembershipNetwork:
 
 def organisation_links(spark: SparkSession, folder: str) -> DataFrame:
     """Every two organisations that share a member."""
-    return groups.named_links(_network(spark, folder).links)
+    return _network(spark, folder).links()
 
 
 def connected_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,6 +29,11 @@ def connected_components(spark: SparkSession, folder: str) -> DataFrame:
     return groups.node_components(network)
 
 
+def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbers of nodes and edges of every component."""
+    return _network(spark, folder).components
+
+
 def degree_centrality(spark: SparkSession, folder: str) -> DataFrame:
     """Each node's share of the possible neighbours in the main component."""
     return centralities.degree(_network(spark, folder))
@@ -69,6 +76,12 @@ def centrality_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return histograms
 
 
+def betweenness_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated betweenness in bins whose width is chosen from the scores."""
+    scores = betweenness_approx(spark, folder).withColumn("measure", F.lit("betweenness"))
+    return histogram(scores, "centrality", ["measure"]).withColumnRenamed("count", "nodes")
+
+
 def organisation_shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
     """One shortest chain of shared members between every two organisations of the main component."""
     return paths.shortest_paths(paths.search_organisations(_network(spark, folder).skeleton))
@@ -103,6 +116,13 @@ def clique_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def main_core(spark: SparkSession, folder: str) -> DataFrame:
     """The core number of every linked organisation. The links inside the main core are written as well."""
-    numbers, inner_links = groups.cores(_network(spark, folder))
-    write_table(inner_links, scratch_path(spark, "main-core"))
+    network = _network(spark, folder)
+    numbers = groups.cores(network)
+    write_table(groups.core_links(network, numbers), scratch_path(spark, "main-core"))
     return numbers
+
+
+def main_core_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The links among the organisations of the most tightly knit core."""
+    network = _network(spark, folder)
+    return groups.core_links(network, groups.cores(network))

@@ -35,7 +35,8 @@ def listing(restaurants: DataFrame) -> DataFrame:
         "reviews",
     )
     map_query = F.concat(plain_decimal(F.col("latitude")), F.lit("%2C"), plain_decimal(F.col("longitude")))
-    return flat.withColumns({"map_query": map_query, "review_count": F.zeroifnull(F.array_size("reviews"))}).drop("reviews")
+    review_count = F.zeroifnull(F.array_size("reviews"))
+    return flat.withColumns({"map_query": map_query, "review_count": review_count}).drop("reviews")
 
 
 def cuisine_counts(restaurants: DataFrame) -> DataFrame:
@@ -73,6 +74,12 @@ def resolve_fragments(restaurants: DataFrame, fragments: DataFrame) -> DataFrame
     )
 
 
+def matching(restaurants: DataFrame, field: str, text: str, is_pattern: bool = False) -> DataFrame:
+    """The restaurants whose `field` contains one text, ignoring case; literally, or as a regular expression."""
+    found = F.col(field).rlike(f"(?iu){text}") if is_pattern else F.lower(field).contains(F.lower(F.lit(text)))
+    return restaurants.where(found)
+
+
 class TermSearch:
     """Literal, case-blind search of distinct `(field, term)` rows, whose terms are lower-cased, in `SEARCH_FIELDS`.
 
@@ -87,7 +94,8 @@ class TermSearch:
 
     def totals(self) -> DataFrame:
         """`(field, term, matches, first_oid)` for the terms with a match."""
-        return self._hits.groupBy("field", "term").agg(F.sum("holders").alias("matches"), F.min("oid").alias("first_oid"))
+        by_term = self._hits.groupBy("field", "term")
+        return by_term.agg(F.sum("holders").alias("matches"), F.min("oid").alias("first_oid"))
 
     def matches(self) -> DataFrame:
         """`(field, term, oid, name, matches)` for every matching restaurant."""

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quintrel.operators.nested import set_field
-from quintrel.plans.restaurants.directory import RESTAURANT_FIELDS, listing
+from quintrel.plans.restaurants.directory import RESTAURANT_FIELDS, listing, matching
 from quintrel.plans.restaurants.reservations import RESERVATION_FIELDS, with_status
 from quintrel.sources.documents import read_documents
 from quintrel.sources.tables import write_once, write_table
@@ -16,7 +16,9 @@ def load_restaurants(spark: SparkSession, export: str, output: str, json_lines:
     return listing(write_table(read_documents(spark, export, RESTAURANT_FIELDS, json_lines), output))
 
 
-def load_reservations(spark: SparkSession, export: str, output: str, now: datetime, json_lines: bool = False) -> DataFrame:
+def load_reservations(
+    spark: SparkSession, export: str, output: str, now: datetime, json_lines: bool = False
+) -> DataFrame:
     """Store a JSON export of reservations as a table, and return each booking's status at the moment `now`."""
     return with_status(write_table(read_documents(spark, export, RESERVATION_FIELDS, json_lines), output), now)
 
@@ -27,3 +29,8 @@ def merge_capacities(spark: SparkSession, restaurants: str, capacities: str, out
     merged = set_field(documents, "max_availability", spark.read.parquet(capacities), "restaurant_id", "oid")
     write_once(merged.select(documents.columns), output)
     return merged.select("oid", "restaurant_id", "max_availability", "updated")
+
+
+def find_restaurants(spark: SparkSession, restaurants: str, field: str, text: str, regex: bool = False) -> DataFrame:
+    """List the stored restaurants whose name, cuisine or borough contains a text or matches a regular expression."""
+    return listing(matching(spark.read.parquet(restaurants), field, text, regex)).orderBy("oid")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quintrel.functions.dates import parse_date
+from quintrel.operators.joins import containment_join
 from quintrel.operators.ordering import Order, top_per_group, with_rank
 from quintrel.plans.restaurants.directory import with_name_key
 
@@ -65,3 +66,15 @@ def latest_reviews(restaurants: DataFrame) -> DataFrame:
     return top_per_group(dated_reviews(restaurants), ["name_key"], _newest_first(), LATEST_REVIEWS).select(
         "name_key", "rank", "oid", "position", "review_date", line.alias("line"), "review.body"
     )
+
+
+def latest_reviews_containing(restaurants: DataFrame, fragments: DataFrame) -> DataFrame:
+    """`latest_reviews` for each lower-cased `fragment`, across all names that contain it.
+
+    Only the first page of a name can reach the first page of a fragment, so just those pages are matched.
+    """
+    latest = latest_reviews(restaurants)
+    details = latest.drop("name_key", "rank").columns
+    pages = latest.groupBy("name_key").agg(F.collect_list(F.struct(*details)).alias("page"))
+    matched = containment_join(pages, "name_key", fragments, "fragment").select("fragment", F.inline("page"))
+    return top_per_group(matched, ["fragment"], _newest_first(), LATEST_REVIEWS).select("fragment", "rank", *details)

@@ -1,16 +1,17 @@
 """Size checks: what may be broadcast or collected, and how many tasks a step deserves."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quintrel.runtime.workspace import checkpoint
+
 SMALL_INPUT_BYTES = 128 * 2**20
 # Feature values in one task of a model fit: enough to outweigh the task's overhead, and few enough to cache.
-VALUES_PER_FIT_TASK = (2**21, 2**24)
+VALUES_PER_FIT_TASK = (2**17, 2**24)
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -48,21 +49,16 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_slots(df.sparkSession), *keys)
 
 
-def fit_tasks(spark: SparkSession, values: int) -> int:
-    """Tasks for one pass of an iterative fit over this many feature values."""
+def fit_tasks(spark: SparkSession, values: int, fits: int = 1) -> int:
+    """Tasks for one pass over this many feature values, when `fits` iterative fits share the cluster."""
     fewest, most = VALUES_PER_FIT_TASK
-    return max(min(values // fewest + 2, task_slots(spark)), values // most + 1)
-
-
-@contextmanager
-def cached_for_fitting(examples: DataFrame, values: int) -> Iterator[DataFrame]:
-    """Cache rows for repeated passes, laid out by `id` so that a seeded fit does not depend on storage order."""
-    cached = examples.repartition(fit_tasks(examples.sparkSession, values), "id").sortWithinPartitions("id").persist()
-    try:
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()
+    return max(min(values // fewest, task_slots(spark) // fits), values // most + 1, 2)
+
+
+def lay_out_for_fitting(examples: DataFrame, values: int, fits: int = 1) -> DataFrame:
+    """Checkpoint rows for MLlib, placed by `id` so that a seeded fit does not depend on storage order."""
+    tasks = fit_tasks(examples.sparkSession, values, fits)
+    return checkpoint(examples.repartition(tasks, "id").sortWithinPartitions("id"))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

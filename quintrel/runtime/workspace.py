@@ -1,48 +1,75 @@
-"""Intermediate tables in the cluster's shared folder.
+"""Intermediate results in the cluster's shared folder, `spark.checkpoint.dir`, where they outlive any executor.
 
-Lineage is cut by writing Parquet under `spark.checkpoint.dir`. A written table survives the loss of any executor,
-and, unlike a checkpointed RDD, it has a true size and prunable columns, so the joins that follow are planned well.
+A result that later steps join or scan in part is written as Parquet, which gives it a true size and prunable
+columns. The state of a loop, which only the next iteration reads, is checkpointed, which costs less.
 """
 
 import tempfile
+import threading
 import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from quintrel.runtime import files
+
+_FOLDER_LOCK = threading.Lock()
+# Only this process knows the name, so whatever lies in a folder of that name was written by it.
+_OWN_FOLDER = f"quintrel-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quintrel-"))
-    return context.getCheckpointDir()
+    with _FOLDER_LOCK:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+        if not folder:
+            if context.master != "local" and not context.master.startswith("local["):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+            folder = tempfile.mkdtemp(prefix="quintrel-")
+        if not in_use:
+            context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
-    """A new location. Everything that one application writes lies under one folder, named by its id."""
-    return f"{shared_folder(spark)}/quintrel-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    """A new location in this process's own folder under the shared one."""
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove what this process wrote to a `scratch_path`. Results that were not stored elsewhere become unreadable."""
+    system, own = files.locate(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
+    system.delete(own, True)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute `df` now and cut its lineage."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and return the written table."""
     path = scratch_path(df.sparkSession)
-    df.write.parquet(path)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def measure(df: DataFrame, **aggregates: Column) -> dict[str, Any]:
+    """Whole-table aggregates by name."""
+    return dict(zip(aggregates, df.agg(*aggregates.values()).first()))
+
+
 def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize `df`, and take whole-table aggregates of what was written.
+    """Materialize `df`, and `measure` what was written.
 
     An `Observation` would save the second scan, but in Spark 4.1 it leaves the session unserialisable, after which
     MLlib models that hold a training summary can no longer be applied.
     """
     table = materialize(df)
-    return table, dict(zip(aggregates, table.agg(*aggregates.values()).first()))
+    return table, measure(table, **aggregates)
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:

@@ -11,5 +11,6 @@ def read_documents(spark: SparkSession, path: str, fields: str, json_lines: bool
     the latter. A field declared as a string also accepts a JSON number. A malformed file fails the job, because
     it would otherwise stand as one row of nulls for all of its documents.
     """
-    documents = spark.read.json(path, f"_id struct<`$oid`: string>, {fields}", multiLine=not json_lines, mode="FAILFAST")
+    schema = f"_id struct<`$oid`: string>, {fields}"
+    documents = spark.read.json(path, schema, multiLine=not json_lines, mode="FAILFAST")
     return documents.select(F.col("_id")["$oid"].alias("oid"), *documents.columns[1:])

@@ -27,7 +27,12 @@ def incomplete_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def take_bookings(
-    spark: SparkSession, events: str, restaurants: str, reservations: str, output: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    events: str,
+    restaurants: str,
+    reservations: str,
+    output: str,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append confirmed bookings to a copy of the reservations and set incomplete ones aside; return both kinds.
 
@@ -48,7 +53,6 @@ def take_bookings(
         )
 
     catch_up(stream_table(spark, events, EVENT_SCHEMA, files_per_batch).drop("intent_ranking"), book, output)
-    from_chat = stored.read().dropna(subset="event_id").drop("oid").withColumn("missing", F.array().cast("array<string>"))
-    return from_chat.unionByName(incomplete.read()).select(
-        "event_id", (F.size("missing") == 0).alias("stored"), "missing", "restaurant_id", "restaurant_name", *BOOKING.details
-    )
+    from_chat = stored.read().dropna(subset="event_id").withColumn("missing", F.array().cast("array<string>"))
+    submitted = from_chat.drop("oid").unionByName(incomplete.read()).withColumn("stored", F.size("missing") == 0)
+    return submitted.select("event_id", "stored", "missing", "restaurant_id", "restaurant_name", *BOOKING.details)

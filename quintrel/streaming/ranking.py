@@ -12,6 +12,7 @@ from quintrel.sources.tables import stream_table
 from quintrel.streaming.batches import INITIAL_LOAD, KeyedTable, catch_up
 from quintrel.streaming.submissions import changed_submissions
 
+TOTALS_SCHEMA = "name string, reviews bigint, scored bigint, score_sum bigint"
 _TOTALS = ("reviews", "scored", "score_sum")
 
 
@@ -23,14 +24,14 @@ def follow_ranking(
     Every counted review is remembered by its event. When a late event changes or spoils it, its old contribution
     is taken back before the new one is added.
     """
-    totals = KeyedTable(spark, f"{output}/scores", "name string, reviews bigint, scored bigint, score_sum bigint", "name")
+    totals = KeyedTable(spark, f"{output}/scores", TOTALS_SCHEMA, "name")
     counted = KeyedTable(spark, f"{output}/counted_reviews", "event_id bigint, name string, score int", "event_id")
     directory = spark.read.parquet(restaurants)
     totals.update(INITIAL_LOAD, score_totals(directory))
 
     def count(batch: DataFrame, batch_id: int) -> None:
         changed = changed_submissions(batch, batch_id, directory, REVIEW, f"{output}/form_events")
-        valid = changed.where("complete").select("event_id", "restaurant.name", F.col("score_review").cast("int").alias("score"))
+        valid = changed.where("complete").selectExpr("event_id", "restaurant.name", "int(score_review) AS score")
         outdated = counted.read(before=batch_id, keys=changed)
         steps = _contributions(valid, 1).unionByName(_contributions(outdated, -1))
         parts = union_all([steps, totals.read(before=batch_id, keys=steps)])

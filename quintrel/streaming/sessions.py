@@ -1,32 +1,36 @@
 """Chat sessions, kept current as events arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quintrel.operators.sessions import activity_spans, merge_spans
-from quintrel.plans.assistant.events import EVENT_SCHEMA, SESSION_GAP, is_event
+from quintrel.plans.assistant.events import EVENT_SCHEMA, chat_spans, sessions_of
 from quintrel.runtime.workspace import materialize
 from quintrel.sources.tables import stream_table
 from quintrel.streaming.batches import KeyedTable, catch_up
 
-SESSION_SCHEMA = "sender_id string, session_start timestamp_ntz, session_end timestamp_ntz, events bigint, messages bigint"
+SESSION_SCHEMA = (
+    "sender_id string, session_start timestamp_ntz, session_end timestamp_ntz, events bigint, messages bigint"
+)
 
 
-def follow_sessions(spark: SparkSession, events: str, output: str, files_per_batch: int | None = None) -> DataFrame:
+def follow_sessions(
+    spark: SparkSession, events: str, output: str, files_per_batch: int | None = None, watermark: str | None = None
+) -> DataFrame:
     """Cut each sender's events into sessions that end after 60 idle minutes, and return the current sessions.
 
     The state store drops events that are delivered again. The rest of a batch is merged into the stored sessions
-    of its senders, so an event may be arbitrarily late and may join two sessions.
+    of its senders, so an event may be arbitrarily late and may join two sessions. If lateness has a known limit,
+    name it as `watermark`, such as '7 days': the state store then forgets older ids, and older events are ignored.
     """
     sessions = KeyedTable(spark, f"{output}/sessions", SESSION_SCHEMA, "sender_id")
-    counts = {"events": F.lit(True), "messages": is_event("user")}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = materialize(activity_spans(batch, "sender_id", SESSION_GAP, counts).drop("slot"))
-        stored = sessions.read(before=batch_id, keys=fresh)
-        spans = fresh.unionByName(stored.withColumnsRenamed({"session_start": "first_ts", "session_end": "last_ts"}))
-        sessions.update(batch_id, merge_spans(spans, "sender_id", SESSION_GAP, list(counts)))
+        fresh = materialize(chat_spans(batch))
+        sessions.update(batch_id, sessions_of(fresh.union(sessions.read(before=batch_id, keys=fresh))))
 
     stream = stream_table(spark, events, EVENT_SCHEMA, files_per_batch).select("event_id", "sender_id", "ts", "event")
-    catch_up(stream.dropDuplicates(["event_id"]), merge, output)
+    if watermark:
+        timed = stream.withColumn("time", stream["ts"].cast("timestamp")).withWatermark("time", watermark)
+        catch_up(timed.dropDuplicates(["event_id", "time"]), merge, output)
+    else:
+        catch_up(stream.dropDuplicates(["event_id"]), merge, output)
     return sessions.read()

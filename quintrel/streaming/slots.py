@@ -68,4 +68,5 @@ def _form_state(senders: DataFrame, forms: DataFrame) -> DataFrame:
             "last_ts": F.get(latest, 0)["ts"],
         }
     )
-    return lookup_join(state, forms, "active_form").withColumn("next_slot", F.get(F.array_except("required", "slots.slot"), 0))
+    unfilled = F.array_except("required", "slots.slot")
+    return lookup_join(state, forms, "active_form").withColumn("next_slot", F.get(unfilled, 0))

@@ -1,5 +1,7 @@
 """Helpers shared by the tests: sample folders, small tables and tolerant row comparison."""
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
@@ -25,6 +27,10 @@ def save_rows(path: Path, rows: Iterable[Sequence], schema: str) -> str:
     return str(path)
 
 
+def load_rows(folder: str, name: str) -> list[dict]:
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB, with every Parquet table of `folder` as a view."""
     with duckdb.connect() as connection:
@@ -58,7 +64,8 @@ def _close(left, right, tolerance: float) -> bool:
     if isinstance(left, tuple) and isinstance(right, tuple):
         return len(left) == len(right) and all(_close(a, b, tolerance) for a, b in zip(left, right))
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right
 
 
@@ -70,7 +77,20 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str, tolerance: float = 1e-9) -> None:
-    expected = run_sql(statement, folder)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected, tolerance)
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, folder: str) -> None:
+    """The same columns and rows as a statement gives. Results with 32-bit floats are compared at that precision."""
+    actual, expected = result.toArrow() if isinstance(result, DataFrame) else result, run_sql(statement, folder)
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual, expected, 1e-6 if pa.float32() in actual.schema.types else 1e-9)
+
+
+def plan_of(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def forget_commit(output: Path, batch_id: int) -> None:
+    """Leave a stream's checkpoint as if the job had stopped after writing a batch and before committing it."""
+    for name in (str(batch_id), f".{batch_id}.crc"):
+        (output / "checkpoint" / "commits" / name).unlink()
