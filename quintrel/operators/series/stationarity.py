@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quintrel.operators.series.windows import by_date, with_position
+from quintrel.runtime.sizing import shuffle_width
 
 MIN_POINTS = 50
 RANK_TOLERANCE = 1e-10
@@ -33,7 +34,7 @@ def unit_root_tests(series: DataFrame, key: str, min_points: int = MIN_POINTS) -
         return pd.DataFrame([(*group, *_dickey_fuller(rows.sort_values("date")["value"].to_numpy()))])
 
     return (
-        with_position(series, key)
+        with_position(series.repartition(shuffle_width(series.sparkSession), key), key)
         .where(F.col("points") >= min_points)
         .withColumn("change", F.col("level") - F.lag("level").over(by_date(key)))
         .select(key, "date", F.posexplode(F.array("level", "change")).alias("d", "value"))

@@ -17,7 +17,7 @@ from quintrel.plans.domains.classification import detection_task, family_task, n
 from quintrel.plans.domains.clustering import EmbeddedNames, family_silhouettes, mean_silhouettes
 from quintrel.plans.domains.dataset import bigram_count, labelled_names, with_split
 from quintrel.plans.domains.features import VECTOR_DIMENSION, longest_name, with_embedding, with_encoding
-from quintrel.plans.domains.forest import FamilyForest
+from quintrel.plans.domains.forest import PREDICTION_SCHEMA, FamilyForest
 from quintrel.plans.domains.jobs import KMEANS_CLUSTERS, KMEANS_STARTS
 from quintrel.plans.domains.profiles import length_density
 from quintrel.runtime.sizing import literal_table
@@ -116,8 +116,11 @@ def classify_perceptron(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_domain_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save a forest, then read the lists as a stream and label every name with the saved model."""
+    names, vectors = _inputs(spark, folder)
+    if with_split(names).where("NOT held_out").isEmpty():
+        return literal_table(spark, [], PREDICTION_SCHEMA)
     output = scratch_path(spark, "domain-stream")
-    FamilyForest.fit(*_inputs(spark, folder)).save(f"{output}/model")
+    FamilyForest.fit(names, vectors).save(f"{output}/model")
     return score_lists(spark, table_path(folder, "domain_lists"), f"{output}/model", output)
 
 

@@ -20,7 +20,8 @@ def load_reservations(
     spark: SparkSession, export: str, output: str, now: datetime, json_lines: bool = False
 ) -> DataFrame:
     """Store a JSON export of reservations as a table, and return each booking's status at the moment `now`."""
-    return with_status(write_table(read_documents(spark, export, RESERVATION_FIELDS, json_lines), output), now)
+    reservations = read_documents(spark, export, RESERVATION_FIELDS, json_lines, mixed=["people_number"])
+    return with_status(write_table(reservations, output), now)
 
 
 def merge_capacities(spark: SparkSession, restaurants: str, capacities: str, output: str) -> DataFrame:

@@ -1,16 +1,24 @@
 """JSON exports of document collections."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
 
-def read_documents(spark: SparkSession, path: str, fields: str, json_lines: bool = False) -> DataFrame:
+def read_documents(
+    spark: SparkSession, path: str, fields: str, json_lines: bool = False, mixed: Sequence[str] = ()
+) -> DataFrame:
     """Read documents with the declared `fields`, and their wrapped id `_id.$oid` as a first column `oid`.
 
     Each file is one JSON array, unless `json_lines` says that it has one document per line; Spark can split only
-    the latter. A field declared as a string also accepts a JSON number. A malformed file fails the job, because
-    it would otherwise stand as one row of nulls for all of its documents.
+    the latter. A malformed file fails the job, because it would otherwise stand as one row of nulls for all of its
+    documents. `mixed` names the text fields that often hold a JSON number. They are parsed as variants, since a
+    string field would seek back in the file for every number.
     """
-    schema = f"_id struct<`$oid`: string>, {fields}"
+    declared = StructType.fromDDL(f"_id struct<`$oid`: string>, {fields}")
+    schema = StructType([StructField(own.name, VariantType()) if own.name in mixed else own for own in declared])
     documents = spark.read.json(path, schema, multiLine=not json_lines, mode="FAILFAST")
-    return documents.select(F.col("_id")["$oid"].alias("oid"), *documents.columns[1:])
+    as_text = documents.withColumns({name: F.col(name).cast("string") for name in mixed})
+    return as_text.select(F.col("_id")["$oid"].alias("oid"), *declared.names[1:])

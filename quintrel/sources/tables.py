@@ -23,9 +23,11 @@ def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: i
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a plain path for a folder; a glob of one name matches either a file or a folder.
-    parent, name = posixpath.split(path.rstrip("/"))
-    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+    if files.is_file(spark, path):
+        # The file source takes a plain path for a folder, so a single file is given as a glob of one name.
+        parent, name = posixpath.split(path)
+        path = posixpath.join(parent, f"{{{name}}}")
+    return reader.parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

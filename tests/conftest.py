@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def odd_folder(tmp_path_factory):
+def odd_folder(spark, tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 

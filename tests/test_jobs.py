@@ -1,14 +1,18 @@
 """The jobs from raw files to written results, started from the command line where they return nothing of note."""
 
 import json
+import os
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from quintrel import cli
+from quintrel.operators.learning import tuning
 from quintrel.plans import plain_sql
 from quintrel.plans.assistant import jobs as assistant
+from quintrel.plans.assistant.training_data import training_examples
 from quintrel.plans.domains import jobs as domains
 from quintrel.plans.markets.jobs import study_indices
 from quintrel.plans.network.jobs import study_network
@@ -126,6 +130,15 @@ def test_storing_reviews_again_adds_none_twice(spark, odd_folder, output, writte
     assert written("incomplete").agg(F.min(F.size("missing"))).first()[0] > 0
 
 
+def test_training_files_become_examples_without_markup(spark, tmp_path, output):
+    pytest.importorskip("yaml")
+    # The example is made up for the test.
+    lines = ["nlu:", "- intent: search", "  examples: |", "    - [Thai](food) in [Elm](place) [x]"]
+    (tmp_path / "data.yml").write_text("\n".join(lines))
+    examples = training_examples(assistant.load_definitions(spark, str(tmp_path), output))
+    assert rows_of(examples) == [(1, 1, "search", "Thai in Elm [x]", (("food", "Thai", 0), ("place", "Elm", 8)))]
+
+
 def test_network_study(spark, as_csv, odd_folder, output, written):
     summary = study_network(spark, as_csv("memberships"), output)
     expected_network.check_membership_network_study(summary.toArrow(), odd_folder)
@@ -206,6 +219,19 @@ def test_family_classifier_comparison(spark, domain_files, domain_inputs, output
     assert summary["cv_mean"][0].as_py() >= 0.85
 
 
+def test_tuning_job_keeps_scores_and_models(spark, domain_inputs, output, written, monkeypatch):
+    smaller = {
+        "tune_tree": {"grid": {name: values[:1] for name, values in tuning.TREE_GRID.items()}},
+        "tune_perceptron": {"widths": (5,), "settings": {"short": {"maxIter": 3}}},
+        "tune_adaboost": {"counts": (1, 2), "rates": (1.0,)},
+    }
+    for search, grid in smaller.items():
+        monkeypatch.setattr(tuning, search, partial(getattr(tuning, search), **grid))
+    best = domains.tune_classifiers(spark, *domain_inputs, output)
+    assert sorted(model for model, *_ in rows_of(best)) == sorted(os.listdir(f"{output}/models"))
+    assert [written(f"scores/{model}").count() for model in ("decision_tree", "perceptron", "adaboost")] == [1, 1, 2]
+
+
 def test_kmeans_job(spark, domain_files, domain_inputs, output, written):
     clusters = domains.cluster_by_means(spark, *domain_inputs, output).toArrow().sort_by("line_id")
     expected_domains.check_kmeans_domain_clusters(clusters, domain_files)

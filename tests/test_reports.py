@@ -7,6 +7,7 @@ import pytest
 from quintrel.plans import plain_sql
 from quintrel.plans.reports import REPORTS
 from tests.expected import assistant, domains, markets, network
+from tests.odd_tables import SCHEMAS, write_tables
 from tests.support import assert_matches_sql, sample_folder
 
 SAME_RESULT_AS = {"chat_sessions": "stream_sessions", "booking_submissions": "book_reservations"}
@@ -45,6 +46,13 @@ def test_report_on_sample_tables(spark, name):
     run_and_check(spark, name, sample_folder("sf0.001"))
 
 
+@pytest.mark.parametrize(
+    "name", ["roc_auc", "rank_restaurants", "forecast_future", "extreme_paths", "classify_knn", "score_domain_stream"]
+)
+def test_report_on_empty_tables(spark, tmp_path, name):
+    assert REPORTS[name](spark, write_tables(tmp_path, **dict.fromkeys(SCHEMAS, []))).isEmpty()
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -44,13 +44,15 @@ def test_csv_with_other_columns_than_declared_is_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path), "organisation string, member string").collect()
 
 
-def test_documents_keep_digits_as_text_and_accept_numbers(spark, tmp_path):
+@pytest.mark.parametrize("mixed", [[], ["people"]])
+def test_documents_keep_digits_as_text_and_accept_numbers(spark, tmp_path, mixed):
     documents = ['{"_id": {"$oid": "0a"}, "people": 4, "zip": "007"}', '{"_id": {"$oid": "0b"}, "people": "10"}']
+    documents.append('{"_id": {"$oid": "0c"}, "people": null}')
     (tmp_path / "array.json").write_text("[\n" + ",\n".join(documents) + "\n]")
     (tmp_path / "lines.json").write_text("\n".join(documents))
     for name, json_lines in (("array", False), ("lines", True)):
-        loaded = read_documents(spark, f"{tmp_path}/{name}.json", "people string, zip string", json_lines)
-        assert rows_of(loaded) == [("0a", "4", "007"), ("0b", "10", None)]
+        loaded = read_documents(spark, f"{tmp_path}/{name}.json", "people string, zip string", json_lines, mixed)
+        assert rows_of(loaded) == [("0a", "4", "007"), ("0b", "10", None), ("0c", None, None)]
 
 
 def test_a_broken_export_fails(spark, tmp_path):
@@ -115,6 +117,7 @@ stories:
 
 
 def test_definitions_become_blocks_in_reading_order(spark, tmp_path):
+    pytest.importorskip("yaml")
     (tmp_path / "data.yml").write_text(TRAINING_FILE)
     (tmp_path / "test_dialogues.yaml").write_text(TEST_FILE)
     (tmp_path / "notes.txt").write_text("not: [yaml")

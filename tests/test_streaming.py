@@ -60,6 +60,11 @@ def test_a_watermark_ignores_only_what_is_later_than_allowed(spark, tmp_path):
     assert_same_rows(sessions, [("guest", moment, moment, 1, 1) for _, _, moment, _ in (now, late)])
 
 
+def test_a_missing_input_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        follow_sessions(spark, f"{tmp_path}/misspelt", f"{tmp_path}/output")
+
+
 def test_keyed_table_replaces_and_removes_keys_across_snapshots(spark, table, tmp_path):
     schema = "key string, value int"
     keyed = KeyedTable(spark, str(tmp_path), schema, "key", snapshot_interval=2)
