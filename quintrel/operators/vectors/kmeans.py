@@ -18,21 +18,25 @@ from quintrel.runtime.sizing import lay_out_for_fitting, literal_table
 from quintrel.runtime.workspace import materialize
 
 MAX_ITERATIONS = 100
-TOLERANCE = 1e-2
+# A fit ends once no centre moves by this share of the overall deviation. Costs settle sooner than assignments.
+COST_TOLERANCE = 1e-2
+ASSIGNMENT_TOLERANCE = 1e-3
 
 
-def fit_centres(points: DataFrame, counts: Sequence[int], starts: int) -> dict[int, np.ndarray]:
-    """For each number of clusters, the centres of the best of several seeded starts. None without points."""
+def fit_centres(
+    points: DataFrame, counts: Sequence[int], starts: int, tolerance: float = COST_TOLERANCE
+) -> dict[int, np.ndarray]:
+    """For each number of clusters, the centres of the best of several seeded starts. Empty without points."""
     overall = vector_moments(points.withColumn("all", F.lit(True)), "features", ["all"]).first()
     if overall is None:
         return {}
     runs = [(count, seed) for count in counts if count > 1 for seed in range(starts)]
-    tolerance = TOLERANCE * float(np.sqrt(sum(overall["variance"])))
+    least_move = tolerance * float(np.sqrt(sum(overall["variance"])))
     vectors = points.select("id", array_to_vector("features").alias("features"))
     vectors = lay_out_for_fitting(vectors, overall["count"] * len(overall["mean"]), PARALLEL_ACTIONS)
 
     def fit(run: tuple[int, int]) -> tuple[float, int, np.ndarray]:
-        model = KMeans(k=run[0], seed=run[1], maxIter=MAX_ITERATIONS, tol=tolerance).fit(vectors)
+        model = KMeans(k=run[0], seed=run[1], maxIter=MAX_ITERATIONS, tol=least_move).fit(vectors)
         return model.summary.trainingCost, run[0], np.array(model.clusterCenters())
 
     worst_first = sorted(map_concurrently(points.sparkSession, fit, runs), key=lambda fitted: -fitted[0])
@@ -55,7 +59,7 @@ def nearest_centre(features: Column, centres: np.ndarray) -> Column:
 
 def assign_clusters(points: DataFrame, count: int, starts: int) -> DataFrame:
     """`(id, cluster, distance)`, with clusters numbered by their lowest id and the distance to the cluster's mean."""
-    spark, centres = points.sparkSession, fit_centres(points, [count], starts)
+    spark, centres = points.sparkSession, fit_centres(points, [count], starts, ASSIGNMENT_TOLERANCE)
     if not centres:
         return literal_table(spark, [], "id bigint, cluster int, distance double")
     assigned = materialize(points.withColumn("centre", nearest_centre(F.col("features"), centres[count])["centre"]))

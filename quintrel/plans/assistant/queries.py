@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintrel.operators import metrics
-from quintrel.plans.assistant import answers, dialogue, entities, forms, jobs, wording
+from quintrel.plans.assistant import answers, dialogue, entities, forms, jobs, slot_state, wording
 from quintrel.plans.assistant.events import chat_spans, distinct_events, messages, sessions_of
 from quintrel.plans.assistant.logged_intents import fallback_decisions, labelled_cases
 from quintrel.plans.restaurants.directory import TermSearch, resolve_fragments
@@ -176,6 +176,13 @@ def chat_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions_of(chat_spans(events))
 
 
+def conversation_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sender's filled slots, active form and next question from the whole log at once."""
+    events, blocks, restaurants = _tables(spark, folder, EVENTS, BLOCKS, RESTAURANTS)
+    senders = slot_state.latest_events(forms.with_slot_value(events.drop("intent_ranking"), restaurants))
+    return slot_state.form_state(senders, slot_state.required_slots(blocks)).drop("latest")
+
+
 def booking_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Every submitted booking form from the whole log at once, without storing any."""
     events, restaurants = _tables(spark, folder, EVENTS, RESTAURANTS)

@@ -1,72 +1,27 @@
-"""The form state of every conversation, kept current as events arrive.
+"""The form state of every conversation, kept current as events arrive."""
 
-A sender's state follows from a few events: the latest for each slot and the latest of each other kind. Keeping
-the latest is the same in any order and however often an event comes, and it is done before the shuffle.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quintrel.operators.joins import lookup_join
-from quintrel.plans.assistant.events import EVENT_ORDER, EVENT_SCHEMA, is_event
+from quintrel.plans.assistant.events import EVENT_SCHEMA
 from quintrel.plans.assistant.forms import with_slot_value
+from quintrel.plans.assistant.slot_state import STATE_SCHEMA, form_state, latest_events, required_slots
 from quintrel.runtime.sizing import spread
 from quintrel.sources.tables import stream_table
 from quintrel.streaming.batches import KeyedTable, catch_up
 
-STATE_SCHEMA = (
-    "sender_id string, slots array<struct<slot: string, value: string>>, active_form string, next_slot string, "
-    "last_ts timestamp_ntz, "
-    "latest array<struct<ts: timestamp_ntz, event_id: bigint, event: string, name: string, value: string>>"
-)
-
 
 def follow_slots(
     spark: SparkSession, events: str, blocks: str, restaurants: str, output: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep one row for each sender with its filled slots, its active form and the next slot to ask for."""
     state = KeyedTable(spark, f"{output}/state", STATE_SCHEMA, "sender_id")
-    forms, directory = _required_slots(spark.read.parquet(blocks)), spark.read.parquet(restaurants)
+    forms, directory = required_slots(spark.read.parquet(blocks)), spark.read.parquet(restaurants)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = with_slot_value(spread(batch, "event_id"), directory).drop("text")
         stored = state.read(before=batch_id, keys=batch).select("sender_id", F.inline("latest"))
-        state.update(batch_id, _form_state(_latest_events(fresh.unionByName(stored)), forms))
+        state.update(batch_id, form_state(latest_events(fresh.unionByName(stored)), forms))
 
     catch_up(stream_table(spark, events, EVENT_SCHEMA, files_per_batch).drop("intent_ranking"), merge, output)
     return state.read().drop("latest")
-
-
-def _required_slots(blocks: DataFrame) -> DataFrame:
-    forms = blocks.where(F.col("kind") == "form").groupBy(F.col("name").alias("active_form"))
-    return forms.agg(F.min_by("steps.name", "block_id").alias("required"))
-
-
-def _latest_events(events: DataFrame) -> DataFrame:
-    """`(sender_id, latest)`: the events that decide the state, newest first."""
-    return (
-        events.groupBy("sender_id", "event", F.when(is_event("slot"), F.col("name")))
-        .agg(F.max(F.struct(*EVENT_ORDER, "event", "name", "value")).alias("last"))
-        .groupBy("sender_id")
-        .agg(F.sort_array(F.collect_list("last"), asc=False).alias("latest"))
-    )
-
-
-def _form_state(senders: DataFrame, forms: DataFrame) -> DataFrame:
-    latest = F.col("latest")
-
-    def place_of(kind: str) -> Column:
-        return F.nullifzero(F.array_position(latest["event"], kind)).cast("int") - 1
-
-    since_reset = F.slice(latest, 1, F.coalesce(place_of("reset_slots"), F.size(latest)))
-    filled = F.filter(since_reset, lambda event: event["name"].isNotNull() & event["value"].isNotNull())
-    slots = F.transform(filled, lambda event: F.struct(event["name"].alias("slot"), event["value"].alias("value")))
-    state = senders.withColumns(
-        {
-            "slots": F.sort_array(slots),
-            "active_form": F.get(latest, place_of("active_loop"))["name"],
-            "last_ts": F.get(latest, 0)["ts"],
-        }
-    )
-    unfilled = F.array_except("required", "slots.slot")
-    return lookup_join(state, forms, "active_form").withColumn("next_slot", F.get(unfilled, 0))

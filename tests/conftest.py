@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "6g",
     }
-    session = build_session("quintrel tests", "local[4]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("quintrel tests", "local[4, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

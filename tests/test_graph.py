@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quintrel.functions.sampling import uniform_draw
-from quintrel.operators.graph.centrality import sampled_sources
+from quintrel.operators.graph.centrality import estimated_betweenness, sampled_sources
 from quintrel.operators.graph.components import component_roots
 from quintrel.operators.graph.projection import project
 from quintrel.operators.graph.spectral import NotConverged, bipartite_eigenvector
@@ -98,6 +98,8 @@ def test_estimates_from_a_sample_and_searches_of_several_blocks(spark, tmp_path)
     expected.check_closeness_centrality(centralities.closeness(network), folder)
     expected.check_closeness_approx(centralities.closeness(network, 0.02).drop("distance_sum").toArrow(), folder)
     expected.check_betweenness_approx(centralities.betweenness(network, 0.02).toArrow(), folder)
+    piloted = estimated_betweenness(network.skeleton, 0.005, uniform_draw("kind", "name"), pilot_from=0)
+    expected.check_betweenness_approx(network.unfold(piloted, "centrality", F.lit(0.0)).toArrow(), folder)
 
 
 def test_a_single_edge(spark, tmp_path):

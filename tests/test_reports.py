@@ -1,8 +1,10 @@
 """Every report against its plain SQL or its brute-force version."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from quintrel.plans import plain_sql
 from quintrel.plans.reports import REPORTS
@@ -10,13 +12,17 @@ from tests.expected import assistant, domains, markets, network
 from tests.odd_tables import SCHEMAS, write_tables
 from tests.support import assert_matches_sql, sample_folder
 
-SAME_RESULT_AS = {"chat_sessions": "stream_sessions", "booking_submissions": "book_reservations"}
+SAME_RESULT_AS = {
+    "chat_sessions": "stream_sessions",
+    "conversation_states": "stream_slot_state",
+    "booking_submissions": "book_reservations",
+}
 # Their grids take minutes; `test_learning` runs the same searches on smaller ones.
 GRID_SEARCHES = {"tune_decision_tree", "tune_perceptron", "tune_adaboost"}
 CHECKS = {
-    name.removeprefix("check_"): check
+    name.removeprefix("check_"): function
     for module in (assistant, domains, markets, network)
-    for name, check in vars(module).items()
+    for name, function in vars(module).items()
     if name.startswith("check_")
 }
 
@@ -27,23 +33,47 @@ def statement_of(name):
     return plain_sql(package, file) if exists else None
 
 
-def run_and_check(spark, name, folder):
-    result = REPORTS[name](spark, folder).toArrow()
+def run(spark, name, folder):
+    return REPORTS[name](spark, folder).toArrow()
+
+
+def check(result, name, folder):
     if statement := statement_of(name):
         assert_matches_sql(result, statement, folder)
     else:
         CHECKS[name](result, folder)
-    return result
 
 
-@pytest.mark.parametrize("name", [name for name in REPORTS if name not in GRID_SEARCHES])
-def test_report_on_odd_rows(spark, odd_folder, name):
-    assert run_and_check(spark, name, odd_folder).num_rows > 0
+@pytest.fixture(scope="class")
+def results(request, spark, folder):
+    """The future result of each selected test of a class. Small reports mostly wait, so several run side by side."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(inheritable_thread_target(spark)(run), spark, name, folder) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnOddRows:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(odd_folder):
+        return odd_folder
+
+    @pytest.mark.parametrize("name", [name for name in REPORTS if name not in GRID_SEARCHES])
+    def test_report(self, results, folder, name):
+        check(results[name].result(), name, folder)
+        assert results[name].result().num_rows > 0
+
 
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder():
+        return sample_folder("sf0.001")
 
-@pytest.mark.parametrize("name", [name for name in REPORTS if statement_of(name)])
-def test_report_on_sample_tables(spark, name):
-    run_and_check(spark, name, sample_folder("sf0.001"))
+    @pytest.mark.parametrize("name", [name for name in REPORTS if statement_of(name)])
+    def test_report(self, results, folder, name):
+        check(results[name].result(), name, folder)
 
 
 @pytest.mark.parametrize(
@@ -67,4 +97,4 @@ def test_report_on_empty_tables(spark, tmp_path, name):
     ],
 )
 def test_report_without_broadcasts(spark, odd_folder, as_if_large, name):
-    run_and_check(spark, name, odd_folder)
+    check(run(spark, name, odd_folder), name, odd_folder)

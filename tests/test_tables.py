@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -67,6 +68,16 @@ def test_sums_and_latest_values_carry_across_chunks(facts, either_size):
     assert_same_rows(accumulate(facts, ["key"], ["id"], sums={"total": F.col("value")}, latest=latest), expected)
 
 
+def test_ranks_survive_the_loss_of_tasks(facts, as_if_large):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the task is lost after it has produced its rows")
+
+    ranked = with_rank(facts.mapInArrow(fail_at_first, facts.schema), [], ["id"])
+    assert_same_rows(ranked, facts.withColumn("rank", F.col("id") + 1))
+
+
 def test_look_back_crosses_block_borders(facts):
     in_order = Window.partitionBy("key").orderBy("id")
     placed = facts.withColumn("place", F.row_number().over(in_order))
