@@ -77,7 +77,7 @@ def _with_steps(series: DataFrame, key: str, regressors: DataFrame | None, horiz
 
 def _forecast_steps(rows: DataFrame, key: str, regressors: DataFrame | None, orders: tuple[int, int]) -> DataFrame:
     if regressors is not None:
-        rows = lookup_join(rows, regressors.withColumnRenamed("date", "paired_date"), "paired_date", "inner")
+        rows = lookup_join(rows, regressors.selectExpr("date AS paired_date", "regressors"), "paired_date", "inner")
 
     def forecast(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("step")

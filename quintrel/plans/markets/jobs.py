@@ -63,7 +63,7 @@ def study_indices(
     )
     backtests = {
         "arima": backtest(series, INDEX),
-        "closes": backtest(series, INDEX, closes),
+        "closes": backtest(series, INDEX, panels.close_regressors(closes)),
         "rolling": backtest(series, INDEX, features),
         "lagged": backtest(series, INDEX, features, lagged=True),
     }

@@ -16,6 +16,7 @@ from quintrel.plans.assistant.training_data import training_examples
 from quintrel.plans.domains import jobs as domains
 from quintrel.plans.markets.jobs import study_indices
 from quintrel.plans.network.jobs import study_network
+from quintrel.plans.reports import REPORTS
 from quintrel.plans.restaurants import jobs as restaurants
 from quintrel.sources.delimited import read_csv, write_csv
 from quintrel.sources.tables import read_table, table_path
@@ -160,6 +161,11 @@ def test_index_study(spark, as_csv, odd_folder, output, written):
     expected_markets.check_index_forecast_study(errors.toArrow(), odd_folder)
     expected_markets.check_forecast_future(written("forecast").toArrow(), odd_folder)
     assert_matches_sql(written("close_panel"), plain_sql("markets", "close_price_panel"), odd_folder)
+    alone = {"closes": "forecast_with_closes", "lagged": "forecast_lagged_backtest"}
+    for model, report in alone.items():
+        forecasts = REPORTS[report](spark, odd_folder)
+        assert_same_rows(written("backtests").where(F.col("model") == model).select(forecasts.columns), forecasts)
+    assert errors.where("index_code = 'Walk'").select("mae").distinct().count() == 4
     again = written("backtests").groupBy("index_code", "model").agg(F.expr("avg(abs(forecast - actual))"))
     assert_same_rows(errors.select("index_code", "model", "mae"), again)
     assert len(written("rolling_wide").columns) == 1 + 36 + 288
