@@ -20,7 +20,7 @@ from quintrel.plans.network import jobs as network
 from quintrel.plans.reports import report
 from quintrel.plans.restaurants import jobs as restaurants
 from quintrel.runtime.session import build_session
-from quintrel.runtime.workspace import clear_scratch
+from quintrel.runtime.workspace import clear_scratch, shared_folder
 from quintrel.streaming.bookings import take_bookings
 from quintrel.streaming.domains import score_lists
 from quintrel.streaming.ranking import follow_ranking
@@ -93,6 +93,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
     spark = build_session(f"quintrel {job.__name__}")
+    # On a cluster without a shared folder, fail before any work is done.
+    shared_folder(spark)
     try:
         job(spark, **options).show()
     finally:

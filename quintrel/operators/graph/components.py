@@ -19,11 +19,11 @@ def component_roots(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> Dat
 
     Each iteration replaces the edges that meet in a task by stars, and then moves every edge up to its root's own
     root. Both steps keep the components and never add edges, and their number grows with the logarithm of the graph.
-    Contracting before the shuffle leaves a hub at most one edge for each batch of input.
+    Forming stars before the shuffle leaves a hub at most one edge for each batch of input.
     """
     links = edges.toDF("node", "root")
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
         for batch in batches:
             held.append(batch)
@@ -35,8 +35,8 @@ def component_roots(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> Dat
             yield _stars(held)
 
     while True:
-        gathered = links.mapInArrow(contract, links.schema).repartition("node").sortWithinPartitions("node")
-        links = materialize(gathered.mapInArrow(contract, links.schema))
+        gathered = links.mapInArrow(to_stars, links.schema).repartition("node").sortWithinPartitions("node")
+        links = materialize(gathered.mapInArrow(to_stars, links.schema))
         if _is_star_forest(links):
             return links
         parents = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))

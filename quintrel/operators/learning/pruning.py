@@ -1,4 +1,4 @@
-"""Judging every shorter version of a fitted decision tree from one table of leaf counts."""
+"""Scoring every shorter version of a fitted decision tree from one table of leaf counts."""
 
 import itertools
 from dataclasses import dataclass

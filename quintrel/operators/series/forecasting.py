@@ -17,7 +17,8 @@ from quintrel.operators.series.windows import by_date, hold_out_tail
 from quintrel.runtime.sizing import shuffle_width
 
 HORIZON = 30
-MIN_POINTS = 100
+# A series needs this many rows to fit on, besides one horizon to hold out and one to lag the regressors by.
+MIN_TRAINING_POINTS = 40
 ARMA_ORDERS = (2, 2)
 
 _FORECAST = (
@@ -72,7 +73,8 @@ def forecast_ahead(
 def _with_steps(series: DataFrame, key: str, regressors: DataFrame | None, horizon: int) -> DataFrame:
     if regressors is not None:
         series = lookup_join(series, regressors.select("date"), "date", "left_semi")
-    return hold_out_tail(series.repartition(shuffle_width(series.sparkSession), key), key, horizon, MIN_POINTS)
+    by_key = series.repartition(shuffle_width(series.sparkSession), key)
+    return hold_out_tail(by_key, key, horizon, min_points=MIN_TRAINING_POINTS + 2 * horizon)
 
 
 def _forecast_steps(rows: DataFrame, key: str, regressors: DataFrame | None, orders: tuple[int, int]) -> DataFrame:
@@ -85,7 +87,7 @@ def _forecast_steps(rows: DataFrame, key: str, regressors: DataFrame | None, ord
         inputs = np.stack(group["regressors"]).astype(float) if "regressors" in group else None
         return steps.assign(**_extend(group["level"].to_numpy()[: -len(steps)], inputs, len(steps), orders))
 
-    return rows.groupBy(key).applyInPandas(forecast, f"{key} string, {_FORECAST}")
+    return rows.groupBy(key).applyInPandas(forecast, f"{key} {dict(rows.dtypes)[key]}, {_FORECAST}")
 
 
 def _extend(levels: np.ndarray, inputs: np.ndarray | None, steps: int, orders: tuple[int, int]) -> dict:

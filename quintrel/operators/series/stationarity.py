@@ -23,6 +23,8 @@ LARGE_P_POLYNOMIAL = (1.7339, 0.93202, -0.12745, -0.010368)
 POLYNOMIAL_SWITCH = -1.61
 STATISTIC_RANGE = (-18.83, 2.74)
 
+_RESULT = "d int, lags int, observations int, statistic double, p_value double"
+
 
 def unit_root_tests(series: DataFrame, key: str, min_points: int = MIN_POINTS) -> DataFrame:
     """`(key, d, lags, observations, statistic, p_value)` for the levels (d = 0) and the changes (d = 1) of a series.
@@ -40,7 +42,7 @@ def unit_root_tests(series: DataFrame, key: str, min_points: int = MIN_POINTS) -
         .select(key, "date", F.posexplode(F.array("level", "change")).alias("d", "value"))
         .dropna(subset="value")
         .groupBy(key, "d")
-        .applyInPandas(test, f"{key} string, d int, lags int, observations int, statistic double, p_value double")
+        .applyInPandas(test, f"{key} {dict(series.dtypes)[key]}, {_RESULT}")
     )
 
 

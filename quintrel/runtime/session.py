@@ -14,7 +14,8 @@ DEFAULTS = {
     ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python call site of every expression triples the time that iterative jobs spend on planning.
+    # Iterative jobs plan many small queries: keep their generated code, and do not record every Python call site.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

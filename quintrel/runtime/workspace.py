@@ -21,16 +21,13 @@ _OWN_FOLDER = f"quintrel-{uuid.uuid4().hex}"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
     with _FOLDER_LOCK:
-        in_use = context.getCheckpointDir()
-        folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-        if not folder:
-            if context.master != "local" and not context.master.startswith("local["):
+        if not context.getCheckpointDir():
+            if not named and context.master != "local" and not context.master.startswith("local["):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="quintrel-")
-        if not in_use:
-            context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="quintrel-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:

@@ -16,6 +16,10 @@ TOTALS_SCHEMA = "name string, reviews bigint, scored bigint, score_sum bigint"
 _TOTALS = ("reviews", "scored", "score_sum")
 
 
+def totals_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/scores", TOTALS_SCHEMA, "name")
+
+
 def follow_ranking(
     spark: SparkSession, events: str, restaurants: str, output: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -24,7 +28,7 @@ def follow_ranking(
     Every counted review is remembered by its event. When a late event changes or spoils it, its old contribution
     is taken back before the new one is added.
     """
-    totals = KeyedTable(spark, f"{output}/scores", TOTALS_SCHEMA, "name")
+    totals = totals_table(spark, output)
     counted = KeyedTable(spark, f"{output}/counted_reviews", "event_id bigint, name string, score int", "event_id")
     directory = spark.read.parquet(restaurants)
     totals.update(INITIAL_LOAD, score_totals(directory))

@@ -12,6 +12,10 @@ SESSION_SCHEMA = (
 )
 
 
+def session_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/sessions", SESSION_SCHEMA, "sender_id")
+
+
 def follow_sessions(
     spark: SparkSession, events: str, output: str, files_per_batch: int | None = None, watermark: str | None = None
 ) -> DataFrame:
@@ -21,7 +25,7 @@ def follow_sessions(
     of its senders, so an event may be arbitrarily late and may join two sessions. If lateness has a known limit,
     name it as `watermark`, such as '7 days': the state store then forgets older ids, and older events are ignored.
     """
-    sessions = KeyedTable(spark, f"{output}/sessions", SESSION_SCHEMA, "sender_id")
+    sessions = session_table(spark, output)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = materialize(chat_spans(batch))

@@ -11,11 +11,15 @@ from quintrel.sources.tables import stream_table
 from quintrel.streaming.batches import KeyedTable, catch_up
 
 
+def state_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/state", STATE_SCHEMA, "sender_id")
+
+
 def follow_slots(
     spark: SparkSession, events: str, blocks: str, restaurants: str, output: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep one row for each sender with its filled slots, its active form and the next slot to ask for."""
-    state = KeyedTable(spark, f"{output}/state", STATE_SCHEMA, "sender_id")
+    state = state_table(spark, output)
     forms, directory = required_slots(spark.read.parquet(blocks)), spark.read.parquet(restaurants)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -1,4 +1,4 @@
 """What the results must be where SQL cannot say it, worked out by brute force on one machine.
 
-A function `check_<name>(result, folder)` judges the result of that name on any small folder of tables.
+A function `check_<name>(result, folder)` verifies the result of that name on any small folder of tables.
 """
