@@ -1,6 +1,7 @@
 """Tokens, character n-grams, letter case and pattern matches. Lengths and offsets count code points."""
 
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def field(text: Column, separator: str, index: int) -> Column:
     return F.get(F.split(text, quote_pattern(separator)), index)
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower A to Z and no other letter."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def is_digits(token: Column) -> Column:
     return token.rlike(r"\A[0-9]+\z")
 

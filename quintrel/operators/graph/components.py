@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quintrel.operators.joins import lookup_join
-from quintrel.runtime.workspace import materialize
+from quintrel.runtime.workspace import materialize, materialize_counted, release
 
 EDGES_AT_ONCE = 2_000_000
 
@@ -19,9 +19,9 @@ def component_roots(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> Dat
 
     Each iteration replaces the edges that meet in a task by stars, and then moves every edge up to its root's own
     root. Both steps keep the components and never add edges, and their number grows with the logarithm of the graph.
-    Forming stars before the shuffle leaves a hub at most one edge for each batch of input.
+    Forming stars before the shuffle leaves a hub at most one edge for each batch of input. Once no more than
+    `edges_at_once` edges remain, one last step joins them all.
     """
-    links = edges.toDF("node", "root")
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
@@ -34,13 +34,22 @@ def component_roots(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> Dat
         if held:
             yield _stars(held)
 
-    while True:
-        gathered = links.mapInArrow(to_stars, links.schema).repartition("node").sortWithinPartitions("node")
-        links = materialize(gathered.mapInArrow(to_stars, links.schema))
-        if _is_star_forest(links):
-            return links
-        parents = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-        links = lookup_join(links, parents, "root").select("node", F.coalesce("above", "root").alias("root"))
+    def contract(links: DataFrame) -> DataFrame:
+        return links.mapInArrow(to_stars, links.schema)
+
+    links, count = materialize_counted(contract(edges.toDF("node", "root")))
+    while count > edges_at_once:
+        stars = materialize(contract(links.repartition("node").sortWithinPartitions("node")))
+        release(links)
+        if _is_star_forest(stars):
+            return stars
+        parents = materialize(stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above")))
+        raised = lookup_join(stars, parents, "root").select("node", F.coalesce("above", "root").alias("root"))
+        links, count = materialize_counted(contract(raised))
+        release(stars, parents)
+    stars = materialize(contract(links.coalesce(1)))
+    release(links)
+    return stars
 
 
 def _is_star_forest(links: DataFrame) -> bool:

@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quintrel.runtime.sizing import fits_broadcast, literal_table, shuffle_width, spread
-from quintrel.runtime.workspace import materialize, materialize_measured
+from quintrel.runtime.sizing import fits_broadcast, is_scan, literal_table, shuffle_width, spread
+from quintrel.runtime.workspace import is_materialized, materialize, materialize_measured
 
 BUCKETS_PER_TASK = 16
 ANCHOR_LENGTH = 32
@@ -26,15 +26,19 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not fits_broadcast(lookup):
-        lookup = materialize(lookup)
+        lookup = lookup if is_materialized(lookup) else materialize(lookup)
         if not fits_broadcast(lookup):
             return _salted_join(facts, lookup, keys, how)
     return facts.join(F.broadcast(lookup), keys, how)
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Hot keys show in a histogram of hash buckets, whose length depends on the number of tasks and not of keys."""
+    """Hot keys show in a histogram of hash buckets, whose length depends on the number of tasks and not of keys.
+
+    The histogram scans only the keys: facts that take more than a scan to compute are stored first.
+    """
     spark = facts.sparkSession
+    facts = facts if is_scan(facts) else materialize(facts)
     tasks = shuffle_width(spark)
     # Equal numbers of different types hash differently, so both sides use the types of the facts.
     key_hash = F.xxhash64(*[F.col(key).cast(dict(facts.dtypes)[key]) for key in keys])

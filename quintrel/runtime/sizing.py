@@ -12,6 +12,7 @@ from quintrel.runtime.workspace import checkpoint
 SMALL_INPUT_BYTES = 128 * 2**20
 # Feature values in one task of a model fit: enough to outweigh the task's overhead, and few enough to cache.
 VALUES_PER_FIT_TASK = (2**17, 2**24)
+_SCAN_STEPS = {"LogicalRelation", "LogicalRDD", "LocalRelation", "Range", "Project", "Filter", "Generate", "Union"}
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -25,6 +26,18 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= threshold
 
 
+def is_scan(df: DataFrame) -> bool:
+    """Whether `df` only reads stored rows and applies expressions, so that running it twice repeats no shuffle."""
+    pending = [df._jdf.queryExecution().optimizedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() not in _SCAN_STEPS:
+            return False
+        children = node.children()
+        pending += [children.apply(index) for index in range(children.size())]
+    return True
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that is small by its nature, such as class names. A larger one is an error, never cut short."""
     rows = df.limit(limit + 1).collect()
@@ -43,10 +56,11 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Use every core for heavy work on an input that fits one file split. Larger inputs are left as they are."""
-    if estimated_bytes(df) > SMALL_INPUT_BYTES:
+    """Use every core for heavy work on a small input. One that is large, or lies in many files, is left as it is."""
+    slots = task_slots(df.sparkSession)
+    if estimated_bytes(df) > SMALL_INPUT_BYTES or (is_scan(df) and len(df.inputFiles()) >= slots):
         return df
-    return df.repartition(task_slots(df.sparkSession), *keys)
+    return df.repartition(slots, *keys)
 
 
 def fit_tasks(spark: SparkSession, values: int, fits: int = 1) -> int:

@@ -7,7 +7,10 @@ columns. The state of a loop, which only the next iteration reads, is checkpoint
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -16,6 +19,8 @@ from quintrel.runtime import files
 _FOLDER_LOCK = threading.Lock()
 # Only this process knows the name, so whatever lies in a folder of that name was written by it.
 _OWN_FOLDER = f"quintrel-{uuid.uuid4().hex}"
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,7 +56,32 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and return the written table."""
     path = scratch_path(df.sparkSession)
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+def is_materialized(df: DataFrame) -> bool:
+    return df in _WRITTEN
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` wrote, once nothing will read them. Any other DataFrame is left alone."""
+    for table in tables:
+        if path := _WRITTEN.pop(table, None):
+            system, location = files.locate(table.sparkSession, path)
+            system.delete(location, True)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free an action's shuffle files when it ends. Steps that each store their result never read them again."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def measure(df: DataFrame, **aggregates: Column) -> dict[str, Any]:
