@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,17 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("anonymous"), "doc_id", F.xxhash64("text").alias("digest"))
 
 
+def whole_row() -> Column:
+    """All columns as the one column `row`, where their names cannot clash with those that an operator uses."""
+    return F.struct("*").alias("row")
+
+
+def restored_columns(docs: DataFrame, **changed: Column) -> list[Column]:
+    """The columns of `docs` out of its `whole_row`, with some replaced or added."""
+    columns = {name: F.col("row")[name] for name in docs.columns} | changed
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def slices(values: pa.Array, limit: int) -> Iterator[pa.Array]:
     """Consecutive parts of an array of texts or lists, each of about `limit` bytes or items. No value is cut."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quintrel.llm.documents import document_key, whole_text
+from quintrel.llm.documents import document_key, restored_columns, whole_row, whole_text
 from quintrel.llm.linking import TileSize, similarity_classes
 from quintrel.operators.joins import lookup_join
 from quintrel.runtime.sizing import spread
@@ -38,20 +38,16 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MI
     """
     with short_lived_shuffles(docs.sparkSession):
         survivors = _surviving_lines(docs, max_edits, min_chars)
-    rows = docs.select(F.struct("*").alias("row"), document_key().alias("doc"), _lines().alias("lines"))
+    rows = docs.select(whole_row(), document_key().alias("doc"), _lines().alias("lines"))
     blank = F.array_compact(F.transform("lines", lambda line, number: F.when(~_has_word(line), number)))
     matched = rows.join(survivors, "doc", "left").select(
         "row", "lines", blank.alias("blank"), F.coalesce("numbers", F.array()).alias("numbers")
     )
     kept = F.transform(F.sort_array(F.concat("numbers", "blank")), lambda number: F.col("lines")[number])
     line_count = (F.size("lines") - F.size("blank")).cast("long")
-    row = (
-        F.col("row")
-        .withField("text", F.when(F.col("row.text").isNotNull(), F.array_join(kept, "\n")))
-        .withField("n_lines", line_count)
-        .withField("n_removed", line_count - F.size("numbers"))
-    )
-    return matched.select(F.inline(F.array(row)))
+    text = F.when(F.col("row.text").isNotNull(), F.array_join(kept, "\n"))
+    removed = line_count - F.size("numbers")
+    return matched.select(restored_columns(docs, text=text, n_lines=line_count, n_removed=removed))
 
 
 def _lines() -> Column:

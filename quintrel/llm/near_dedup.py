@@ -15,10 +15,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quintrel.llm.documents import document_key, whole_text
+from quintrel.llm.documents import document_key, whole_row, whole_text
 from quintrel.llm.hashing import mix
 from quintrel.llm.linking import TileSize, similarity_classes
 from quintrel.llm.probminhash import Shingles, probability_jaccard, signature, weighted_shingles
@@ -73,11 +73,11 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of `docs`, with all its columns, for each class of `near_duplicate_classes`."""
     kept = _classes(docs, similarity, TileSize()).where(_is_first())
-    rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row")).dropDuplicates(["doc"])
+    rows = docs.select(document_key().alias("doc"), whole_row()).dropDuplicates(["doc"])
     return rows.join(kept, "doc", "left_semi").select("row.*")
 
 
-def _is_first():
+def _is_first() -> Column:
     return F.col("doc") == F.col("first")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintrel.functions.binding import let
+from quintrel.llm.documents import restored_columns, whole_row
 
 # In a mail address, a character changes only within its own alphabet.
 ALPHABETS = (
@@ -220,6 +221,5 @@ def pseudonymise(docs: DataFrame, cipher: Feistel) -> DataFrame:
     Every row is returned. A null text stays null and has nothing replaced, and a text of any length is read whole.
     Other columns pass through, except that `replaced` is overwritten.
     """
-    done = docs.select(F.struct("*").alias("row"), F.inline(F.array(pseudonymised(F.col("text"), cipher))))
-    row = F.col("row").withField("text", F.col("text")).withField("replaced", F.col("replaced"))
-    return done.select(F.inline(F.array(row)))
+    done = docs.select(whole_row(), F.inline(F.array(pseudonymised(F.col("text"), cipher))))
+    return done.select(restored_columns(docs, text=F.col("text"), replaced=F.col("replaced")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quintrel.functions.sampling import uniform_draw
 from quintrel.llm.calibration import Calibration, calibrate, sigmoid
-from quintrel.llm.documents import whole_text
+from quintrel.llm.documents import whole_row, whole_text
 from quintrel.llm.hashing import ngram_hashes, word_hashes
 from quintrel.runtime.sizing import shuffle_width, spread
 from quintrel.runtime.workspace import materialize, materialize_measured, release
@@ -150,7 +150,7 @@ def _measure(spark: SparkSession, model: QualityModel) -> Column:
 
 
 def _judged(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    measured = spread(docs).select(F.struct("*").alias("row"), F.inline(F.array(_measure(docs.sparkSession, model))))
+    measured = spread(docs).select(whole_row(), F.inline(F.array(_measure(docs.sparkSession, model))))
     words = F.col("n_words")
     base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words)
     verdicts = {"base_failed": base_failed, "kept": ~base_failed & (F.col("score") >= threshold)}
