@@ -12,6 +12,7 @@ from quintrel.runtime.workspace import is_materialized, materialize, materialize
 
 BUCKETS_PER_TASK = 16
 ANCHOR_LENGTH = 32
+FILTER_WORDS = 2**20
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -61,6 +62,21 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrow_to(facts: DataFrame, wanted: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
+    """The rows of `facts` whose `key` may occur in `wanted`: all that do, and a few others for a later join to drop.
+
+    The keys are broadcast as a Bloom filter of at most `words` longs, so wide rows that nobody wants are never
+    shuffled. Beyond some twenty keys to a word, the filter fills up and merely saves less.
+    """
+    key_hash = F.xxhash64(F.col(key).cast(facts.schema[key].dataType))
+    word = F.pmod(key_hash, F.lit(words))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key_hash, F.lit(probe))) for probe in range(3))
+    mask = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return facts.join(F.broadcast(bloom), may_occur, "left_semi")
+
+
 def containment_join(
     texts: DataFrame, text: str, fragments: DataFrame, fragment: str, on: Sequence[str] = ()
 ) -> DataFrame:

@@ -49,7 +49,9 @@ def clear_scratch(spark: SparkSession) -> None:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` now and cut its lineage."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    table = df.checkpoint()
+    _WRITTEN[table] = table._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    return table
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def is_materialized(df: DataFrame) -> bool:
 
 
 def release(*tables: DataFrame) -> None:
-    """Remove tables that `materialize` wrote, once nothing will read them. Any other DataFrame is left alone."""
+    """Remove what `materialize` or `checkpoint` wrote, once nothing will read it. Other DataFrames are left alone."""
     for table in tables:
         if path := _WRITTEN.pop(table, None):
             system, location = files.locate(table.sparkSession, path)

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quintrel.operators.joins import containment_join, lookup_join
+from quintrel.operators.joins import containment_join, lookup_join, narrow_to
 from quintrel.operators.nested import append_entries, replace_entries, set_field
 from quintrel.operators.ordering import accumulate, with_preceding, with_rank
 from quintrel.operators.sessions import activity_spans, merge_spans
@@ -36,6 +36,24 @@ def test_a_hot_key_is_spread_over_tasks_when_the_lookup_is_large(facts, table, a
     assert "SortMergeJoin" in plan_of(joined)
 
 
+def test_a_large_lookup_computes_costly_facts_once(spark, facts, table, as_if_large):
+    computed = spark.sparkContext.accumulator(0)
+
+    def costly(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    lookup_join(facts.mapInArrow(costly, facts.schema), table([("hot", 1)], "key string, found int"), "key").collect()
+    assert computed.value == 400
+
+
+@pytest.mark.parametrize("words, most", [(2**20, 40), (1, 400)])
+def test_narrowing_never_loses_a_wanted_row(facts, table, words, most):
+    kept = {row["id"] for row in narrow_to(facts, table(zip(range(0, 400, 10)), "id int"), "id", words).collect()}
+    assert kept >= set(range(0, 400, 10)) and len(kept) <= most
+
+
 def test_containment_is_literal_and_compares_long_fragments_in_full(table):
     texts = ["a.b", "aab", "ababab", "x" * 40 + "y", "x" * 45, "😀é", "", None]
     fragments = [".", "ab", "%", "x" * 35 + "y", "x" * 35, "é", "", None]
