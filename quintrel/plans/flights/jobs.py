@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quintrel.plans.flights.cleaning import clean_delays
+from quintrel.runtime.workspace import materialize
 from quintrel.sources.delimited import read_csv, write_csv
 
 
 def clean_flights(
-    spark: SparkSession, delays: str, airports: str, fallback: str, output: str, split_files: bool = False
+    spark: SparkSession, delays: str, airports: str, fallback: str, output: str, line_breaks: bool = False
 ) -> DataFrame:
     """Clean a CSV export of monthly arrival counts, attach airport coordinates and write the result as CSV.
 
-    `split_files` lets several tasks read one large file, which is safe when no field holds a line break.
+    A broken record is an error. Pass `line_breaks` if fields may hold them, which ties each file to one task.
     """
-    tables = [read_csv(spark, path, line_breaks=not split_files) for path in (delays, airports, fallback)]
-    cleaned = clean_delays(*tables)
+    tables = [read_csv(spark, path, line_breaks=line_breaks, strict=True) for path in (delays, airports, fallback)]
+    cleaned = materialize(clean_delays(*tables))
     write_csv(cleaned, output)
     return cleaned

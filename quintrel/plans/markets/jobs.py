@@ -29,7 +29,7 @@ def index_series(levels: DataFrame) -> DataFrame:
 
 
 def read_quotes(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, QUOTE_SCHEMA, line_breaks=False)
+    return read_csv(spark, path, QUOTE_SCHEMA)
 
 
 def write_rolling_regressors(
@@ -52,7 +52,7 @@ def study_indices(
     """Diagnose every index, backtest four models on its last 30 days and forecast the next 30; return the errors."""
     series, leading = run_concurrently(
         spark,
-        lambda: materialize(index_series(read_csv(spark, levels, LEVEL_SCHEMA, line_breaks=False))),
+        lambda: materialize(index_series(read_csv(spark, levels, LEVEL_SCHEMA))),
         lambda: materialize(read_quotes(spark, quotes).where(F.col("symbol").isin(*symbols))),
     )
     closes, (_, features), _ = run_concurrently(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quintrel.operators.nested import set_field
 from quintrel.plans.restaurants.directory import RESTAURANT_FIELDS, listing, matching
 from quintrel.plans.restaurants.reservations import RESERVATION_FIELDS, with_status
+from quintrel.runtime.workspace import materialize
 from quintrel.sources.documents import read_documents
 from quintrel.sources.tables import write_once, write_table
 
@@ -27,7 +28,8 @@ def load_reservations(
 def merge_capacities(spark: SparkSession, restaurants: str, capacities: str, output: str) -> DataFrame:
     """Write a snapshot of the restaurants with the seats from a table `(restaurant_id, max_availability)`."""
     documents = spark.read.parquet(restaurants)
-    merged = set_field(documents, "max_availability", spark.read.parquet(capacities), "restaurant_id", "oid")
+    seats = spark.read.parquet(capacities)
+    merged = materialize(set_field(documents, "max_availability", seats, "restaurant_id", "oid"))
     write_once(merged.select(documents.columns), output)
     return merged.select("oid", "restaurant_id", "max_availability", "updated")
 

@@ -5,6 +5,7 @@ import posixpath
 from collections.abc import Iterator
 
 import pyarrow as pa
+import yaml
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,11 +13,6 @@ from pyspark.sql.types import StructType
 
 from quintrel.operators.ordering import with_rank
 
-try:
-    import yaml
-except ImportError:
-    yaml = None
-
 EXAMPLE_KINDS = ("intent", "lookup", "synonym", "regex")
 NO_ACTIVE_FORM = "none"
 
@@ -31,8 +27,6 @@ def read_definitions(spark: SparkSession, root: str, file_pattern: str = "*.{yml
 
     Stories in files named `test_*` have kind 'test'. A dialogue with `or` steps gives one block for each choice.
     """
-    if yaml is None:
-        raise ImportError("reading assistant definitions needs PyYAML")
     schema = StructType.fromDDL(_BLOCK)
     arrow_schema = to_arrow_schema(schema)
 

@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +43,7 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, stored))
 
 
-def write_once(df: DataFrame, path: str) -> DataFrame:
+def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table unless an earlier attempt of the same work has, and return it as stored.
 
     The files are written to a hidden folder beside `path`, which is then renamed, so a table that exists is whole.
@@ -51,6 +51,6 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     if not files.exists(spark, path):
         attempt = posixpath.join(posixpath.dirname(path), f"_attempt-{uuid.uuid4().hex}")
-        df.write.parquet(attempt)
+        df.write.partitionBy(*partition_by).parquet(attempt)
         files.rename(spark, attempt, path)
     return spark.read.schema(df.schema).parquet(path)

@@ -7,9 +7,8 @@ from quintrel.functions.numbers import DECIMAL_NUMBER, is_finite
 from quintrel.functions.text import tokens
 from quintrel.sources.lines import read_numbered_lines
 
-# White space separates the fields of a line, so inside a token it is written as its Unicode control picture.
-_WHITE_SPACE = " \t\n\v\f\r"
-_PICTURES = "␠␉␊␋␌␍"
+# White space separates the fields of a line. If a token holds any, all tokens are URL-encoded and the header says so.
+_ENCODED = " url-encoded"
 
 
 def read_vectors(spark: SparkSession, path: str, dimension: int) -> DataFrame:
@@ -21,13 +20,14 @@ def parse_vectors(lines: DataFrame, dimension: int) -> DataFrame:
     """`(token, vector)` from `(line_no, line)`.
 
     The header is skipped, and so is every line that is not a token with `dimension` finite numbers. When a token
-    repeats, its last good line wins.
+    repeats, its last good line wins. Tokens are taken as written, unless the header declares them encoded.
     """
-    header = lines.agg(F.min("line_no")).first()[0]
+    first, header = lines.agg(F.min("line_no"), F.min_by("line", "line_no")).first()
     fields = tokens(F.col("line"))
-    parsed = lines.where((F.col("line_no") != F.lit(header)) & (F.size(fields) == dimension + 1)).select(
+    token = F.url_decode(F.get(fields, 0)) if (header or "").endswith(_ENCODED) else F.get(fields, 0)
+    parsed = lines.where((F.col("line_no") != F.lit(first)) & (F.size(fields) == dimension + 1)).select(
         "line_no",
-        F.translate(F.get(fields, 0), _PICTURES, _WHITE_SPACE).alias("token"),
+        token.alias("token"),
         F.transform(F.slice(fields, 2, dimension), _finite_float).alias("vector"),
     )
     complete = parsed.where(F.forall("vector", lambda number: number.isNotNull()))
@@ -41,8 +41,9 @@ def _finite_float(text: Column) -> Column:
 
 def write_vectors(vectors: DataFrame, dimension: int, path: str) -> None:
     """Write `(token, vector)` as a folder of text files which, joined in name order, are one vector file."""
+    count, spaced = vectors.agg(F.count("*"), F.count_if(F.col("token").rlike(r"\s"))).first()
     header = vectors.sparkSession.range(1, numPartitions=1).select(
-        F.lit(False).alias("is_body"), F.lit(f"{vectors.count()} {dimension}").alias("line")
+        F.lit(False).alias("is_body"), F.lit(f"{count} {dimension}{_ENCODED if spaced else ''}").alias("line")
     )
-    line = F.concat_ws(" ", F.translate("token", _WHITE_SPACE, _PICTURES), F.col("vector").cast("array<string>"))
+    line = F.concat_ws(" ", F.url_encode("token") if spaced else "token", F.col("vector").cast("array<string>"))
     header.union(vectors.select(F.lit(True), line)).orderBy("is_body", "line").select("line").write.text(path)

@@ -25,6 +25,13 @@ def test_csv_keeps_every_text(spark, table, tmp_path, line_breaks):
     assert_same_rows(read_csv(spark, f"{tmp_path}/csv", line_breaks=line_breaks), rows)
 
 
+def test_a_strict_read_fails_on_an_unexpected_line_break(spark, tmp_path):
+    (tmp_path / "broken.csv").write_text('code,name,count\nA,"two\nlines",1\n')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_csv(spark, str(tmp_path), strict=True).select("code").collect()
+    assert rows_of(read_csv(spark, str(tmp_path), line_breaks=True, strict=True)) == [("A", "two\nlines", "1")]
+
+
 def test_csv_keeps_declared_types(spark, table, tmp_path):
     rows = [(date(2012, 11, 12), 0.1 + 0.2), (None, math.nan), (date(2013, 1, 1), -math.inf), (None, None)]
     write_csv(table(rows, "date date, level double"), f"{tmp_path}/csv")
@@ -80,12 +87,13 @@ def test_lists_take_their_class_from_the_folder(spark, tmp_path):
     assert_same_rows(read_labelled_lists(spark, str(tmp_path)), [(1, "c++ 50%/list/1.txt", "x.test"), *legit])
 
 
-def test_vectors_load_back_unchanged(spark, table, tmp_path, either_size):
-    rows = [("ab", [0.1, -2e-30, 3.4e38]), ("a ", [1.0, 2.0, 3.0]), ("!\t", [0.0, 0.0, 1 / 3]), ("😀é", [1.0] * 3)]
-    vectors = table(rows, "token string, vector array<float>")
+@pytest.mark.parametrize("spaced, header", [([], "4 3\n"), (["a ", "!\t"], "6 3 url-encoded\n")])
+def test_vectors_load_back_unchanged(spark, table, tmp_path, either_size, spaced, header):
+    rows = [("a+", [0.1, -2e-30, 3.4e38]), ("a␠", [1.0, 2.0, 3.0]), ("%2", [0.0, 0.0, 1 / 3]), ("😀é", [1.0] * 3)]
+    vectors = table(rows + [(token, [4.0] * 3) for token in spaced], "token string, vector array<float>")
     write_vectors(vectors, 3, f"{tmp_path}/vectors")
     assert_same_rows(read_vectors(spark, f"{tmp_path}/vectors", 3), vectors, tolerance=0)
-    assert "".join(part.read_text() for part in sorted(tmp_path.glob("vectors/part-*"))).startswith("4 3\n")
+    assert "".join(part.read_text() for part in sorted(tmp_path.glob("vectors/part-*"))).startswith(header)
 
 
 TRAINING_FILE = """
@@ -117,7 +125,6 @@ stories:
 
 
 def test_definitions_become_blocks_in_reading_order(spark, tmp_path):
-    pytest.importorskip("yaml")
     (tmp_path / "data.yml").write_text(TRAINING_FILE)
     (tmp_path / "test_dialogues.yaml").write_text(TEST_FILE)
     (tmp_path / "notes.txt").write_text("not: [yaml")
