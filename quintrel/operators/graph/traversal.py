@@ -1,20 +1,23 @@
 """Breadth-first search from many sources at once (Then et al. 2014).
 
-Each source is one bit, and one row carries a block of up to 1,024 searches along an edge.
+Each source is one bit, and one row carries a block of up to 1,024 searches along an edge. Sums over many sources are
+taken in waves, so that storage grows with the graph and not with its square.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintrel.operators.joins import lookup_join, union_all
-from quintrel.runtime.workspace import checkpoint, materialize, materialize_counted
+from quintrel.runtime.workspace import checkpoint, materialize, materialize_counted, release
 
 ARCS_PER_SHARD = 10_000
 WORD_BITS = 64
 WORDS_PER_BLOCK = 16
+SOURCES_PER_WAVE = 16_384
 
 # The columns that travel with a node.
 NODE = ("node", "shards", "leaves")
@@ -66,20 +69,40 @@ def explore(start: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame])
     levels = [start.limit(0), start]
     while not (level := checkpoint(step(levels[-1], levels[-2]))).isEmpty():
         levels.append(level)
+    release(level)
     return levels[1:]
 
 
+def sum_in_waves(
+    sources: DataFrame, size: int, summarise: Callable[[DataFrame], tuple[DataFrame, Sequence[DataFrame]]]
+) -> DataFrame:
+    """Add up rows `(key, value)` by key over waves of about `size` sources.
+
+    `summarise(wave)` returns such rows and the stored tables behind them, which are freed before the next wave.
+    """
+    waves, totals = max(math.ceil(sources.count() / size), 1), []
+    for wave in range(waves):
+        rows, stored = summarise(sources.where(F.pmod(F.xxhash64("node"), F.lit(waves)) == wave))
+        key, value = rows.columns
+        added = materialize(union_all([rows, *totals]).groupBy(key).agg(F.sum(value).alias(value)))
+        release(*stored, *totals)
+        totals = [added]
+    return totals[0]
+
+
 @dataclass(frozen=True)
 class Search:
     """`reached` has `(NODE, hops, word, bits)`: the sources of that word that lie `hops` edges from the node.
 
     `sources` gives each source's `lane`, which is its word times 64 plus its bit. `depth` is the greatest `hops`.
+    `stored` lists the tables behind both.
     """
 
     graph: Graph
     sources: DataFrame
     reached: DataFrame
     depth: int
+    stored: Sequence[DataFrame] = ()
 
     def by_source(self, rows: DataFrame) -> DataFrame:
         """Repeat rows with `word` and `bits` once for every `source` in their bits."""
@@ -138,7 +161,7 @@ def breadth_first(graph: Graph, sources: DataFrame) -> Search:
         .where("bits != 0")
         .selectExpr(*NODE, "hops", f"block * {width} + index AS word", "bits")
     )
-    return Search(graph, numbered, reached, len(levels) - 1)
+    return Search(graph, numbered, reached, len(levels) - 1, [numbered, *levels])
 
 
 def trace_paths(starts: DataFrame, steps: DataFrame, depth: int) -> DataFrame:
@@ -150,6 +173,6 @@ def trace_paths(starts: DataFrame, steps: DataFrame, depth: int) -> DataFrame:
     paths = [starts]
     for level in range(1, depth + 1):
         shorter = paths[-1].withColumnRenamed("node", "parent")
-        extended = steps.where(F.col("depth") == level).join(shorter, ["source", "parent"])
-        paths.append(checkpoint(extended.selectExpr("source", "node", "concat(path, labels) AS path")))
+        extended = lookup_join(steps.where(F.col("depth") == level), shorter, ["source", "parent"], "inner")
+        paths.append(materialize(extended.selectExpr("source", "node", "concat(path, labels) AS path")))
     return union_all(paths)

@@ -89,7 +89,7 @@ def organisation_shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def path_length_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of organisations in the main component, counted by the length of their shortest path."""
-    return paths.length_frequencies(paths.search_organisations(_network(spark, folder).skeleton))
+    return paths.length_frequencies(_network(spark, folder).skeleton)
 
 
 def extreme_paths(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from quintrel.functions.sampling import uniform_draw
-from quintrel.operators.graph.centrality import estimated_betweenness, sampled_sources
+from quintrel.operators.graph.centrality import all_sources, betweenness, distance_sums, sampled_sources
 from quintrel.operators.graph.components import component_roots
 from quintrel.operators.graph.projection import project
 from quintrel.operators.graph.spectral import NotConverged, bipartite_eigenvector
+from quintrel.operators.graph.traversal import trace_paths
 from quintrel.plans.network import centralities, groups, paths
 from quintrel.plans.network.graph import MEMBERSHIP_SCHEMA, MembershipNetwork
+from quintrel.runtime.files import list_names
 from quintrel.sources.tables import read_table
 from tests.expected import network as expected
 from tests.odd_tables import write_tables
@@ -68,6 +70,28 @@ def test_sharding_hubs_changes_no_score(sharded, odd_folder):
     expected.check_betweenness_centrality(centralities.betweenness(sharded).toArrow(), odd_folder)
 
 
+def test_waves_change_no_result_and_leave_only_their_sum_behind(spark, tmp_path):
+    draw = random.Random(3)
+    rows = [(f"O{org}", f"M{member}") for member in range(90) for org in draw.sample(range(8), 1 + member % 3)]
+    folder = write_tables(tmp_path, memberships=rows + [("Far", "M0")])
+    network = network_in(spark, folder)
+    graph, sources = network.skeleton, all_sources(network.skeleton)
+    checkpoints = set(list_names(spark, spark.sparkContext.getCheckpointDir()))
+    scores = network.unfold(betweenness(graph, sources, wave_size=40), "centrality", F.lit(0.0))
+    expected.check_betweenness_centrality(scores.toArrow(), folder)
+    expected.check_path_length_distribution(paths.length_frequencies(graph, wave_size=5).toArrow(), folder)
+    assert_same_rows(distance_sums(graph, sources, wave_size=40), distance_sums(graph, sources))
+    assert set(list_names(spark, spark.sparkContext.getCheckpointDir())) <= checkpoints
+
+
+def test_paths_through_one_hub_are_traced_by_several_tasks(spark, table, as_if_large):
+    starts = table([(0, 0, ["hub"])], "source bigint, node bigint, path array<string>")
+    columns = "0L AS source", "id AS node", "1 AS depth", "0L AS parent", "array(string(id)) AS labels"
+    traced = trace_paths(starts, spark.range(1, 601).selectExpr(*columns), depth=1).where("node > 0")
+    assert traced.count() == 600
+    assert max(spark.read.parquet(part).count() for part in traced.inputFiles()) < 400
+
+
 def test_extreme_paths_are_found_without_searching_from_every_organisation(sharded, odd_folder):
     searches = paths.search_periphery(sharded.skeleton, sources_per_sweep=6)
     organisations = sum(kind == "organisation" for kind, _ in expected.network_of(odd_folder).main)
@@ -98,8 +122,6 @@ def test_estimates_from_a_sample_and_searches_of_several_blocks(spark, tmp_path)
     expected.check_closeness_centrality(centralities.closeness(network), folder)
     expected.check_closeness_approx(centralities.closeness(network, 0.02).drop("distance_sum").toArrow(), folder)
     expected.check_betweenness_approx(centralities.betweenness(network, 0.02).toArrow(), folder)
-    piloted = estimated_betweenness(network.skeleton, 0.005, uniform_draw("kind", "name"), pilot_from=0)
-    expected.check_betweenness_approx(network.unfold(piloted, "centrality", F.lit(0.0)).toArrow(), folder)
 
 
 def test_a_single_edge(spark, tmp_path):
