@@ -13,23 +13,24 @@ from quintrel.operators.joins import lookup_join
 from quintrel.operators.learning.examples import HELD_OUT, training_rows
 from quintrel.operators.learning.mllib_models import SEED
 from quintrel.runtime.sizing import literal_table
+from quintrel.runtime.workspace import scratch_path
 
 
 def _with_leaf(model: RandomForestClassificationModel, vectors: DataFrame) -> DataFrame:
     return model.transform(vectors).select(*vectors.columns, vector_to_array("leaves")[0].cast("int").alias("leaf"))
 
 
-def _leaf_paths(model: RandomForestClassificationModel) -> list[str]:
-    """The turns, '0' for left and '1' for right, that lead to each leaf, in MLlib's order of leaves."""
-    paths, path = [], ""
-    for line in model.trees[0].toDebugString.splitlines():
-        if line.lstrip().startswith("If"):
-            path += "0"
-        elif line.lstrip().startswith("Else"):
-            path = path.rstrip("1")[:-1] + "1"
-        elif line.lstrip().startswith("Predict"):
-            paths.append(path)
-    return paths
+def _leaf_paths(spark: SparkSession, model: RandomForestClassificationModel) -> list[str]:
+    """The turns, '0' for left and '1' for right, that lead to each leaf. MLlib numbers leaves from left to right."""
+    saved = scratch_path(spark, "tree")
+    model.trees[0].save(saved)
+    nodes = spark.read.schema("id int, leftChild int, rightChild int").parquet(f"{saved}/data").collect()
+    paths = {0: ""}
+    for node, left, right in sorted(nodes):
+        if left >= 0:
+            path = paths.pop(node)
+            paths |= {left: path + "0", right: path + "1"}
+    return sorted(paths.values())
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class GrownTree:
         leaves = _with_leaf(model, training_rows(vectors, HELD_OUT))
         in_fold = (F.col("fold") == fold).cast("int")
         found = leaves.groupBy("leaf", in_fold, F.col("label").cast("int")).count().collect()
-        paths, counts, shape = _leaf_paths(model), {}, (2, model.numClasses)
+        paths, counts, shape = _leaf_paths(vectors.sparkSession, model), {}, (2, model.numClasses)
         for leaf, validates, label, rows in found:
             for length in range(len(paths[leaf]) + 1):
                 counts.setdefault(paths[leaf][:length], np.zeros(shape, int))[validates, label] += rows

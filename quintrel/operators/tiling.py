@@ -1,12 +1,21 @@
 """Cutting the comparison of two groups into tiles, for results that depend on every pair within a key."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quintrel.operators.joins import lookup_join
+from quintrel.runtime.sizing import shuffle_width
 from quintrel.runtime.workspace import materialize_measured
 
 TILE = ("tile_row", "tile_column")
+TILE_SIDE = 4096
+TILES_PER_TASK = 8
+MAX_TASKS = 200_000
 
 
 def tile(left: DataFrame, right: DataFrame, key: str, row_id: str, side: int) -> tuple[DataFrame, DataFrame, int]:
@@ -33,3 +42,26 @@ def tile(left: DataFrame, right: DataFrame, key: str, row_id: str, side: int) ->
         )
 
     return place(left, *TILE), place(right, *reversed(TILE)), measured["tiles"]
+
+
+def compare_in_tiles(
+    queries: DataFrame,
+    base: DataFrame,
+    key: str,
+    summarise: Callable[[pa.Table, pa.Table], dict | pa.Table],
+    schema: str,
+    tile_side: int = TILE_SIDE,
+) -> DataFrame:
+    """Bring every query together with every base row of the same `key`, and keep what `summarise` makes of a tile."""
+    left, right, tiles = tile(queries, base, key, "id", tile_side)
+    tasks = min(max(tiles // TILES_PER_TASK, shuffle_width(queries.sparkSession)), MAX_TASKS)
+    result = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(query_rows: pa.Table, base_rows: pa.Table) -> pa.Table:
+        if query_rows.num_rows == 0 or base_rows.num_rows == 0:
+            return result.empty_table()
+        return pa.table(summarise(query_rows, base_rows)).cast(result)
+
+    # Fresh column identities keep the two sides apart when they come from one table.
+    left, right = (side.toDF(*side.columns).repartition(tasks, key, *TILE) for side in (left, right))
+    return left.groupBy(key, *TILE).cogroup(right.groupBy(key, *TILE)).applyInArrow(run, schema)

@@ -7,21 +7,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintrel.functions.sampling import uniform_draw
-from quintrel.operators.vectors.arrays import pack, to_lists, to_matrix, unpack
-from quintrel.operators.vectors.distances import TILE_SIDE, compare_in_tiles, squared_distances
+from quintrel.operators.joins import lookup_join
+from quintrel.operators.tiling import TILE_SIDE, compare_in_tiles
+from quintrel.operators.vectors.arrays import from_matrix, pack, to_lists, to_matrix, unpack
+from quintrel.operators.vectors.distances import squared_distances
+from quintrel.runtime.sizing import lay_out_for_fitting
 from quintrel.runtime.workspace import materialize
 
-# Bounds on the numbers held at once, whatever the size of the table: in the pivots or the sample that places them,
-# and in one matrix of distances to the pivots.
-MAX_SAMPLE_VALUES = 2**24
-MAX_DISTANCES = 2**22
+# There are sqrt(rows / 80) cells: 25 for 50,000 points, and still only 35,000 for a hundred billion.
+CELL_SCALE = 80
 SAMPLE_PER_CELL = 32
-MAX_REFINED_CELLS = 2048
 REFINEMENTS = 6
+DISTANCES_AT_ONCE = 2**22
 
 
 @dataclass(frozen=True)
@@ -34,9 +37,9 @@ class CellIndex:
     tile_side: int
 
     @classmethod
-    def build(cls, points: DataFrame, tile_side: int = TILE_SIDE) -> "CellIndex":
-        """Cells hold half a tile on average. An uneven or overfull cell costs more tiles but no larger ones."""
-        pivots = _choose_pivots(points, cell_rows=tile_side // 2)
+    def build(cls, points: DataFrame, tile_side: int = TILE_SIDE, cell_scale: float = CELL_SCALE) -> "CellIndex":
+        """An uneven or overfull cell costs more tiles but no larger ones."""
+        pivots = _choose_pivots(points, cell_scale)
         shared = points.sparkSession.sparkContext.broadcast(pivots)
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,6 +74,41 @@ class CellIndex:
         routed = reaching.mapInArrow(route, f"{queries.schema.toDDL()}, _cells array<int>")
         return materialize(routed).withColumn("cell", F.explode("_cells")).drop("_cells")
 
+    def nearest_cells(self, queries: DataFrame, count: int) -> DataFrame:
+        """Repeat each query, a row of `points`, with the `cell` of each of its `count` nearest pivots."""
+        shared, width = self.pivots, self.width
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _in_slices(batches, shared.value):
+                nearest = squared_distances(unpack(batch, width), shared.value).argsort(axis=1)[:, :count]
+                yield batch.append_column("_cells", from_matrix(nearest.astype(np.int32)))
+
+        routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, _cells array<int>")
+        return materialize(routed).withColumn("cell", F.explode("_cells")).drop("_cells")
+
+    def inner_pivots(self, points: DataFrame, group_rows: int) -> DataFrame:
+        """A second level of pivots, one for about `group_rows` of some `points`, as a table of such points itself.
+
+        Each is a k-means centre within a tile of one cell, so neither the driver nor a task holds more than a tile.
+        """
+        width, share = self.width, min(SAMPLE_PER_CELL / group_rows, 1)
+
+        def fit(rows: pa.Table) -> pa.Table:
+            sample = unpack(rows.sort_by("draw"), width)
+            pivots = sample[: math.ceil(len(sample) / (share * group_rows))]
+            for _ in range(REFINEMENTS):
+                owner = _nearest(sample, pivots)
+                pivots = np.array([sample[owner == pivot].mean(axis=0) for pivot in np.unique(owner)])
+            names = {"cell": rows["cell"][: len(pivots)], "id": rows["id"].sort()[: len(pivots)]}
+            return pa.table(pack(pivots) | names)
+
+        # The least draw of a cell is always taken, so that every cell with a point has a pivot.
+        drawn = points.withColumn("draw", uniform_draw("id", seed=1))
+        sizes = drawn.groupBy("cell").agg(F.count("*").alias("rows"), F.min("draw").alias("least"))
+        sample = lookup_join(drawn, sizes, "cell").where(F.col("draw") <= F.greatest("least", F.lit(share)))
+        tiles = sample.groupBy("cell", F.floor(F.col("draw") * F.col("rows") / self.tile_side))
+        return materialize(tiles.applyInArrow(fit, "mask binary, values binary, cell int, id bigint"))
+
     def compare(self, queries: DataFrame, base: DataFrame, summarise: Callable[..., dict], schema: str) -> DataFrame:
         """`summarise(query_rows, base_rows, query_matrix, base_matrix)` for all tiles of rows with the same `cell`."""
         width = self.width
@@ -82,7 +120,7 @@ class CellIndex:
 
 
 def _rows_at_once(pivots: np.ndarray) -> int:
-    return MAX_DISTANCES // max(pivots.shape) + 1
+    return DISTANCES_AT_ONCE // max(pivots.shape) + 1
 
 
 def _in_slices(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -95,18 +133,13 @@ def _nearest(features: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.concatenate([squared_distances(part, pivots).argmin(axis=1) for part in parts]).astype(np.int32)
 
 
-def _choose_pivots(points: DataFrame, cell_rows: int) -> np.ndarray:
-    """Sampled points, moved by some k-means steps if they are few. They decide a search's speed, not its result."""
+def _choose_pivots(points: DataFrame, cell_scale: float) -> np.ndarray:
+    """The centres after some distributed k-means steps on a sample of fixed size for each cell."""
     rows, width = points.agg(F.count("*"), F.greatest(F.max(F.size("features")), F.lit(1))).first()
-    cells = min(math.ceil(rows / cell_rows), MAX_SAMPLE_VALUES // width)
+    cells = math.ceil(math.sqrt(rows / cell_scale))
     if cells <= 1:
         return np.zeros((1, width))
-    size = min(cells * SAMPLE_PER_CELL, MAX_SAMPLE_VALUES // width)
-    drawn = points.select("features", uniform_draw("id").alias("draw")).where(F.col("draw") < size / rows)
-    sample = to_matrix(drawn.toArrow().sort_by("draw")["features"]).astype(float)
-    pivots = np.unique(sample[:cells], axis=0)
-    for _ in range(REFINEMENTS if cells <= MAX_REFINED_CELLS else 0):
-        _, owner, counts = np.unique(_nearest(sample, pivots), return_inverse=True, return_counts=True)
-        pivots = np.zeros((len(counts), width))
-        np.add.at(pivots, owner, sample / counts[owner, None])
-    return pivots
+    size = cells * SAMPLE_PER_CELL
+    sample = points.where(uniform_draw("id") * rows < size).select("id", array_to_vector("features").alias("features"))
+    means = KMeans(k=cells, initMode="random", maxIter=REFINEMENTS, seed=0)
+    return np.array(means.fit(lay_out_for_fitting(sample, size * width)).clusterCenters())

@@ -1,44 +1,13 @@
 """Euclidean distances between the two sides of a tile. Pairs live only in a task's memory and never become rows."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from quintrel.operators.tiling import TILE, tile
-from quintrel.runtime.sizing import shuffle_width
+from quintrel.operators.tiling import TILE_SIDE
 
-TILE_SIDE = 4096
 STRIP_ROWS = 256
-TILES_PER_TASK = 8
-MAX_TASKS = 200_000
-
-
-def compare_in_tiles(
-    queries: DataFrame,
-    base: DataFrame,
-    key: str,
-    summarise: Callable[[pa.Table, pa.Table], dict],
-    schema: str,
-    tile_side: int = TILE_SIDE,
-) -> DataFrame:
-    """Bring every query together with every base row of the same `key`, and keep what `summarise` makes of a tile."""
-    left, right, tiles = tile(queries, base, key, "id", tile_side)
-    tasks = min(max(tiles // TILES_PER_TASK, shuffle_width(queries.sparkSession)), MAX_TASKS)
-    result = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(query_rows: pa.Table, base_rows: pa.Table) -> pa.Table:
-        if query_rows.num_rows == 0 or base_rows.num_rows == 0:
-            return result.empty_table()
-        return pa.table(summarise(query_rows, base_rows)).cast(result)
-
-    # Fresh column identities keep the two sides apart when they come from one table.
-    left, right = (side.toDF(*side.columns).repartition(tasks, key, *TILE) for side in (left, right))
-    return left.groupBy(key, *TILE).cogroup(right.groupBy(key, *TILE)).applyInArrow(run, schema)
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -13,7 +13,6 @@ from pyspark.sql.types import ArrayType, FloatType
 
 from quintrel.operators.joins import lookup_join
 from quintrel.operators.vectors.arrays import from_matrix, to_matrix
-from quintrel.runtime.sizing import shuffle_width
 from quintrel.runtime.workspace import materialize_measured
 
 # Takes an array of texts and gives a matrix with one row for each.
@@ -21,26 +20,35 @@ Encoder = Callable[[np.ndarray], np.ndarray]
 EncoderLoader = Callable[[], Encoder]
 
 MAX_BROADCAST_VALUES = 3_000_000
-TOKENS_PER_TRAINING_TASK = 50_000
+TRAINING_PARTITIONS = 4
 
 
 def train_skip_gram(
-    sentences: DataFrame, dimension: int, epochs: int, window: int = 5, min_count: int = 5, seed: int = 0
+    sentences: DataFrame,
+    dimension: int,
+    epochs: int,
+    partitions: int = TRAINING_PARTITIONS,
+    window: int = 5,
+    min_count: int = 5,
+    seed: int = 0,
 ) -> DataFrame:
-    """`(token, occurrences, vector)` for the tokens that occur at least `min_count` times in column `tokens`."""
+    """`(token, occurrences, vector)` for the tokens that occur at least `min_count` times in column `tokens`.
+
+    Each of `partitions` parts of the corpus trains by itself for an epoch, and their vectors are then averaged. The
+    result depends on that number, and not on the cluster.
+    """
     every = sentences.select(F.explode("tokens").alias("token"))
     frequent = every.groupBy("token").agg(F.count("*").alias("occurrences")).where(F.col("occurrences") >= min_count)
     counts, measured = materialize_measured(frequent, tokens=F.sum("occurrences"))
     if not measured["tokens"]:
         return counts.withColumn("vector", F.lit(None).cast("array<float>"))
-    tasks = min(measured["tokens"] // TOKENS_PER_TRAINING_TASK + 2, shuffle_width(sentences.sparkSession))
     trainer = Word2Vec(
         inputCol="tokens",
         vectorSize=dimension,
         maxIter=epochs,
         windowSize=window,
         minCount=min_count,
-        numPartitions=tasks,
+        numPartitions=partitions,
         seed=seed,
     )
     vectors = trainer.fit(sentences).getVectors().select("word", vector_to_array("vector", "float32"))

@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 
 from quintrel.operators.distributions import vector_moments
 from quintrel.operators.joins import lookup_join
+from quintrel.operators.learning.passes import report_limit
 from quintrel.operators.vectors.arrays import to_matrix
 from quintrel.operators.vectors.distances import squared_distances
 from quintrel.runtime.concurrency import PARALLEL_ACTIONS, map_concurrently
 from quintrel.runtime.sizing import lay_out_for_fitting, literal_table
 from quintrel.runtime.workspace import materialize
 
-MAX_ITERATIONS = 100
-# A fit ends once no centre moves by this share of the overall deviation. Costs settle sooner than assignments.
-COST_TOLERANCE = 1e-2
-ASSIGNMENT_TOLERANCE = 1e-3
+MAX_ITERATIONS = 300
+# A fit ends once no centre moves by this share of the overall deviation.
+TOLERANCE = 1e-3
 
 
 def fit_centres(
-    points: DataFrame, counts: Sequence[int], starts: int, tolerance: float = COST_TOLERANCE
+    points: DataFrame, counts: Sequence[int], starts: int, tolerance: float = TOLERANCE
 ) -> dict[int, np.ndarray]:
     """For each number of clusters, the centres of the best of several seeded starts. Empty without points."""
     overall = vector_moments(points.withColumn("all", F.lit(True)), "features", ["all"]).first()
@@ -37,6 +37,7 @@ def fit_centres(
 
     def fit(run: tuple[int, int]) -> tuple[float, int, np.ndarray]:
         model = KMeans(k=run[0], seed=run[1], maxIter=MAX_ITERATIONS, tol=least_move).fit(vectors)
+        report_limit("k-means", model.summary.numIter, MAX_ITERATIONS)
         return model.summary.trainingCost, run[0], np.array(model.clusterCenters())
 
     worst_first = sorted(map_concurrently(points.sparkSession, fit, runs), key=lambda fitted: -fitted[0])
@@ -59,7 +60,7 @@ def nearest_centre(features: Column, centres: np.ndarray) -> Column:
 
 def assign_clusters(points: DataFrame, count: int, starts: int) -> DataFrame:
     """`(id, cluster, distance)`, with clusters numbered by their lowest id and the distance to the cluster's mean."""
-    spark, centres = points.sparkSession, fit_centres(points, [count], starts, ASSIGNMENT_TOLERANCE)
+    spark, centres = points.sparkSession, fit_centres(points, [count], starts)
     if not centres:
         return literal_table(spark, [], "id bigint, cluster int, distance double")
     assigned = materialize(points.withColumn("centre", nearest_centre(F.col("features"), centres[count])["centre"]))

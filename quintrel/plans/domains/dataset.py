@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from quintrel.functions.sampling import is_held_out
 from quintrel.functions.text import char_ngrams
+from quintrel.operators.joins import lookup_join
 from quintrel.operators.learning.examples import MAX_CLASSES, with_stratified_fold
+from quintrel.operators.ordering import with_rank
 from quintrel.runtime.sizing import collect_bounded
 from quintrel.sources.delimited import read_csv
 
@@ -32,7 +34,7 @@ def labelled_names(lines: DataFrame) -> DataFrame:
 
 def read_names(spark: SparkSession, path: str) -> DataFrame:
     """`names` from the CSV form of `as_dataset`."""
-    dataset = read_csv(spark, path, DATASET_SCHEMA, line_breaks=False).fillna({"no_dots": ""})
+    dataset = read_csv(spark, path, DATASET_SCHEMA).fillna({"no_dots": ""})
     return dataset.select("line_id", F.col("label_multiclass").alias("family"), "label", "domain", "no_dots")
 
 
@@ -65,11 +67,12 @@ def class_name(code: str, classes: Sequence[str]) -> Column:
 
 def as_dataset(names: DataFrame) -> DataFrame:
     """`names` in the columns of `DATASET_SCHEMA`, with class codes and space-joined bigrams."""
-    return names.select(
+    codes = with_rank(names.where(F.col("family") != LEGITIMATE).select("family").distinct(), [], ["family"])
+    return lookup_join(names, codes, "family").select(
         "line_id",
         "label",
         F.col("family").alias("label_multiclass"),
-        class_code(families(names)).alias("class_code"),
+        F.zeroifnull("rank").cast("int").alias("class_code"),
         "domain",
         "no_dots",
         F.array_join(bigrams(), " ").alias("bigrams"),

@@ -28,7 +28,6 @@ from quintrel.streaming.domains import score_lists
 
 NEIGHBOURS = 5
 ELBOW_RANGE = range(1, 11)
-ELBOW_STARTS = 3
 DENSITY_RADIUS = 3.0
 DENSITY_MIN_SAMPLES = 106
 
@@ -152,7 +151,7 @@ def tune_adaboost(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_elbow(spark: SparkSession, folder: str) -> DataFrame:
     """The within-cluster sum of squares for one to ten k-means clusters, to choose their number."""
     points = _embedded(spark, folder).points
-    return kmeans.elbow_curve(points, kmeans.fit_centres(points, ELBOW_RANGE, ELBOW_STARTS))
+    return kmeans.elbow_curve(points, kmeans.fit_centres(points, ELBOW_RANGE, KMEANS_STARTS))
 
 
 def kmeans_silhouettes(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,9 +167,8 @@ def nearest_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_neighbors_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Five near neighbours of every embedded name, from only the few cells around it."""
-    found = neighbours.nearest_others(_index(spark, folder), NEIGHBOURS, neighbours.APPROXIMATE)
-    return found.withColumnRenamed("id", "line_id")
+    """Five near neighbours of every embedded name, from only the few small groups of names around it."""
+    return neighbours.near_others(_index(spark, folder), NEIGHBOURS).withColumnRenamed("id", "line_id")
 
 
 def neighbor_distance_knee(spark: SparkSession, folder: str) -> DataFrame:

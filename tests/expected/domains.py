@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, rows_of, run_sql
 
 # Accuracy is only demanded of models that had this many lines to learn from.
 ENOUGH_TO_LEARN = 4000
+EIGHT_MODELS = "svm knn naive_bayes decision_tree random_forest perceptron gradient_boosting adaboost".split()
 
 
 def all_distances(points):
@@ -193,8 +194,9 @@ def check_score_domain_stream(result, folder):
     check_classify_random_forest(result.filter(result["held_out"]), folder)
 
 
-def _check_comparison(result, folder, actual_totals, matrix_of):
+def _check_comparison(result, folder, models, actual_totals, matrix_of):
     names = names_of(folder)
+    assert sorted(result["model"].to_pylist()) == sorted(models)
     for row in result.to_pylist():
         matrix, folds = np.array(matrix_of(row)), row["fold_accuracies"]
         assert (row["train_rows"], row["test_rows"]) == ((~names.held_out).sum(), names.held_out.sum())
@@ -203,20 +205,20 @@ def _check_comparison(result, folder, actual_totals, matrix_of):
         assert (len(folds), row["cv_mean"], row["cv_std"]) == pytest.approx((5, np.mean(folds), np.std(folds)))
 
 
-def check_benchmark_binary_classifiers(result, folder):
+def check_benchmark_binary_classifiers(result, folder, models=EIGHT_MODELS):
     names = names_of(folder)
     totals = np.bincount(names.families[names.held_out] != "legit", minlength=2).tolist()
-    _check_comparison(result, folder, totals, lambda row: [[row["tn"], row["fp"]], [row["fn"], row["tp"]]])
+    _check_comparison(result, folder, models, totals, lambda row: [[row["tn"], row["fp"]], [row["fn"], row["tp"]]])
     assert all(0.5 < area <= 1 for area in result["auc"].to_pylist())
     if names.can_learn:
         accuracies = sorted(result["accuracy"].to_pylist(), reverse=True)
         assert accuracies[0] >= 0.85 and accuracies[4] >= 0.75
 
 
-def check_benchmark_family_classifiers(result, folder):
+def check_benchmark_family_classifiers(result, folder, models=EIGHT_MODELS):
     names = names_of(folder)
-    totals = Counter(names.families[names.held_out])
-    _check_comparison(result, folder, [totals[family] for family in names.classes], lambda row: row["confusion"])
+    totals = [np.sum(names.families[names.held_out] == family) for family in names.classes]
+    _check_comparison(result, folder, models, totals, lambda row: row["confusion"])
     for row in result.to_pylist():
         if names.can_learn and row["model"] not in ("naive_bayes", "adaboost"):
             assert min(row["accuracy"], row["cv_mean"]) >= 0.7

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quintrel import cli
 from quintrel.operators.learning import tuning
+from quintrel.operators.learning.perceptron import Training
 from quintrel.plans import plain_sql
 from quintrel.plans.assistant import jobs as assistant
 from quintrel.plans.assistant.training_data import training_examples
@@ -34,8 +35,8 @@ def command(spark, monkeypatch):
     """Run the command line in the shared session, whose scratch tables other tests still need."""
     monkeypatch.setattr(cli, "clear_scratch", lambda spark: None)
 
-    def run(job, **options):
-        cli.main([job, *[part for name, value in options.items() for part in (f"--{name}", str(value))]])
+    def run(*words, **options):
+        cli.main([*words, *[part for name, value in options.items() for part in (f"--{name}", str(value))]])
 
     return run
 
@@ -85,7 +86,7 @@ def test_report_command(spark, command, odd_folder, output):
 def test_flight_job_passes_unknown_columns_through(spark, command, as_csv, odd_folder, tmp_path, output):
     write_csv(read_table(spark, odd_folder, "flight_delays").withColumn("gate.note", F.lit(" x ")), f"{tmp_path}/wide")
     sources = {"airports": as_csv("airports"), "fallback": as_csv("airports_fallback")}
-    command("clean-flights", delays=f"{tmp_path}/wide", **sources, output=output)
+    command("clean-flights", "--line-breaks", delays=f"{tmp_path}/wide", **sources, output=output)
     cleaned = read_csv(spark, output)
     assert rows_of(cleaned.select("`gate.note`").distinct()) == [(" x ",)]
     as_text = f"SELECT COLUMNS(*)::VARCHAR FROM ({plain_sql('flights', 'located_flight_delays')})"
@@ -132,7 +133,6 @@ def test_storing_reviews_again_adds_none_twice(spark, odd_folder, output, writte
 
 
 def test_training_files_become_examples_without_markup(spark, tmp_path, output):
-    pytest.importorskip("yaml")
     # The example is made up for the test.
     lines = ["nlu:", "- intent: search", "  examples: |", "    - [Thai](food) in [Elm](place) [x]"]
     (tmp_path / "data.yml").write_text("\n".join(lines))
@@ -141,7 +141,9 @@ def test_training_files_become_examples_without_markup(spark, tmp_path, output):
 
 
 def test_network_study(spark, as_csv, odd_folder, output, written):
-    summary = study_network(spark, as_csv("memberships"), output)
+    summary = study_network(spark, as_csv("memberships"), output, core=2, line_breaks=True)
+    truth = expected_network.network_of(odd_folder)
+    assert_same_rows(written("k_core"), truth.links_among(truth.core(2)))
     expected_network.check_membership_network_study(summary.toArrow(), odd_folder)
     expected_network.check_top_central_nodes(written("top_nodes").toArrow(), odd_folder)
     expected_network.check_extreme_paths(written("extreme_paths"), odd_folder)
@@ -211,7 +213,7 @@ def test_trained_vectors_load_back(spark, domain_files, output):
 
 def test_detector_comparison(spark, domain_files, domain_inputs, output, written):
     summary = domains.compare_detectors(spark, domain_inputs[0], output, models=["naive_bayes", "knn"]).toArrow()
-    expected_domains.check_benchmark_binary_classifiers(summary, domain_files)
+    expected_domains.check_benchmark_binary_classifiers(summary, domain_files, ["naive_bayes", "knn"])
     assert min(summary["accuracy"].to_pylist()) >= 0.85
     assert written("predictions").count() == sum(summary["test_rows"].to_pylist())
     sizes = [written(name).count() for name in ("confusion_matrices", "class_reports", "model_correlations")]
@@ -221,14 +223,14 @@ def test_detector_comparison(spark, domain_files, domain_inputs, output, written
 
 def test_family_classifier_comparison(spark, domain_files, domain_inputs, output):
     summary = domains.compare_family_classifiers(spark, *domain_inputs, output, models=["decision_tree"]).toArrow()
-    expected_domains.check_benchmark_family_classifiers(summary, domain_files)
+    expected_domains.check_benchmark_family_classifiers(summary, domain_files, ["decision_tree"])
     assert summary["cv_mean"][0].as_py() >= 0.85
 
 
 def test_tuning_job_keeps_scores_and_models(spark, domain_inputs, output, written, monkeypatch):
     smaller = {
         "tune_tree": {"grid": {name: values[:1] for name, values in tuning.TREE_GRID.items()}},
-        "tune_perceptron": {"widths": (5,), "settings": {"short": {"maxIter": 3}}},
+        "tune_perceptron": {"widths": (5,), "settings": {"loose": Training(tolerance=1)}},
         "tune_adaboost": {"counts": (1, 2), "rates": (1.0,)},
     }
     for search, grid in smaller.items():

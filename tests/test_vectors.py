@@ -26,7 +26,7 @@ def points():
 
 @pytest.fixture(scope="module")
 def index(table, points):
-    return CellIndex.build(table(enumerate(points.tolist()), POINT_SCHEMA), tile_side=40)
+    return CellIndex.build(table(enumerate(points.tolist()), POINT_SCHEMA), tile_side=40, cell_scale=1.5)
 
 
 def test_exact_neighbours_break_ties_by_id(index, points):
@@ -43,14 +43,15 @@ def test_exact_neighbours_break_ties_by_id(index, points):
 
 def test_approximate_neighbours_miss_few(index, points):
     fifth = np.sort(all_distances(points), axis=1)[:, 5]
-    found = rows_of(neighbours.nearest_others(index, 5, neighbours.APPROXIMATE))
-    assert len(found) == 5 * len(points)
+    found = rows_of(neighbours.near_others(index, 5, probes=6, group_rows=8))
+    assert len({(point, other) for point, _, other, _ in found if point != other}) == len(found) == 5 * len(points)
     assert np.mean([distance <= fifth[point] + 1e-9 for point, _, _, distance in found]) >= 0.9
 
 
-def test_fewer_points_than_neighbours(table):
+@pytest.mark.parametrize("search", [neighbours.nearest_others, neighbours.near_others])
+def test_fewer_points_than_neighbours(table, search):
     index = CellIndex.build(table([(7, [0.0, 0.0]), (3, [3.0, 4.0])], POINT_SCHEMA))
-    assert_same_rows(neighbours.nearest_others(index, 5), [(7, 1, 3, 5.0), (3, 1, 7, 5.0)])
+    assert_same_rows(search(index, 5), [(7, 1, 3, 5.0), (3, 1, 7, 5.0)])
 
 
 def test_density_clusters_include_points_at_exactly_the_radius(index, points):
