@@ -8,7 +8,7 @@ from quintrel.plans.assistant.forms import BOOKING, bookings
 from quintrel.plans.restaurants.reservations import RESERVATION_FIELDS
 from quintrel.runtime.concurrency import run_concurrently
 from quintrel.sources.tables import stream_table
-from quintrel.streaming.batches import INITIAL_LOAD, KeyedTable, catch_up
+from quintrel.streaming.batches import INITIAL_LOAD, KeyedTable, by_bucket, catch_up
 from quintrel.streaming.submissions import changed_submissions
 
 # Imported documents have hexadecimal ids, so ids with this prefix cannot collide with them.
@@ -17,13 +17,14 @@ CHAT_OID_PREFIX = "chat-"
 
 def reservation_table(spark: SparkSession, output: str) -> KeyedTable:
     """All reservations. Those from the chat have the `event_id` of the action that submitted them."""
-    return KeyedTable(spark, f"{output}/reservations", f"oid string, {RESERVATION_FIELDS}, event_id bigint", "oid")
+    schema = f"oid string, {RESERVATION_FIELDS}, event_id bigint"
+    return KeyedTable(spark, f"{output}/reservations", schema, ["oid"], by_bucket("oid"))
 
 
 def incomplete_table(spark: SparkSession, output: str) -> KeyedTable:
     """The submissions that were set aside, with their missing slots."""
     schema = f"event_id bigint, missing array<string>, {RESERVATION_FIELDS}"
-    return KeyedTable(spark, f"{output}/incomplete", schema, "event_id")
+    return KeyedTable(spark, f"{output}/incomplete", schema, ["event_id"], by_bucket("event_id"))
 
 
 def take_bookings(

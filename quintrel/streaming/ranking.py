@@ -9,15 +9,16 @@ from quintrel.plans.assistant.forms import REVIEW
 from quintrel.plans.restaurants.reviews import rank_names, score_totals
 from quintrel.runtime.concurrency import run_concurrently
 from quintrel.sources.tables import stream_table
-from quintrel.streaming.batches import INITIAL_LOAD, KeyedTable, catch_up
+from quintrel.streaming.batches import INITIAL_LOAD, KeyedTable, by_bucket, catch_up
 from quintrel.streaming.submissions import changed_submissions
 
 TOTALS_SCHEMA = "name string, reviews bigint, scored bigint, score_sum bigint"
+_COUNTED = "event_id bigint, name string, score int"
 _TOTALS = ("reviews", "scored", "score_sum")
 
 
 def totals_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/scores", TOTALS_SCHEMA, "name")
+    return KeyedTable(spark, f"{output}/scores", TOTALS_SCHEMA, ["name"], by_bucket("name"))
 
 
 def follow_ranking(
@@ -29,7 +30,7 @@ def follow_ranking(
     is taken back before the new one is added.
     """
     totals = totals_table(spark, output)
-    counted = KeyedTable(spark, f"{output}/counted_reviews", "event_id bigint, name string, score int", "event_id")
+    counted = KeyedTable(spark, f"{output}/counted_reviews", _COUNTED, ["event_id"], by_bucket("event_id"))
     directory = spark.read.parquet(restaurants)
     totals.update(INITIAL_LOAD, score_totals(directory))
 

@@ -1,40 +1,56 @@
 """Chat sessions, kept current as events arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quintrel.plans.assistant.events import EVENT_SCHEMA, chat_spans, sessions_of
-from quintrel.runtime.workspace import materialize
+from quintrel.plans.assistant.events import EVENT_SCHEMA, SESSION_GAP, chat_spans, sessions_of
+from quintrel.runtime.concurrency import run_concurrently
+from quintrel.runtime.workspace import materialize, release
 from quintrel.sources.tables import stream_table
-from quintrel.streaming.batches import KeyedTable, catch_up
+from quintrel.streaming.batches import KeyedTable, by_week, catch_up
 
 SESSION_SCHEMA = (
     "sender_id string, session_start timestamp_ntz, session_end timestamp_ntz, events bigint, messages bigint"
 )
 
 
-def session_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/sessions", SESSION_SCHEMA, "sender_id")
+def _daily_sessions(spark: SparkSession, output: str) -> KeyedTable:
+    """A session is stored under every day that it spans, so a batch finds it by the days of its own events."""
+    key = ["sender_id", "day", "session_start"]
+    return KeyedTable(spark, f"{output}/sessions", f"{SESSION_SCHEMA}, day date", key, by_week("day"))
 
 
-def follow_sessions(
-    spark: SparkSession, events: str, output: str, files_per_batch: int | None = None, watermark: str | None = None
-) -> DataFrame:
+def _days(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(first.cast("date"), last.cast("date"))).alias("day")
+
+
+def stored_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """The sessions that `follow_sessions` has written so far."""
+    return _daily_sessions(spark, output).read().where(F.col("day") == F.col("session_start").cast("date")).drop("day")
+
+
+def follow_sessions(spark: SparkSession, events: str, output: str, files_per_batch: int | None = None) -> DataFrame:
     """Cut each sender's events into sessions that end after 60 idle minutes, and return the current sessions.
 
-    The state store drops events that are delivered again. The rest of a batch is merged into the stored sessions
-    of its senders, so an event may be arbitrarily late and may join two sessions. If lateness has a known limit,
-    name it as `watermark`, such as '7 days': the state store then forgets older ids, and older events are ignored.
+    A batch is compared with the stored event ids of its own days, which drops what is delivered again. The rest is
+    merged into the stored sessions of those days. So an event may be arbitrarily late and may join two sessions,
+    and a batch never reads or rewrites the other days of a busy sender.
     """
-    sessions = session_table(spark, output)
+    sessions = _daily_sessions(spark, output)
+    seen = KeyedTable(spark, f"{output}/seen", "event_id bigint, day date", ["day", "event_id"], by_week("day"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = materialize(chat_spans(batch))
-        sessions.update(batch_id, sessions_of(fresh.union(sessions.read(before=batch_id, keys=fresh))))
+        arrived = materialize(batch.distinct().withColumn("day", F.col("ts").cast("date")))
+        new = arrived.join(seen.read(before=batch_id, keys=arrived), "event_id", "left_anti")
+        reach = arrived.select("sender_id", _days(F.col("ts") - SESSION_GAP, F.col("ts") + SESSION_GAP))
+        nearby = sessions.read(before=batch_id, keys=reach).drop("day").distinct()
+        merged, outdated = (
+            side.select("*", _days(F.col("session_start"), F.col("session_end")))
+            for side in (sessions_of(chat_spans(new).union(nearby)), nearby)
+        )
+        run_concurrently(spark, lambda: sessions.update(batch_id, merged, outdated), lambda: seen.update(batch_id, new))
+        release(arrived)
 
     stream = stream_table(spark, events, EVENT_SCHEMA, files_per_batch).select("event_id", "sender_id", "ts", "event")
-    if watermark:
-        timed = stream.withColumn("time", stream["ts"].cast("timestamp")).withWatermark("time", watermark)
-        catch_up(timed.dropDuplicates(["event_id", "time"]), merge, output)
-    else:
-        catch_up(stream.dropDuplicates(["event_id"]), merge, output)
-    return sessions.read()
+    catch_up(stream, merge, output)
+    return stored_sessions(spark, output)

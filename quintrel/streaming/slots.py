@@ -8,11 +8,11 @@ from quintrel.plans.assistant.forms import with_slot_value
 from quintrel.plans.assistant.slot_state import STATE_SCHEMA, form_state, latest_events, required_slots
 from quintrel.runtime.sizing import spread
 from quintrel.sources.tables import stream_table
-from quintrel.streaming.batches import KeyedTable, catch_up
+from quintrel.streaming.batches import KeyedTable, by_bucket, catch_up
 
 
 def state_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/state", STATE_SCHEMA, "sender_id")
+    return KeyedTable(spark, f"{output}/state", STATE_SCHEMA, ["sender_id"], by_bucket("sender_id"))
 
 
 def follow_slots(

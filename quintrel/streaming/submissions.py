@@ -6,27 +6,39 @@ from pyspark.sql import functions as F
 from quintrel.operators.joins import lookup_join
 from quintrel.plans.assistant.events import EVENT_ORDER, is_event
 from quintrel.plans.assistant.forms import Form, form_events, submissions
+from quintrel.runtime.concurrency import run_concurrently
 from quintrel.runtime.workspace import materialize
-from quintrel.sources.tables import write_once
+from quintrel.streaming.batches import KeyedTable, by_bucket, by_week
 
+_EVENT = "event_id bigint, sender_id string, ts timestamp_ntz, event string, name string, value string, day date"
+_SLOT_DAY = ["sender_id", "day", "event", "name"]
 
-def changed_submissions(batch: DataFrame, batch_id: int, restaurants: DataFrame, form: Form, journal: str) -> DataFrame:
-    """The `submissions` that a batch adds or may have changed. The form's events are kept in the table `journal`.
 
-    Only the batch's senders are replayed, each from its earliest new event. Of everything before that moment just
-    the last event for each slot is shuffled, so a busy sender's past is never sorted again.
+def changed_submissions(batch: DataFrame, batch_id: int, restaurants: DataFrame, form: Form, folder: str) -> DataFrame:
+    """The `submissions` that a batch adds or may have changed.
+
+    Two tables are kept under `folder`: a journal of the form's events by date, and the last event of each slot on
+    each day by sender. A sender is replayed from the day of its earliest new event. The second table gives the slots
+    as they stood when that day began, and the later days to read from the journal; mostly there is just one.
     """
-    fresh = write_once(form_events(batch, restaurants, form), f"{journal}/batch={batch_id}")
-    if batch_id == 0:
-        return materialize(submissions(fresh, restaurants, form))
+    spark = batch.sparkSession
+    journal = KeyedTable(spark, f"{folder}/journal", _EVENT, ["sender_id", "day", "event_id"], by_week("day"))
+    closings = KeyedTable(spark, f"{folder}/closings", _EVENT, _SLOT_DAY, by_bucket("sender_id"))
+    fresh = materialize(form_events(batch, restaurants, form).withColumn("day", F.col("ts").cast("date")))
+    replayed = history = fresh
+    if batch_id > 0:
+        starts = fresh.groupBy("sender_id").agg(F.min("day").alias("since"))
+        known = materialize(lookup_join(closings.read(before=batch_id, keys=starts), starts, "sender_id"))
+        reopened = known.where(F.col("day") >= F.col("since")).select("sender_id", "day")
+        replayed = materialize(fresh.unionByName(journal.read(before=batch_id, keys=reopened)).distinct())
+        settled = known.where((F.col("day") < F.col("since")) & ~is_event("action"))
+        history = replayed.unionByName(settled.drop("since"))
 
-    known = batch.sparkSession.read.parquet(journal).where(F.col("batch") <= batch_id)
-    history = lookup_join(known, fresh.groupBy("sender_id").agg(F.min("ts").alias("since")), "sender_id", "inner")
-    replayed = history.where(F.col("ts") >= F.col("since")).select(fresh.columns).distinct()
-    settled = (
-        history.where((F.col("ts") < F.col("since")) & ~is_event("action"))
-        .groupBy("sender_id", "event", "name")
-        .agg(F.max(F.struct(*EVENT_ORDER, "value")).alias("last"))
-        .select("sender_id", "event", "name", "last.*")
+    last = replayed.groupBy(_SLOT_DAY).agg(F.max(F.struct(*EVENT_ORDER, "value")).alias("last"))
+    changed, *_ = run_concurrently(
+        spark,
+        lambda: materialize(submissions(history, restaurants, form)),
+        lambda: journal.update(batch_id, fresh),
+        lambda: closings.update(batch_id, last.select(*_SLOT_DAY, "last.*")),
     )
-    return materialize(submissions(replayed.unionByName(settled), restaurants, form))
+    return changed

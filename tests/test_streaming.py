@@ -1,11 +1,13 @@
 """Streams must end in the batch result, however their input is cut up and wherever they are stopped."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from quintrel.plans import plain_sql
 from quintrel.plans.assistant.events import EVENT_SCHEMA
+from quintrel.plans.assistant.forms import BOOKING
 from quintrel.sources.tables import read_table, table_path
 from quintrel.streaming.batches import KeyedTable
 from quintrel.streaming.bookings import incomplete_table, reservation_table, take_bookings
@@ -51,13 +53,39 @@ def test_bookings_are_stored_once_beside_the_old_reservations(spark, tmp_path, o
     assert incomplete_table(spark, f"{tmp_path}/output").read().count() == result.num_rows - accepted > 0
 
 
-def test_a_watermark_ignores_only_what_is_later_than_allowed(spark, tmp_path):
-    # Made-up events: one is delivered twice, one is a day late and one is a month late.
-    now, late, too_late = ((number, "guest", START - timedelta(days=number), "user") for number in (0, 1, 30))
-    for part, events in enumerate([[now], [now, late, too_late]]):
-        save_rows(tmp_path / "events" / f"{part}.parquet", events, EVENT_SCHEMA)
-        sessions = follow_sessions(spark, f"{tmp_path}/events", f"{tmp_path}/output", watermark="7 days")
-    assert_same_rows(sessions, [("guest", moment, moment, 1, 1) for _, _, moment, _ in (now, late)])
+def deliver(tmp_path, *events):
+    """Add a file of events, which are made up for the test, and return the folder of all."""
+    save_rows(tmp_path / "events" / f"{len(list(tmp_path.glob('events/*')))}.parquet", events, EVENT_SCHEMA)
+    return f"{tmp_path}/events"
+
+
+def test_a_very_late_event_joins_two_sessions_across_midnight_and_touches_no_other_week(spark, tmp_path):
+    midnight, gap = datetime(2023, 5, 10), timedelta(minutes=60)
+    early = [(1, "guest", midnight - gap, "user"), (2, "guest", midnight + gap, "action")]
+    events, output = deliver(tmp_path, *early, (3, "guest", START, "user")), f"{tmp_path}/output"
+    assert follow_sessions(spark, events, output).count() == 3
+    sessions = follow_sessions(spark, deliver(tmp_path, early[0], (4, "guest", midnight, "user")), output)
+    assert_same_rows(sessions, [("guest", midnight - gap, midnight + gap, 3, 2), ("guest", START, START, 1, 1)])
+    assert {folder.name for folder in tmp_path.glob("output/*/changes/batch=1/part=*")} == {"part=20230508"}
+
+
+def test_late_events_complete_and_then_spoil_a_booking_without_reading_settled_weeks(spark, tmp_path, odd_folder):
+    answers = dict(zip(BOOKING.slots, ["blue fig", "2", "2023-12-24", "19:30", "none", "Ada", "5550000001"]))
+    *early, phone = [(number, "guest", START, "slot", *answer) for number, answer in enumerate(answers.items())]
+    later = START + timedelta(days=30)
+    tables = [table_path(odd_folder, name) for name in ("restaurants", "reservations")]
+
+    def after(*events):
+        booked = take_bookings(spark, deliver(tmp_path, *events), *tables, f"{tmp_path}/output")
+        return rows_of(booked.select("event_id", "stored", "missing", "restaurant_name", "name"))
+
+    submission = (99, "guest", later, "action", BOOKING.action)
+    assert after(*early, submission) == [(99, False, ("phone_number",), "BLUE FIG", "Ada")]
+    # The journal of the first week is deliberately corrupted, so any later read of it fails.
+    (settled,) = tmp_path.glob("output/form_events/journal/changes/batch=0/part=20230626/*.parquet")
+    settled.write_text("unreadable")
+    assert after((50, "guest", later, *phone[3:])) == [(99, True, (), "BLUE FIG", "Ada")]
+    assert after((51, "guest", later, "reset_slots")) == [(99, False, BOOKING.slots, None, None)]
 
 
 def test_a_missing_input_is_an_error(spark, tmp_path):
@@ -67,13 +95,16 @@ def test_a_missing_input_is_an_error(spark, tmp_path):
 
 def test_keyed_table_replaces_and_removes_keys_across_snapshots(spark, table, tmp_path):
     schema = "key string, value int"
-    keyed = KeyedTable(spark, str(tmp_path), schema, "key", snapshot_interval=2)
+    keyed = KeyedTable(spark, str(tmp_path), schema, ["key"], F.zeroifnull(F.ascii("key")), snapshot_interval=2)
     assert keyed.read().isEmpty()
-    keyed.update(0, table([("a", 1), ("a", 2), ("b", 3), (None, 4)], schema))
+    keyed.update(0, table([("a", 1), ("b", 3), ("c", 8), (None, 4)], schema))
     keyed.update(1, table([("a", 5)], schema), removed=table([("a",), ("b",)], "key string"))
     keyed.update(1, table([("a", -1)], schema))
     keyed.update(2, table([(None, 6)], schema))
     keyed.update(3, table([("b", 7)], schema))
+    keyed.update(4, table([], schema), removed=table([("c",)], "key string"))
     assert_same_rows(keyed.read(), [("a", 5), (None, 6), ("b", 7)])
-    assert_same_rows(keyed.read(before=2), [("a", 5), (None, 4)])
-    assert rows_of(keyed.read(keys=table([(None,)], "key string"))) == [(None, 6)]
+    assert_same_rows(keyed.read(before=2), [("a", 5), ("c", 8), (None, 4)])
+    looked_up = keyed.read(keys=table([(None,)], "key string"))
+    assert rows_of(looked_up) == [(None, 6)] and len(looked_up.inputFiles()) == 1
+    assert sorted(folder.name for folder in tmp_path.glob("snapshots/batch=4/part=*")) == ["part=98", "part=99"]
