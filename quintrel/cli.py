@@ -46,8 +46,11 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     restaurants.find_restaurants,
     assistant.load_definitions,
     assistant.train_intents,
+    assistant.train_entity_tagger,
+    assistant.train_action_model,
     assistant.count_message_ngrams,
     assistant.answer_searches,
+    assistant.search_by_patterns,
     assistant.store_reviews,
     follow_sessions,
     follow_slots,

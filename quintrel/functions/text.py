@@ -1,6 +1,9 @@
 """Tokens, character n-grams, letter case and pattern matches. Lengths and offsets count code points."""
 
 from collections.abc import Iterable
+from itertools import groupby
+from operator import itemgetter
+from os.path import commonprefix
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -68,9 +71,24 @@ def quote_pattern(literal: str) -> str:
 
 
 def any_term(terms: Iterable[str]) -> str:
-    """A regular expression for the longest of some literal terms, ignoring Unicode case."""
-    longest_first = sorted(set(terms), key=lambda term: (-len(term), term))
-    return f"(?iu:{'|'.join(map(quote_pattern, longest_first))})" if longest_first else _NEVER
+    """A regular expression for the longest of some literal terms, ignoring Unicode case.
+
+    It has the shape of their prefix tree, so trying it costs the length of a term and not the number of terms.
+    """
+    folded = sorted({"".join(map(_fold_case, term)) for term in terms})
+    return f"(?iu:{_prefix_tree(folded)})" if folded else _NEVER
+
+
+def _fold_case(char: str) -> str:
+    """One spelling for all the characters that Java's case-blind matching takes as equal."""
+    return (char.upper() if len(char.upper()) == 1 else char).lower()[0]
+
+
+def _prefix_tree(terms: list[str]) -> str:
+    prefix = commonprefix(terms)
+    rests = [term[len(prefix) :] for term in terms if term != prefix]
+    branches = "|".join(_prefix_tree(list(alike)) for _, alike in groupby(rests, itemgetter(0)))
+    return quote_pattern(prefix) + (f"(?:{branches}){'?' if prefix in terms else ''}" if rests else "")
 
 
 def bounded(pattern: str) -> str:

@@ -22,16 +22,27 @@ BOOKING_ACTIONS = {"action_get_active_reservations": "active", "action_get_past_
 REMEMBERED_PHONE_SLOT = "cache_phone_number"
 
 
+def _listed_terms(blocks: DataFrame) -> DataFrame:
+    return block_items(blocks, "lookup").where(F.col("name").isin(*SEARCH_FIELDS)).selectExpr("name AS field", "item")
+
+
+def _typed(events: DataFrame) -> DataFrame:
+    return events.where(is_event("slot") & F.col("name").startswith(RESTAURANT_SLOT_PREFIX) & (F.col("text") != ""))
+
+
 def known_search_terms(blocks: DataFrame) -> DataFrame:
     """The distinct `(field, term)` of the cuisine and borough lookups, lower-cased."""
-    items = block_items(blocks, "lookup").where(F.col("name").isin(*SEARCH_FIELDS))
-    return items.select(F.col("name").alias("field"), F.lower("item").alias("term")).distinct()
+    return _listed_terms(blocks).select("field", F.lower("item").alias("term")).distinct()
 
 
 def typed_names(events: DataFrame) -> DataFrame:
     """Every distinct `fragment` that a guest gave as a restaurant's name, lower-cased."""
-    typed = is_event("slot") & F.col("name").startswith(RESTAURANT_SLOT_PREFIX) & (F.col("text") != "")
-    return events.where(typed).select(F.lower("text").alias("fragment")).distinct()
+    return _typed(events).select(F.lower("text").alias("fragment")).distinct()
+
+
+def search_texts(events: DataFrame, blocks: DataFrame) -> DataFrame:
+    """`(field, pattern)` for the lookup terms and the typed names, all as they were written."""
+    return _listed_terms(blocks).union(_typed(events).select(F.lit("name"), "text")).toDF("field", "pattern")
 
 
 def search_answers(events: DataFrame, blocks: DataFrame, restaurants: DataFrame) -> tuple[DataFrame, DataFrame]:

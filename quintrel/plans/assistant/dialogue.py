@@ -21,10 +21,22 @@ def _is_turn() -> Column:
     return is_event("user") | is_event("action")
 
 
-def _turn() -> Column:
+def as_turn() -> Column:
     return F.struct("event", "name")
 
 
+def numbered_turns(events: DataFrame) -> DataFrame:
+    """The distinct turns with `turn`, their number among the sender's, and the name of the `form` then active."""
+    timeline = accumulate(
+        distinct_events(events, _is_turn() | is_event("active_loop"), "sender_id", "ts", "event", "name"),
+        ["sender_id"],
+        EVENT_ORDER,
+        sums={"turn": _is_turn().cast("int")},
+        latest={"form": F.when(is_event("active_loop"), F.struct("name"))},
+    )
+    return timeline.where(_is_turn()).withColumn("form", F.col("form.name"))
+
+
 def _definitions(blocks: DataFrame, kind: str) -> tuple[DataFrame, int]:
     """The blocks of one kind, and a number of steps that none of them exceeds."""
     chosen = blocks.where(F.col("kind") == kind)
@@ -65,19 +77,12 @@ def _verdicts(actions: DataFrame) -> DataFrame:
 def rule_verdicts(events: DataFrame, blocks: DataFrame) -> DataFrame:
     """For every action, the rule that matches the most preceding turns and the active form, and what it prescribes."""
     rules, longest = _definitions(blocks, "rule")
-    timeline = accumulate(
-        distinct_events(events, _is_turn() | is_event("active_loop"), "sender_id", "ts", "event", "name"),
-        ["sender_id"],
-        EVENT_ORDER,
-        sums={"turn": _is_turn().cast("int")},
-        latest={"form": F.when(is_event("active_loop"), F.struct("name"))},
-    )
     recent = F.col("recent")
     endings = F.transform(recent, lambda _, start: F.slice(recent, start + 1, longest))
     situations = (
-        with_preceding(timeline.where(_is_turn()), ["sender_id"], "turn", _turn(), longest, "recent")
+        with_preceding(numbered_turns(events), ["sender_id"], "turn", as_turn(), longest, "recent")
         .where(is_event("action"))
-        .select("event_id", "name", F.col("form.name").alias("form"), F.explode_outer(endings).alias("history"))
+        .select("event_id", "name", "form", F.explode_outer(endings).alias("history"))
     )
     needs, form = F.col("active_loop"), F.col("form")
     form_fits = F.when(needs.isNull(), True).when(needs == NO_ACTIVE_FORM, form.isNull()).otherwise(needs == form)
@@ -105,14 +110,14 @@ def story_verdicts(events: DataFrame, blocks: DataFrame) -> DataFrame:
     turns = _session_turns(events)
     earlier = Window.partitionBy(*SESSION).orderBy(*EVENT_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     openings = top_per_group(turns, SESSION, EVENT_ORDER, longest).select(
-        "event_id", F.collect_list(_turn()).over(earlier).alias("history")
+        "event_id", F.collect_list(as_turn()).over(earlier).alias("history")
     )
     told = lookup_join(openings, firsts, "history", "inner").drop("history")
     return _verdicts(turns.where(is_event("action")).join(told, "event_id", "left"))
 
 
 def _opening(turns: DataFrame, length: int, name: str) -> DataFrame:
-    ordered = F.sort_array(F.collect_list(F.struct("rank", _turn().alias("turn"))))["turn"]
+    ordered = F.sort_array(F.collect_list(F.struct("rank", as_turn().alias("turn"))))["turn"]
     return top_per_group(turns, SESSION, EVENT_ORDER, length).groupBy(*SESSION).agg(ordered.alias(name))
 
 

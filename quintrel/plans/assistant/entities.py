@@ -35,11 +35,8 @@ def pattern_flags(messages: DataFrame, patterns: Mapping[str, str]) -> DataFrame
     return messages.select("event_id", *flags)
 
 
-def find_entities(messages: DataFrame, blocks: DataFrame) -> DataFrame:
-    """`(ordinal, entity, start, value, canonical)` for every match, and one row of nulls for a message without any.
-
-    Different entities may overlap. `ordinal` numbers a message's matches by `start`, then `entity`.
-    """
+def pattern_matches(patterns: Mapping[str, str]) -> Column:
+    """The `(start, entity, value)` of every match of each pattern in column `text`, in that order."""
 
     def matches_of(entity: str, pattern: str) -> Column:
         def tagged(match: Column) -> Column:
@@ -47,8 +44,15 @@ def find_entities(messages: DataFrame, blocks: DataFrame) -> DataFrame:
 
         return F.transform(located_matches(F.col("text"), pattern), tagged)
 
-    in_order = F.sort_array(F.concat(*[matches_of(*entry) for entry in entity_patterns(blocks).items()]))
-    found = messages.select("*", F.posexplode_outer(in_order).alias("index", "match"))
+    return F.sort_array(F.concat(*[matches_of(*entry) for entry in patterns.items()]))
+
+
+def find_entities(messages: DataFrame, blocks: DataFrame) -> DataFrame:
+    """`(ordinal, entity, start, value, canonical)` for every match, and one row of nulls for a message without any.
+
+    Different entities may overlap. `ordinal` numbers a message's matches by `start`, then `entity`.
+    """
+    found = messages.select("*", F.posexplode_outer(pattern_matches(entity_patterns(blocks))).alias("index", "match"))
     return lookup_join(found.withColumn("variant", F.lower("match.value")), synonyms(blocks), "variant").select(
         *messages.drop("text").columns,
         (F.col("index") + 1).alias("ordinal"),

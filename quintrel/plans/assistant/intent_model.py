@@ -3,23 +3,15 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, Normalizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintrel.functions.text import is_digits, tokens
+from quintrel.operators.learning.term_classifier import TermClassifier
 from quintrel.plans.assistant.logged_intents import fallback_reason
 from quintrel.plans.assistant.wording import LETTER_CASES, ngrams, words
-from quintrel.runtime.concurrency import run_concurrently
 from quintrel.runtime.sizing import literal_table, spread
-from quintrel.runtime.workspace import materialize
-
-VOCABULARY_SIZE = 8192
-ITERATIONS = 25
-REGULARISATION = 1e-3
+from quintrel.sources.tables import write_table
 
 
 def _terms(patterns: Mapping[str, str]) -> Column:
@@ -41,46 +33,36 @@ def _terms(patterns: Mapping[str, str]) -> Column:
 
 @dataclass(frozen=True)
 class IntentModel:
-    """The fitted stages, which hold the intent names and the vocabulary, and the entity patterns that they use."""
+    """The classifier, which holds the intent names and the vocabulary, and the entity patterns that it uses."""
 
-    stages: PipelineModel
+    classifier: TermClassifier
     patterns: Mapping[str, str]
 
     @classmethod
-    def fit(cls, examples: DataFrame, patterns: Mapping[str, str]) -> "IntentModel":
-        """Fit on `(text, intent)`. Equal examples are fitted as one weighted row."""
+    def fit(cls, examples: DataFrame, patterns: Mapping[str, str], **settings) -> "IntentModel":
+        """Fit on `(text, intent)` with the `settings` of `TermClassifier.fit`. Equal examples are one weighted row."""
         weighted = spread(examples.groupBy("text", "intent").count())
-        training = materialize(weighted.select("intent", "count", _terms(patterns).alias("terms")))
-        indexer = StringIndexer(inputCol="intent", outputCol="label", stringOrderType="alphabetAsc")
-        counter = CountVectorizer(inputCol="terms", outputCol="present", vocabSize=VOCABULARY_SIZE, binary=True)
-        encoders = run_concurrently(examples.sparkSession, lambda: indexer.fit(training), lambda: counter.fit(training))
-        encoders.append(Normalizer(inputCol="present", outputCol="features"))
-        regression = LogisticRegression(
-            family="multinomial", weightCol="count", maxIter=ITERATIONS, regParam=REGULARISATION
-        ).fit(PipelineModel(encoders).transform(training))
-        return cls(PipelineModel([*encoders, regression]), dict(patterns))
+        training = weighted.select(_terms(patterns), "intent", "count").toDF("terms", "label", "weight")
+        return cls(TermClassifier.fit(training, **settings), dict(patterns))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.stages.save(f"{path}/stages")
-        literal_table(spark, self.patterns.items(), "entity string, pattern string").write.parquet(f"{path}/patterns")
+        self.classifier.save(path)
+        write_table(literal_table(spark, self.patterns.items(), "entity string, pattern string"), f"{path}/patterns")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "IntentModel":
-        return cls(PipelineModel.load(f"{path}/stages"), dict(spark.read.parquet(f"{path}/patterns").collect()))
+        return cls(TermClassifier.load(spark, path), dict(spark.read.parquet(f"{path}/patterns").collect()))
 
     def score(self, messages: DataFrame) -> DataFrame:
         """Replace `text` by the two likeliest intents, their confidences, and whether to fall back."""
-        indexer, *scorers = self.stages.stages
-        scored = PipelineModel(scorers).transform(messages.withColumn("terms", _terms(self.patterns)))
-        confidences = vector_to_array("probability").alias("confidence")
-        guesses = F.arrays_zip(confidences, F.lit(indexer.labels).alias("intent"))
+        scored = self.classifier.rank(messages.withColumn("terms", _terms(self.patterns)))
         best, second = F.get("guesses", 0), F.get("guesses", 1)
         objection = fallback_reason(best["confidence"], best["confidence"] - second["confidence"])
-        return scored.withColumn("guesses", F.sort_array(guesses, asc=False)).select(
+        return scored.select(
             *messages.drop("text").columns,
-            best["intent"].alias("intent"),
+            best["label"].alias("intent"),
             best["confidence"].alias("confidence"),
-            second["intent"].alias("runner_up"),
+            second["label"].alias("runner_up"),
             second["confidence"].alias("runner_up_confidence"),
             objection.isNotNull().alias("fallback"),
         )

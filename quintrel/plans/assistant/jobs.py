@@ -1,17 +1,23 @@
 """Batch jobs over the chat event log, which is a Parquet table. The streaming jobs are in `quintrel.streaming`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintrel.functions.sampling import is_held_out
 from quintrel.operators.nested import append_entries, replace_entries
-from quintrel.plans.assistant.answers import search_answers
+from quintrel.plans.assistant.action_model import ActionModel, logged_actions, story_actions
+from quintrel.plans.assistant.answers import search_answers, search_texts
 from quintrel.plans.assistant.entities import entity_patterns
+from quintrel.plans.assistant.entity_model import EntityTagger
 from quintrel.plans.assistant.events import EVENT_ORDER, messages
 from quintrel.plans.assistant.forms import REVIEW, form_events, new_reviews, submissions
 from quintrel.plans.assistant.intent_model import IntentModel
-from quintrel.plans.assistant.training_data import training_examples
+from quintrel.plans.assistant.training_data import synonyms, training_examples
 from quintrel.plans.assistant.wording import ngram_counts, ngram_vocabulary
+from quintrel.plans.restaurants.directory import PatternSearch
+from quintrel.runtime.sizing import literal_table
 from quintrel.runtime.workspace import materialize
 from quintrel.sources.definitions import read_definitions
 from quintrel.sources.tables import write_once, write_table, write_tables
@@ -35,6 +41,27 @@ def train_intents(spark: SparkSession, events: str, blocks: str, output: str) ->
     return write_table(IntentModel.load(spark, f"{output}/model").score(written.drop("name")), f"{output}/intents")
 
 
+def train_entity_tagger(spark: SparkSession, events: str, blocks: str, output: str) -> DataFrame:
+    """Train an entity tagger on the annotated examples, save it, and mark every message with the saved model."""
+    definitions = spark.read.parquet(blocks)
+    EntityTagger.fit(training_examples(definitions), entity_patterns(definitions)).save(spark, f"{output}/model")
+    written = materialize(messages(spark.read.parquet(events)))
+    tagged = EntityTagger.load(spark, f"{output}/model").tag(written, synonyms(definitions))
+    return write_table(tagged, f"{output}/entities")
+
+
+def train_action_model(spark: SparkSession, events: str, blocks: str, output: str) -> DataFrame:
+    """Train a model of the assistant's next action, save it, and predict every logged action with the saved model.
+
+    It learns from the stories and from the conversations of nine tenths of the senders; `held_out` marks the rest.
+    """
+    logged = logged_actions(spark.read.parquet(events)).withColumn("held_out", is_held_out(F.col("sender_id")))
+    logged, stories = materialize(logged), story_actions(spark.read.parquet(blocks))
+    ActionModel.fit(stories.union(logged.where("NOT held_out").select(stories.columns))).save(f"{output}/model")
+    asked = logged.selectExpr("event_id", "held_out", "action AS logged_action", "form", "turns")
+    return write_table(ActionModel.load(spark, f"{output}/model").predict(asked), f"{output}/predictions")
+
+
 def count_message_ngrams(spark: SparkSession, events: str, output: str) -> DataFrame:
     """Write the character n-gram counts of every message, and return the vocabulary that they make up."""
     return ngram_vocabulary(write_table(ngram_counts(messages(spark.read.parquet(events))), output))
@@ -46,6 +73,19 @@ def answer_searches(spark: SparkSession, events: str, blocks: str, restaurants:
     return write_tables({"answers": answers, "matches": matches}, output)["answers"]
 
 
+def search_by_patterns(
+    spark: SparkSession, events: str, blocks: str, restaurants: str, output: str, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Read every known term and typed name as a regular expression, and write the restaurants that each one matches.
+
+    `extra` adds searches of the form 'field=pattern'. Malformed patterns are written to a table of their own.
+    """
+    added = literal_table(spark, [search.split("=", 1) for search in extra], "field string, pattern string")
+    patterns = search_texts(spark.read.parquet(events), spark.read.parquet(blocks)).union(added).distinct()
+    search = PatternSearch(spark.read.parquet(restaurants), patterns)
+    return write_tables({"matches": search.matches(), "malformed": search.malformed}, output)["matches"]
+
+
 def store_reviews(spark: SparkSession, events: str, restaurants: str, output: str, replace: bool = False) -> DataFrame:
     """Write a snapshot of the restaurants with the reviews confirmed in the chat, and set incomplete ones aside.
 
@@ -55,7 +95,7 @@ def store_reviews(spark: SparkSession, events: str, restaurants: str, output: st
     documents = spark.read.parquet(restaurants)
     submitted = materialize(submissions(form_events(spark.read.parquet(events), documents, REVIEW), documents, REVIEW))
     merge = replace_entries if replace else append_entries
-    merged = merge(documents, "reviews", new_reviews(submitted), "oid", "review", EVENT_ORDER)
+    merged = materialize(merge(documents, "reviews", new_reviews(submitted), "oid", "review", EVENT_ORDER))
     write_once(submitted.where(~F.col("complete")), f"{output}/incomplete")
     write_once(merged.select(documents.columns), f"{output}/restaurants")
     return merged

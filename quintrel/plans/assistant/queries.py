@@ -11,7 +11,7 @@ from quintrel.plans.assistant import answers, dialogue, entities, forms, jobs, s
 from quintrel.plans.assistant.events import chat_spans, distinct_events, messages, sessions_of
 from quintrel.plans.assistant.logged_intents import fallback_decisions, labelled_cases
 from quintrel.plans.restaurants.directory import TermSearch, resolve_fragments
-from quintrel.plans.restaurants.reviews import latest_reviews_containing
+from quintrel.plans.restaurants.reviews import latest_reviews_containing, review_pages_containing
 from quintrel.runtime.workspace import scratch_path
 from quintrel.sources.tables import read_table, table_path
 from quintrel.streaming.bookings import take_bookings
@@ -20,6 +20,7 @@ from quintrel.streaming.sessions import follow_sessions
 from quintrel.streaming.slots import follow_slots
 
 EVENTS, BLOCKS, RESTAURANTS, RESERVATIONS = "chat_events", "bot_blocks", "restaurants", "reservations"
+STANDING_SEARCHES = ("cuisine=^(noodle|grill) *$", "borough=^tessel$", "name=caf[eé]$")
 
 
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -49,6 +50,11 @@ def extract_entities(spark: SparkSession, folder: str) -> DataFrame:
     return entities.find_entities(_messages(spark, folder), read_table(spark, folder, BLOCKS)).dropna(subset="ordinal")
 
 
+def tag_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """The entities of every message by a freshly trained tagger, also those that no pattern or list covers."""
+    return jobs.train_entity_tagger(spark, *_locations(spark, folder, EVENTS, BLOCKS))
+
+
 def lexical_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every token of every message, with its position, digits and case and the case of its neighbours."""
     return wording.token_shapes(_messages(spark, folder))
@@ -112,6 +118,11 @@ def search_restaurants(spark: SparkSession, folder: str) -> DataFrame:
     return TermSearch(restaurants, answers.known_search_terms(blocks)).matches()
 
 
+def search_restaurants_by_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    """The restaurants that match each known term, typed name and standing search, read as a regular expression."""
+    return jobs.search_by_patterns(spark, *_locations(spark, folder, EVENTS, BLOCKS, RESTAURANTS), STANDING_SEARCHES)
+
+
 def find_restaurant_by_fragment(spark: SparkSession, folder: str) -> DataFrame:
     """The first restaurant whose name contains each whole or partial name that guests typed."""
     restaurants, events = _tables(spark, folder, RESTAURANTS, EVENTS)
@@ -124,6 +135,12 @@ def latest_reviews_by_fragment(spark: SparkSession, folder: str) -> DataFrame:
     return latest_reviews_containing(restaurants, answers.typed_names(events))
 
 
+def all_reviews_by_fragment(spark: SparkSession, folder: str) -> DataFrame:
+    """All reviews, newest first, across all restaurants whose name contains each name or part that guests typed."""
+    restaurants, events = _tables(spark, folder, RESTAURANTS, EVENTS)
+    return review_pages_containing(restaurants, answers.typed_names(events))
+
+
 def answer_search_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The term and the number of matches for every request for restaurants of a cuisine or in a borough."""
     return jobs.answer_searches(spark, *_locations(spark, folder, EVENTS, BLOCKS, RESTAURANTS))
@@ -165,6 +182,11 @@ def story_expected_actions(spark: SparkSession, folder: str) -> DataFrame:
     return dialogue.story_verdicts(*_tables(spark, folder, EVENTS, BLOCKS))
 
 
+def predict_next_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged action beside the one that a freshly trained model expects after the five turns before it."""
+    return jobs.train_action_model(spark, *_locations(spark, folder, EVENTS, BLOCKS))
+
+
 def dialogue_conformance(spark: SparkSession, folder: str) -> DataFrame:
     """Logged sessions against the test dialogues with the same intents, and where each goes astray."""
     return dialogue.conformance(*_tables(spark, folder, EVENTS, BLOCKS))

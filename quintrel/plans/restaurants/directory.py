@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quintrel.functions.numbers import plain_decimal
 from quintrel.operators.joins import containment_join, lookup_join
+from quintrel.operators.tiling import TILE, compare_in_tiles
 from quintrel.runtime.workspace import materialize
 
 RESTAURANT_FIELDS = (
@@ -15,6 +18,7 @@ RESTAURANT_FIELDS = (
     "reviews array<struct<score: int, body: string, date_review: string, name: string>>, max_availability int"
 )
 SEARCH_FIELDS = ("cuisine", "borough")
+_PLAIN_TEXT = r"\A[A-Za-z0-9 ,&'/-]+\z"
 
 
 def listing(restaurants: DataFrame) -> DataFrame:
@@ -81,16 +85,21 @@ def matching(restaurants: DataFrame, field: str, text: str, is_pattern: bool = F
 
 
 class TermSearch:
-    """Literal, case-blind search of distinct `(field, term)` rows, whose terms are lower-cased, in `SEARCH_FIELDS`.
+    """Literal, case-blind search of distinct `(field, term)` rows, whose terms are lower-cased, in `fields`.
 
     Terms are compared with the distinct values of a field only, however many restaurants share each value.
     """
 
+    fields = SEARCH_FIELDS
+
     def __init__(self, restaurants: DataFrame, terms: DataFrame):
-        lowered = restaurants.withColumns({field: F.lower(field) for field in SEARCH_FIELDS})
-        self._values = lowered.unpivot(["oid", "name"], list(SEARCH_FIELDS), "field", "value")
+        lowered = [F.struct(F.lit(field).alias("field"), F.lower(field).alias("value")) for field in self.fields]
+        self._values = restaurants.select("oid", "name", F.inline(F.array(*lowered)))
         distinct = self._values.groupBy("field", "value").agg(F.count("*").alias("holders"), F.min("oid").alias("oid"))
-        self._hits = materialize(containment_join(distinct, "value", terms, "term", on=["field"]))
+        self._hits = materialize(self._find(distinct, terms))
+
+    def _find(self, values: DataFrame, terms: DataFrame) -> DataFrame:
+        return containment_join(values, "value", terms, "term", on=["field"])
 
     def totals(self) -> DataFrame:
         """`(field, term, matches, first_oid)` for the terms with a match."""
@@ -102,3 +111,51 @@ class TermSearch:
         hits = lookup_join(self._hits.select("field", "value", "term"), self.totals(), ["field", "term"])
         found = lookup_join(self._values, hits, ["field", "value"], "inner")
         return found.select("field", "term", "oid", "name", "matches")
+
+
+class PatternSearch(TermSearch):
+    """Case-blind search of distinct `(field, pattern)` rows of regular expressions, in names too.
+
+    Guests type these patterns, so they run on RE2, whose time is linear whatever the pattern. Those that it rejects
+    are listed in `malformed`. Most patterns are plain text and go through the equi-join of the literal search; only
+    the others meet every distinct value of their field, tile by tile.
+    """
+
+    fields = (*SEARCH_FIELDS, "name")
+
+    def __init__(self, restaurants: DataFrame, patterns: DataFrame):
+        @F.arrow_udf("boolean")
+        def compiles(texts: pa.Array) -> pa.Array:
+            return pa.array(map(_compiles, texts.to_pylist()), pa.bool_())
+
+        checked = materialize(patterns.withColumn("valid", compiles("pattern")))
+        self.malformed = checked.where("NOT valid").drop("valid")
+        super().__init__(restaurants, checked.where("valid").selectExpr("field", "pattern AS term"))
+
+    def _find(self, values: DataFrame, terms: DataFrame) -> DataFrame:
+        values, is_plain = materialize(values.dropna(subset="value")), F.col("term").rlike(_PLAIN_TEXT)
+        plain = terms.where(is_plain).withColumn("literal", F.lower("term"))
+        literal_hits = containment_join(values, "value", plain, "literal", on=["field"]).drop("literal")
+        sides = terms.where(~is_plain).withColumn("id", F.col("term")), values.withColumn("id", F.col("value"))
+        hits = compare_in_tiles(*sides, "field", _match_tile, f"{values.schema.toNullable().toDDL()}, term string")
+        return literal_hits.unionByName(hits)
+
+    def matches(self) -> DataFrame:
+        """`(field, pattern, oid, name, matches)` for every matching restaurant."""
+        return super().matches().withColumnRenamed("term", "pattern")
+
+
+def _compiles(pattern: str) -> bool:
+    try:
+        pc.match_substring_regex([""], pattern)
+    except pa.ArrowInvalid:
+        return False
+    return True
+
+
+def _match_tile(patterns: pa.Table, values: pa.Table) -> pa.Table:
+    def matched(term: pa.Scalar) -> pa.Table:
+        rows = values.filter(pc.match_substring_regex(values["value"], term.as_py(), ignore_case=True))
+        return rows.drop_columns(["id", *TILE]).append_column("term", pa.repeat(term, len(rows)))
+
+    return pa.concat_tables(map(matched, patterns["term"]))

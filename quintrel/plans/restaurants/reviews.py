@@ -1,12 +1,12 @@
 """Rankings and pages over the reviews that are nested in restaurant documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintrel.functions.dates import parse_date
-from quintrel.operators.joins import containment_join
+from quintrel.operators.joins import containment_join, lookup_join
 from quintrel.operators.ordering import Order, top_per_group, with_rank
-from quintrel.plans.restaurants.directory import with_name_key
+from quintrel.plans.restaurants.directory import registered_names, with_name_key
 
 TOP_RESTAURANTS = 10
 LATEST_REVIEWS = 5
@@ -44,19 +44,24 @@ def _newest_first() -> Order:
     return [F.desc_nulls_last("review_date"), "oid", "position"]
 
 
+def _page_columns() -> list[Column]:
+    page = F.when(F.col("rank") <= LATEST_REVIEWS, "latest").otherwise("more")
+    return [page.alias("page"), F.col("review.name").alias("reviewer"), F.col("review.score"), F.col("review.body")]
+
+
 def review_pages(restaurants: DataFrame) -> DataFrame:
     """All reviews of each name across its branches, ranked newest first and split into 'latest' and 'more'."""
-    return with_rank(dated_reviews(restaurants), ["name_key"], _newest_first()).select(
-        "oid",
-        "position",
-        "name_key",
-        "review_date",
-        "rank",
-        F.when(F.col("rank") <= LATEST_REVIEWS, "latest").otherwise("more").alias("page"),
-        F.col("review.name").alias("reviewer"),
-        "review.score",
-        "review.body",
-    )
+    ranked = with_rank(dated_reviews(restaurants), ["name_key"], _newest_first())
+    return ranked.select("oid", "position", "name_key", "review_date", "rank", *_page_columns())
+
+
+def review_pages_containing(restaurants: DataFrame, fragments: DataFrame) -> DataFrame:
+    """`review_pages` for each lower-cased `fragment`, across all names that contain it."""
+    names = containment_join(registered_names(restaurants), "name_key", fragments, "fragment")
+    pooled = lookup_join(dated_reviews(restaurants), names, "name_key", "inner")
+    ranked = with_rank(pooled, ["fragment"], _newest_first())
+    page, *details = _page_columns()
+    return ranked.select("fragment", "rank", page, "oid", "position", "review_date", *details)
 
 
 def latest_reviews(restaurants: DataFrame) -> DataFrame:

@@ -2,14 +2,18 @@
 
 import re
 from collections import defaultdict
+from contextlib import suppress
 from functools import cache
+from statistics import fmean
 
 import pytest
 
 from tests.expected.domains import is_held_out
-from tests.support import assert_same_rows, load_rows
+from tests.support import assert_same_rows, load_rows, rows_of
 
 MARKUP = re.compile(r"\[([^\[\]]+)\]\((\w+)\)", re.ASCII)
+# Shares of found entities are only demanded of logs with this many messages.
+ENOUGH_MESSAGES = 4000
 
 
 @cache
@@ -111,3 +115,51 @@ def check_intent_model_report(result, folder):
     (overall,) = [row for row in rows if row["scope"] == "accuracy"]
     assert overall["support"] == len(labels) and overall["f1"] >= 0.75
     assert overall["f1"] == pytest.approx(sum(row["recall"] * row["support"] for row in classes) / len(labels))
+
+
+def check_tag_entities(result, folder):
+    messages, tagged, by_text = _messages(folder), dict(rows_of(result)), defaultdict(set)
+    marks = [(intent, mark[2]) for *_, intent, item in block_items(folder, "intent") for mark in MARKUP.finditer(item)]
+    synonyms = {item.lower(): name for _, _, name, item in reversed(block_items(folder, "synonym"))}
+    assert result.num_rows == len(tagged) and tagged.keys() == messages.keys()
+    assert {entity for entities in tagged.values() for entity, *_ in entities} <= {entity for _, entity in marks}
+    for event_id, entities in tagged.items():
+        text, reached = messages[event_id]["text"], 0
+        by_text[text].add(entities)
+        for _, start, value, canonical in entities:
+            assert value and start >= reached and text.startswith(value, start)
+            assert canonical == synonyms.get(value.lower(), value)
+            reached = start + len(value)
+    assert all(len(answers) == 1 for answers in by_text.values())
+
+    if len(messages) > ENOUGH_MESSAGES:
+        intents = {key: event["name"] for key, event in messages.items() if event["text"] and event["name"]}
+        matched = [(key, (kind, start, *rest)) for key in intents for start, kind, *rest in entities_of(folder)[key]]
+        assert fmean(entity in tagged[key] for key, entity in matched) >= 0.85
+        topics = [[entity for entity, *_ in tagged[key]] for key in intents if intents[key] == "pick_help_topic"]
+        assert fmean("help_category" in found for found in topics) >= 0.8
+        marked_intents = dict(marks)
+        assert fmean(bool(tagged[key]) for key in intents if intents[key] not in marked_intents) <= 0.05
+
+
+def check_predict_next_actions(result, folder):
+    actions = {row["event_id"]: row for row in load_rows(folder, "chat_events") if row["event"] == "action"}
+    expected = [(key, is_held_out(row["sender_id"]), row["name"]) for key, row in actions.items()]
+    assert_same_rows(result.select(["event_id", "held_out", "logged_action"]), expected)
+    assert all(prediction and 0 < confidence <= 1 for *_, prediction, confidence in rows_of(result))
+    right = [logged == prediction for _, held_out, logged, prediction, _ in rows_of(result) if held_out]
+    assert len(right) <= 400 or fmean(right) >= 0.85
+
+
+def check_search_restaurants_by_pattern(result, folder):
+    searches = {(name, item) for *_, name, item in block_items(folder, "lookup") if name in ("cuisine", "borough")}
+    slots = [row for row in load_rows(folder, "chat_events") if row["event"] == "slot" and row["text"]]
+    searches |= {("name", row["text"]) for row in slots if (row["name"] or "").startswith("restaurant_name")}
+    searches |= {("cuisine", "^(noodle|grill) *$"), ("borough", "^tessel$"), ("name", "caf[eé]$")}
+    restaurants, expected = load_rows(folder, "restaurants"), []
+    for field, pattern in searches:
+        with suppress(re.error):
+            search = re.compile(pattern, re.IGNORECASE).search
+            found = [row for row in restaurants if row[field] is not None and search(row[field])]
+            expected += [(field, pattern, row["oid"], row["name"], len(found)) for row in found]
+    assert_same_rows(result, expected)

@@ -177,9 +177,9 @@ def reservations() -> list[tuple]:
     return [(f"{number:04x}", *map(draw.choice, choices)) for number in range(80)]
 
 
-def _steps(script: str) -> list[tuple]:
-    """Steps written as `?intent` and `!action`; a bare mark has no name."""
-    return [({"?": "user", "!": "action"}[step[0]], step[1:] or None) for step in script.split()]
+def dialogue_steps(script: str) -> list[tuple]:
+    """Steps written as `?intent`, `!action` and `+form`; a bare mark has no name."""
+    return [({"?": "user", "!": "action", "+": "active_loop"}[step[0]], step[1:] or None) for step in script.split()]
 
 
 def bot_blocks() -> list[tuple]:
@@ -196,18 +196,18 @@ def bot_blocks() -> list[tuple]:
         ("form", "review_form", None, [("slot", "restaurant_name_review"), ("slot", "score_review")]),
         ("form", "review_form", None, [("slot", "ignored")]),
         ("form", "empty_form"),
-        ("rule", "greet", None, _steps("?greet !hello")),
-        ("rule", "greet too", None, _steps("?greet !wave !ask")),
-        ("rule", "outside forms", None, _steps("?greet !hello ?search_cuisine !list"), "none"),
-        ("rule", "inside a form", None, _steps("?search_cuisine !refuse"), "review_form"),
-        ("rule", "nameless", None, _steps("? !hello")),
-        ("story", "short", None, _steps("?greet !hello")),
-        ("story", "long", None, _steps("?greet !hello ?search_cuisine !list !")),
-        ("test", "greeting", None, _steps("?greet !hello")),
-        ("test", "greeting", None, _steps("?greet !hello !ask")),
-        ("test", "search", None, _steps("?greet !hello ?search_cuisine !list")),
-        ("test", "no user", None, _steps("!hello")),
-        ("test", "nameless", None, _steps("? !hello")),
+        ("rule", "greet", None, dialogue_steps("?greet !hello")),
+        ("rule", "greet too", None, dialogue_steps("?greet !wave !ask")),
+        ("rule", "outside forms", None, dialogue_steps("?greet !hello ?search_cuisine !list"), "none"),
+        ("rule", "inside a form", None, dialogue_steps("?search_cuisine !refuse"), "review_form"),
+        ("rule", "nameless", None, dialogue_steps("? !hello")),
+        ("story", "short", None, dialogue_steps("?greet !hello")),
+        ("story", "long", None, dialogue_steps("?greet !hello ?search_cuisine !list !")),
+        ("test", "greeting", None, dialogue_steps("?greet !hello")),
+        ("test", "greeting", None, dialogue_steps("?greet !hello !ask")),
+        ("test", "search", None, dialogue_steps("?greet !hello ?search_cuisine !list")),
+        ("test", "no user", None, dialogue_steps("!hello")),
+        ("test", "nameless", None, dialogue_steps("? !hello")),
     ]
     return [(10 * number, "training.yml", *block) for number, block in enumerate(blocks)][::-1]
 

@@ -19,6 +19,17 @@ SAME_RESULT_AS = {
 }
 # Their grids take minutes; `test_learning` runs the same searches on smaller ones.
 GRID_SEARCHES = {"tune_decision_tree", "tune_perceptron", "tune_adaboost"}
+LEARNERS = (
+    "classify_gradient_boosting",
+    "classify_random_forest",
+    "classify_svm",
+    "classify_adaboost",
+    "classify_decision_tree",
+    "classify_perceptron",
+    "nearest_neighbors_approx",
+    "tag_entities",
+    "predict_next_actions",
+)
 CHECKS = {
     name.removeprefix("check_"): function
     for module in (assistant, domains, markets, network)
@@ -76,6 +87,21 @@ class TestOnSampleTables:
         check(results[name].result(), name, folder)
 
 
+class TestWithEnoughToLearn:
+    """On these tables the checks also demand each model's least accuracy."""
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder():
+        folder = sample_folder("sf0.01")
+        assert domains.names_of(folder).can_learn and len(assistant.user_events(folder)) > assistant.ENOUGH_MESSAGES
+        return folder
+
+    @pytest.mark.parametrize("name", LEARNERS)
+    def test_report(self, results, folder, name):
+        check(results[name].result(), name, folder)
+
+
 @pytest.mark.parametrize(
     "name", ["roc_auc", "rank_restaurants", "forecast_future", "extreme_paths", "classify_knn", "score_domain_stream"]
 )
