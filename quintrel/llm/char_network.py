@@ -51,7 +51,8 @@ class CharNetwork:
         network, moments = cls(*weights), [np.zeros((2, *weight.shape)) for weight in weights]
         for step in range(1, steps + 1 if len(codes) else 0):
             chosen = random.integers(len(codes), size=batch)
-            for weight, gradient, (mean, square) in zip(weights, network.gradients(codes[chosen], labels[chosen]), moments):
+            gradients = network.gradients(codes[chosen], labels[chosen])
+            for weight, gradient, (mean, square) in zip(weights, gradients, moments):
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient**2 - square)
                 direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)

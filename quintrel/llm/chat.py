@@ -121,10 +121,7 @@ def visit_parts(parts: Column, template: Template = Template(), costs: TokenCost
 
 
 def format_turns(turns: DataFrame, template: Template = Template(), costs: TokenCosts = TokenCosts()) -> DataFrame:
-    """Each row `(conv_id, turn, role, parts)` by itself as `(conv_id, turn, text, loss_spans, attachments)`.
-
-    This needs no shuffle, and so suits logs in which one conversation is too large to be a single row.
-    """
+    """Each row `(conv_id, turn, role, parts)` by itself as `(conv_id, turn, text, loss_spans, attachments)`."""
     role = template.escape(F.coalesce("role", F.lit("")))
     visited = turns.select(
         "conv_id",
@@ -144,22 +141,25 @@ def format_turns(turns: DataFrame, template: Template = Template(), costs: Token
 
 
 def format_conversations(
-    turns: DataFrame, template: Template = Template(), costs: TokenCosts = TokenCosts()
+    turns: DataFrame, template: Template = Template(), costs: TokenCosts = TokenCosts(), section_turns: int = 0
 ) -> DataFrame:
     """One row `(conv_id, text, turn_starts, loss_spans, attachments, attachment_tokens)` for each conversation.
 
     Positions count code points of `text` from 0. `loss_spans` `(start, length, turn)` cover the assistant's text and
     nothing else; `turn` indexes `turn_starts`. `attachments` `(type, ref, position, tokens)` follow the placeholders.
+    With `section_turns`, a conversation gives one row for every `section` of so many turn numbers instead, which
+    bounds the rows and spreads a huge conversation over tasks.
 
     Turns are in order of `turn`, a null one last, and ties in order of their rendered text. Repeated rows are
     repeated turns. A null role is empty, and rows with a null `conv_id` form one conversation. Other columns are
     ignored, and an empty table gives no rows.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "text")
+    rendered, keys = format_turns(turns, template, costs), ["conv_id"]
+    if section_turns:
+        rendered, keys = rendered.withColumn("section", F.floor(F.col("turn") / section_turns)), [*keys, "section"]
+    in_order = Window.partitionBy(keys).orderBy(F.col("turn").asc_nulls_last(), "text")
     earlier = F.sum(F.length("text")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    placed = format_turns(turns, template, costs).withColumns(
-        {"number": F.row_number().over(in_order) - 1, "offset": F.zeroifnull(earlier)}
-    )
+    placed = rendered.withColumns({"number": F.row_number().over(in_order) - 1, "offset": F.zeroifnull(earlier)})
     spans = F.transform("loss_spans", lambda span: span.withField("turn", F.col("number")))
     turn = F.struct(
         "offset",
@@ -167,9 +167,9 @@ def format_conversations(
         _moved(spans, "start", F.col("offset")).alias("loss_spans"),
         _moved(F.col("attachments"), "position", F.col("offset")).alias("attachments"),
     )
-    gathered = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    gathered = placed.groupBy(keys).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     return gathered.select(
-        "conv_id",
+        *keys,
         F.concat_ws("", "turns.text").alias("text"),
         F.col("turns.offset").alias("turn_starts"),
         F.flatten("turns.loss_spans").alias("loss_spans"),

@@ -126,7 +126,7 @@ def _candidate_families(nodes: DataFrame, similarity: Similarity, size: TileSize
     bands = [
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(similarity.bands)
     ]
-    buckets = nodes.select("node", F.array(*bands).alias("bands")).select("node", F.explode_outer("bands").alias("group"))
+    buckets = nodes.withColumn("bands", F.array(*bands)).select("node", F.explode_outer("bands").alias("group"))
     shared = materialize(buckets.groupBy("group").count().where(F.col("count") > 1).select("group"))
     signatures = nodes.select("node", F.col("signature").alias("payload"))
     members = lookup_join(buckets, shared, "group", "left_semi").join(signatures, "node")

@@ -115,7 +115,8 @@ def pack_documents(
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
     """One row for each piece of `pack_documents`, with its `sequence_id` and its own part of the `ids`."""
-    ids = F.substring("input_ids", (F.col("offset") * ID_BYTES + 1).cast("int"), (F.col("length") * ID_BYTES).cast("int"))
+    skipped, taken = ((F.col(name) * ID_BYTES).cast("int") for name in ("offset", "length"))
+    ids = F.substring("input_ids", skipped + 1, taken)
     return sequences.select("sequence_id", "input_ids", F.inline("pieces")).withColumn("ids", ids).drop("input_ids")
 
 

@@ -31,7 +31,7 @@ DAY_RADICES = (17, 4297)
 NATIONAL_DIGITS = 10
 
 # A number must not be part of a word, of a decimal fraction or of a longer dotted or dashed number.
-_NUMBER_START = r"(?=[\d+(])(?<![\p{L}\p{N}_])(?<!\d[./-])"
+_NUMBER_START = r"(?=[\d+(A-Z])(?<![\p{L}\p{N}_])(?<!\d[./-])"
 _NUMBER_END = r"(?:(?=T\d\d:)|(?![\p{L}\p{N}_]|[./-]\d))"
 _ADDRESS_CHARS = r"[\p{L}\p{N}._%+-]"
 
@@ -104,6 +104,20 @@ def _card(value: Column, cipher: Feistel) -> Column:
     return F.when(_with_check_digit(payload) == _digits(value), pseudonym)
 
 
+def _bank_account(value: Column, cipher: Feistel) -> Column:
+    """An IBAN keeps its letters. Its digits change, and the two after the country are set to check out again."""
+
+    def with_check_digits(unchecked: Column) -> Column:
+        rotated = F.concat(F.substr(unchecked, F.lit(5)), F.left(unchecked, F.lit(2)))
+        numbers = F.transform(F.regexp_extract_all(rotated, F.lit(r"\w"), 0), lambda char: F.conv(char, 36, 10))
+        rest = F.aggregate(numbers, F.lit(0), lambda rest, number: F.concat_ws("", rest, number).cast("int") % 97)
+        return F.overlay(unchecked, F.format_string("%02d", 98 - rest * 100 % 97), 3)
+
+    account = F.substr(value, F.lit(5))
+    changed = F.concat(F.left(value, F.lit(4)), _refill(account, _permute_digits(cipher, "iban", _digits(account))))
+    return F.when(with_check_digits(value) == value, let(changed, with_check_digits))
+
+
 def _phone(value: Column, cipher: Feistel) -> Column:
     """The last ten digits change, so a number stays linked whether or not its country code is written."""
 
@@ -169,6 +183,7 @@ _YEAR = r"(?:19|20)\d\d"
 MAIL_ADDRESS = Format("email", rf"{_ADDRESS_CHARS}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,32}}\p{{L}}{{2,}}+", _mail_address)
 NUMBERS = (
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
+    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _bank_account),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Format("phone", r"(?:\+\d{1,3}[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\d){7,14}", _phone),
@@ -213,10 +228,10 @@ def pseudonymised(text: Column, cipher: Feistel) -> Column:
 def pseudonymise(docs: DataFrame, cipher: Feistel) -> DataFrame:
     """`docs` with personal data in `text` replaced, and a column `replaced` that lists the `(kind, pseudonym)`.
 
-    Covered are mail addresses, card numbers that pass the Luhn check, social security numbers, IPv4 addresses, phone
-    numbers, and numeric dates from 1900 to 2099. A candidate that fails validation stays, as does all other text.
-    The inverse cipher restores the values, except for the case of addresses, leading zeros of octets, and day-first
-    dates with slashes, whose pseudonyms may also read as month-first.
+    Covered are mail addresses, card numbers and IBANs with the right check digits, social security numbers, IPv4
+    addresses, phone numbers, and numeric dates from 1900 to 2099. A candidate that fails validation stays, as does
+    all other text. The inverse cipher restores the values, except for the case of addresses, leading zeros of
+    octets, and day-first dates with slashes, whose pseudonyms may also read as month-first.
 
     Every row is returned. A null text stays null and has nothing replaced, and a text of any length is read whole.
     Other columns pass through, except that `replaced` is overwritten.

@@ -14,7 +14,7 @@ from quintrel.llm.calibration import Calibration, calibrate, sigmoid
 from quintrel.llm.documents import whole_row, whole_text
 from quintrel.llm.hashing import ngram_hashes, word_hashes
 from quintrel.runtime.sizing import shuffle_width, spread
-from quintrel.runtime.workspace import materialize, materialize_measured, release
+from quintrel.runtime.workspace import materialize_measured, release
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -92,7 +92,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_documents: int =
     one half, and only the fixed rules reject.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"))
-    drawn = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(uniform_draw("doc_id")).limit(max_documents)
+    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    drawn = present.orderBy(uniform_draw("doc_id")).limit(max_documents)
     sample = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     sample, measured = materialize_measured(
         sample.select("text", "label", (uniform_draw("text") >= CALIBRATION_SHARE).alias("fitted")).distinct(),

@@ -130,8 +130,8 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], token_rules: Da
     urls = pages.select("url").distinct().withColumn("held", url_tokens(F.col("url")))
     best = _matches(urls, token_rules).groupBy("url").agg(F.max(F.struct("confidence", "tokens")).alias("mined"))
     host, path, _ = url_parts(F.col("url"))
-    judged = lookup_join(pages.select("page_id", "url"), best, "url").withColumn("site", site_rule(F.col("url"), site_rules))
-    return judged.select(
+    judged = lookup_join(pages.select("page_id", "url"), best, "url")
+    return judged.withColumn("site", site_rule(F.col("url"), site_rules)).select(
         "page_id",
         host.alias("host"),
         path.alias("path"),

@@ -43,7 +43,7 @@ def test_no_text_can_forge_a_control_string_even_across_parts(table):
     pieces = [*template.controls, "<", "[", "\\", "/s>", "INST]", "|im_end|>", "|image|>", "$1", "\n", "é"]
     said = [draw.choices(pieces, k=draw.randint(0, 8)) for _ in range(300)]
     rows = [(number, 0, "assistant", list(map(text, parts))) for number, parts in enumerate(said)]
-    rows += [(number, 1, "".join(parts), [None, text(None)] if number % 2 else None) for number, parts in enumerate(said)]
+    rows += [(row, 1, "".join(parts), [None, text(None)] if row % 2 else None) for row, parts in enumerate(said)]
     for row in read_conversations(format_conversations(table(rows, TYPED_TURNS))).collect():
         whole = "".join(said[row.conv_id])
         assert rows_of(row.turns) == [("assistant", whole), (whole, "")] and row.loss_text == whole
@@ -62,5 +62,13 @@ def test_digests_match_sql_on_sample_and_odd_rows(spark, tmp_path):
     assert "Python" not in plan_of(digests)
 
 
+def test_sections_of_a_long_conversation_join_up_to_the_whole(table):
+    turns = table([(1, turn, "assistant", [text(f"turn {turn}")]) for turn in range(250)], TYPED_TURNS)
+    whole = read_conversations(format_conversations(turns)).first()
+    sections = read_conversations(format_conversations(turns, section_turns=100)).orderBy("section").collect()
+    assert [len(section.turns) for section in sections] == [100, 100, 50]
+    assert all("".join(section[name] for section in sections) == whole[name] for name in ("text", "loss_text"))
+
+
 def test_no_turns_give_no_conversations(table):
     assert read_conversations(format_conversations(table([], TYPED_TURNS))).isEmpty()

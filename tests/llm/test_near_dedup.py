@@ -86,7 +86,7 @@ def test_a_huge_group_of_similar_items_costs_linear_work_in_small_tiles(spark):
 
         return similar
 
-    members = spark.range(5000).selectExpr("0L AS group", "id AS node", "if(id IN (7, 4000), 'rare', 'usual') AS payload")
+    members = spark.range(5000).selectExpr("0L AS group", "id AS node", "string(id IN (7, 4000)) AS payload")
     classes = similarity_classes(members, matcher, TileSize(rows=100))
     assert_same_rows(classes.groupBy("root").count(), [(0, 4998), (7, 2)])
     assert comparisons.value < 10 * 5000

@@ -17,6 +17,7 @@ CIPHER = Feistel("test key")
 VALUES = {
     "card": [["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"], ["3782 822463 10005"]],
     "phone": [["+1 (212) 555-0100", "212-555-0100", "212.555.0100"], ["+44 20 7946 0958"]],
+    "iban": [["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"], ["DE89 3704 0044 0532 0130 00"]],
     "ssn": [["078-05-1120"], ["899-99-9999"]],
     "ip": [["192.0.2.1"], ["255.255.255.255"]],
     "email": [["jo.doe+1@mail.example.com", "Jo.Doe+1@Mail.Example.COM"], ["zoë@example.org"]],
@@ -24,6 +25,7 @@ VALUES = {
 }
 LOOK_ALIKES = [
     "4111111111111112",
+    "GB83WEST12345698765432 AB12 ONLY CAPS HERE",
     "0.4111111111111111",
     "id4111111111111111",
     "666-05-1120 000-05-1120 078-00-1120",
@@ -42,8 +44,8 @@ def passes_luhn(number):
 
 def meaning(kind, value):
     if kind == "date":
-        layouts = {"9999-99-99": "%Y-%m-%d", "9999/99/99": "%Y/%m/%d", "99.99.9999": "%d.%m.%Y", "99/99/9999": "%m/%d/%Y"}
-        return datetime.strptime(value, layouts[layout(value)])
+        layouts = {"9999-": "%Y-%m-%d", "9999/": "%Y/%m/%d", "99.99": "%d.%m.%Y", "99/99": "%m/%d/%Y"}
+        return datetime.strptime(value, layouts[layout(value)[:5]])
     return ipaddress.ip_address(value) if kind == "ip" else value if kind == "email" else re.sub(r"\D", "", value)[-10:]
 
 

@@ -27,7 +27,8 @@ def test_counts_and_base_rules_match_sql(spark, tmp_path):
 def test_classifier_is_accurate_and_calibrated_on_unseen_documents(spark):
     docs, labels = (read_table(spark, sample_folder("sf0.1"), name) for name in ("documents", "labels"))
     model = train_quality_model(docs, labels.where("doc_id % 4 != 0"), max_documents=2000)
-    judged = judge_quality(docs.where("doc_id % 4 = 0"), model).where("NOT base_failed").join(labels, "doc_id").toPandas()
+    unseen = judge_quality(docs.where("doc_id % 4 = 0"), model).where("NOT base_failed")
+    judged = unseen.join(labels, "doc_id").toPandas()
     kept = judged.groupby("quality")["kept"].mean()
     assert kept[1] >= 0.995 and kept[0] <= 0.05
     assert np.mean((judged["score"] - judged["quality"]) ** 2) < 0.005

@@ -29,7 +29,8 @@ def base_spans(text):
         ("access", "(AKIA[A-Z0-9]+)", 16),
         ("hex", "([0-9a-f]+)", 32),
     ]
-    found = [(kind, *hit.span(1)) for kind, rule, least in kinds for hit in re.finditer(rule, text) if len(hit[1]) >= least]
+    matches = [(kind, hit, least) for kind, rule, least in kinds for hit in re.finditer(rule, text)]
+    found = [(kind, *hit.span(1)) for kind, hit, least in matches if len(hit[1]) >= least]
     return sorted(found, key=lambda span: span[1])
 
 
