@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quintrel.llm.documents import document_key, restored_columns, whole_row, whole_text
 from quintrel.llm.linking import TileSize, similarity_classes
-from quintrel.operators.joins import lookup_join
+from quintrel.operators.joins import narrow_to
 from quintrel.runtime.sizing import spread
 from quintrel.runtime.workspace import materialize, release, short_lived_shuffles
 
@@ -82,7 +82,7 @@ def edit_classes(lines: DataFrame, max_edits: int = MAX_EDITS, size: TileSize =
     probes = _keys(lines, _probe_positions(max_edits), max_edits)
     hits = materialize(probes.join(index, "group").where(F.col("node") != F.col("owner")))
     candidates = hits.select("group", F.explode(F.array("node", "owner")).alias("node")).distinct()
-    members = candidates.join(lines.select("node", F.col("line").alias("payload")), "node")
+    members = candidates.join(narrow_to(lines, candidates, "node").selectExpr("node", "line AS payload"), "node")
     release(index)
     classes = similarity_classes(members, partial(_edit_matcher, max_edits=max_edits), size)
     release(hits)
