@@ -3,7 +3,7 @@
 Such a tokenizer treats every word by itself, so each distinct word is encoded once and remembered.
 """
 
-import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +18,7 @@ from quintrel.llm.documents import slices, whole_text
 _BYTES_AT_ONCE = 8 * 2**20
 _WORDS_AT_ONCE = 4096
 _REMEMBERED_BYTES = 32 * 2**20
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 
 
 class WordTokenizer:
@@ -55,13 +56,41 @@ class WordTokenizer:
         return encode(whole_text(text))
 
 
+class _WordEncoder:
+    """Encodes single words. Normalising and splitting cost more than the merges, so plain words skip them.
+
+    A plain word is a run of Latin letters and at most one closing mark. The tokenizer itself is asked which letters
+    it keeps together, how it spells them, and which marks it always sets apart.
+    """
+
+    def __init__(self, definition: str):
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        self._merge = tokenizer.model.tokenize
+
+        def pieces(text: str) -> list[str]:
+            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+        spelt = {letter: "".join(pieces(letter)) for letter in _LATIN_LETTERS}
+        letters = [own for own in spelt if pieces(f"a{own}a") == [spelt["a"] + spelt[own] + spelt["a"]]]
+        marks = [mark for mark in ".,;:!?" if pieces(f"a{mark}") == pieces("a") + pieces(mark)]
+        self._spelling, self._mark_ids = str.maketrans(spelt), {mark: self._in_full(mark) for mark in ["", *marks]}
+        self._as_plain = re.compile(f"([{''.join(letters)}]+)({'|'.join(map(re.escape, self._mark_ids))})").fullmatch
+
+    def __call__(self, word: str) -> list[int]:
+        if plain := self._as_plain(word):
+            return [token.id for token in self._merge(plain[1].translate(self._spelling))] + self._mark_ids[plain[2]]
+        return self._in_full(word)
+
+    def _in_full(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
 class _WordMemory:
     """The ids of the words met first, up to a fixed number of bytes. Frequent words are met early."""
 
     def __init__(self, definition: str, id_type: np.dtype):
-        # Spark already runs one task on each core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.encode = _WordEncoder(definition)
         self.words, self.encoded = pa.array([], pa.string()), pa.array([], pa.list_(pa.from_numpy_dtype(id_type)))
 
     def ids(self, words: pa.Array) -> pa.ListArray:
@@ -71,12 +100,9 @@ class _WordMemory:
         known[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
         new = words.filter(known < 0)
         known[known < 0] = len(self.words) + np.arange(len(new))
-        parts = [self._encode(new[start : start + _WORDS_AT_ONCE]) for start in range(0, len(new), _WORDS_AT_ONCE)]
-        encoded = pa.concat_arrays([self.encoded, *parts])
+        parts = (new[start : start + _WORDS_AT_ONCE].to_numpy(False) for start in range(0, len(new), _WORDS_AT_ONCE))
+        added = [pa.array(map(self.encode, part), self.encoded.type) for part in parts]
+        encoded = pa.concat_arrays([self.encoded, *added])
         if self.words.nbytes + self.encoded.nbytes < _REMEMBERED_BYTES:
             self.words, self.encoded = pa.concat_arrays([self.words, new.cast(pa.string())]), encoded
         return encoded.take(known)
-
-    def _encode(self, words: pa.Array) -> pa.ListArray:
-        encodings = self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self.encoded.type)

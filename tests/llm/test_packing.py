@@ -1,9 +1,10 @@
-import math
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quintrel.llm.packing import Bm25, InvertedIndex, fill_windows, pack_documents, sequence_pieces
@@ -68,13 +69,23 @@ def test_index_scores_are_bm25_and_neighbours_come_best_first():
     def score(ids):
         counts = Counter(ids.tolist())
         damping = 1.2 * (0.25 + 0.75 * len(ids) / 10)
-        return math.fsum(idf[term] * counts[term] * 2.2 / (counts[term] + damping) for term in set(documents[0].tolist()))
+        return sum(idf[term] * counts[term] * 2.2 / (counts[term] + damping) for term in set(documents[0].tolist()))
 
     np.testing.assert_allclose(index.scores(0), list(map(score, documents)), rtol=1e-6)
     (window,) = fill_windows(list(map(len, documents)), index, 1000)
     assert [piece[0] for piece in window] == [0, *sorted(range(1, 12), key=lambda other: -score(documents[other]))]
 
 
+def test_words_of_any_latin_letters_and_marks_get_the_ids_of_the_library(table, tokenizer):
+    draw, library = random.Random(0), Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    chars = [*map(chr, range(0x200)), *"  .,!'s\u0301" * 10]
+    texts = ["".join(draw.choices(chars, k=300)) for _ in range(300)]
+    encoded = table(zip(texts), "text string").select("text", tokenizer.encode(F.col("text"), 1))
+    for text, ids in rows_of(encoded):
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, tokenizer.id_type).tolist() == [*expected, 1]
+
+
 def test_a_tokenizer_that_encodes_white_space_is_refused(spark):
     with pytest.raises(ValueError, match="white space"):
         WordTokenizer(spark, tokenizer_file("byte_bpe_50k.json"))
