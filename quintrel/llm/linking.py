@@ -3,9 +3,9 @@
 A task receives a tile, which is a bounded part of one group. It searches the tile's similarity graph, comparing an
 item only with those not reached yet, and returns one link for each item that it reached.
 
-A group too large for one tile is cut into blocks that all receive the same leader. Where the group is a family of
-copies, nearly all members connect to the leader there, in linear time. Only the others are then compared with the
-whole group, tile by tile. So no link that would join two classes is ever missed.
+A group too large for one tile is cut into blocks that all receive the same few leaders. Where the group is a family
+of copies, nearly all members connect to one leader there, in linear time. Only the others, the stragglers, are then
+compared with the whole group, tile by tile. So no link that would join two classes is ever missed.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quintrel.functions.sampling import uniform_draw
 from quintrel.operators.graph.components import component_roots
 from quintrel.operators.joins import lookup_join
 from quintrel.runtime.sizing import shuffle_width
@@ -27,7 +28,8 @@ from quintrel.runtime.workspace import materialize, release
 Matcher = Callable[[list], Callable[[int, np.ndarray], np.ndarray]]
 
 # In a block every member meets every other. In a tile of stragglers, only members of different sides meet.
-_BLOCK, _LEADER, _STRAGGLER = 0, -1, 1
+_LEADER, _MEMBER, _STRAGGLER = range(3)
+_LEADERS = 8
 _LINKS_PER_BATCH = 50_000
 
 
@@ -38,6 +40,10 @@ class TileSize:
     rows: int = 1024
     bytes: int = 2 * 2**20
 
+    def blocks(self) -> Column:
+        """An aggregate: how many blocks some members fill."""
+        return F.least(F.ceil(F.greatest(F.count("*") / self.rows, F.sum("bytes") / self.bytes)), F.count("*"))
+
 
 def similarity_classes(members: DataFrame, matcher: Matcher, size: TileSize = TileSize()) -> DataFrame:
     """`(node, root)` for every node that is similar to another one of a common group; `root` names its class.
@@ -46,43 +52,48 @@ def similarity_classes(members: DataFrame, matcher: Matcher, size: TileSize = Ti
     A node may be in many groups. Classes are closed under similarity, and `root` is the least node of a class.
     """
     members = materialize(members.select("group", "node", "payload", F.octet_length("payload").alias("bytes")))
-    load = F.greatest(F.count("*") / size.rows, F.sum("bytes") / size.bytes)
-    large = materialize(
-        members.groupBy("group")
-        .agg(F.least(F.ceil(load), F.count("*")).alias("blocks"), F.min_by("node", _draw(1)).alias("leader"))
-        .where(F.col("blocks") > 1)
-    )
+    sizes = members.groupBy("group").agg(size.blocks().alias("blocks"), F.count("*").alias("size"))
+    large = materialize(sizes.where(F.col("blocks") > 1))
     placed = lookup_join(members, large, "group")
-    own_block = F.pmod(_draw(2), F.coalesce("blocks", F.lit(1)))
-    all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
-    leads = F.col("node").eqNullSafe(F.col("leader"))
-
-    in_blocks = _tiles(
-        placed,
-        row=F.lit(0),
-        column=F.explode(F.when(leads, all_blocks).otherwise(F.array(own_block))),
-        side=F.when(leads, _LEADER).otherwise(_BLOCK),
-    )
+    leads = uniform_draw("group", "node") * F.col("size") < _LEADERS
+    blocks = F.when(leads, _every("blocks")).otherwise(F.array(_own("blocks")))
+    in_blocks = _tiles(placed, F.lit(0), F.explode(blocks), F.when(leads, _LEADER).otherwise(_MEMBER))
     reached = materialize(_search_tiles(in_blocks, matcher, across=False))
     links = reached.select("node", "root")
 
-    apart = lookup_join(reached, large, "group", "inner").where(F.col("root") != F.col("leader"))
-    stragglers = materialize(apart.select("group", "node"))
-    if not stragglers.isEmpty():
-        left = placed.join(stragglers, ["group", "node"], "left_semi")
-        right = lookup_join(placed, stragglers.select("group").distinct(), "group", "left_semi")
-        in_tiles = _tiles(left, own_block, F.explode(all_blocks), F.lit(_STRAGGLER)).unionByName(
-            _tiles(right, F.explode(all_blocks), own_block, F.lit(_BLOCK))
-        )
-        links = links.unionByName(_search_tiles(in_tiles, matcher, across=True).select("node", "root"))
+    if not large.isEmpty():
+        stragglers = _outside_largest_class(lookup_join(reached, large, "group", "left_semi"))
+        stragglers = materialize(placed.where(F.col("blocks") > 1).join(stragglers, ["group", "node"], "left_semi"))
+        if not stragglers.isEmpty():
+            links = links.unionByName(_straggler_links(stragglers, placed, matcher, size))
 
     roots = component_roots(links.where(F.col("node") != F.col("root")))
-    release(members, large, reached, stragglers)
+    release(members, large, reached)
     return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
 
 
-def _draw(seed: int) -> Column:
-    return F.xxhash64("group", "node", F.lit(seed))
+def _outside_largest_class(reached: DataFrame) -> DataFrame:
+    largest = reached.groupBy("group", "root").count().groupBy("group").agg(F.max_by("root", "count").alias("largest"))
+    compared = lookup_join(reached, materialize(largest), "group")
+    return compared.where(F.col("root") != F.col("largest")).select("group", "node")
+
+
+def _straggler_links(stragglers: DataFrame, members: DataFrame, matcher: Matcher, size: TileSize) -> DataFrame:
+    """A group's tiles have a row for each block of its stragglers, and a column for each block of all members."""
+    heights = materialize(stragglers.groupBy("group").agg(size.blocks().alias("rows")))
+    stragglers, members = (lookup_join(side, heights, "group", "inner") for side in (stragglers, members))
+    tiles = _tiles(stragglers, _own("rows"), F.explode(_every("blocks")), F.lit(_STRAGGLER)).unionByName(
+        _tiles(members, F.explode(_every("rows")), _own("blocks"), F.lit(_MEMBER))
+    )
+    return _search_tiles(tiles, matcher, across=True).select("node", "root")
+
+
+def _own(parts: str) -> Column:
+    return F.pmod(F.xxhash64("group", "node"), F.coalesce(parts, F.lit(1)))
+
+
+def _every(parts: str) -> Column:
+    return F.sequence(F.lit(0), F.col(parts) - 1)
 
 
 def _tiles(members: DataFrame, row: Column, column: Column, side: Column) -> DataFrame:
@@ -90,7 +101,7 @@ def _tiles(members: DataFrame, row: Column, column: Column, side: Column) -> Dat
 
 
 def _search_tiles(tiles: DataFrame, matcher: Matcher, across: bool) -> DataFrame:
-    """`(group, node, root)`: the first node of the tile that each node is connected with. A leader comes first."""
+    """`(group, node, root)`: the first node of the tile that each node is connected with. Leaders come first."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int]]:
         rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
@@ -106,7 +117,7 @@ def _search_tiles(tiles: DataFrame, matcher: Matcher, across: bool) -> DataFrame
             yield pa.record_batch(list(np.array(found, np.int64).T), ["group", "node", "root"])
 
     tile = ["group", "row", "column"]
-    gathered = tiles.repartition(shuffle_width(tiles.sparkSession), *tile).sortWithinPartitions(*tile, "side")
+    gathered = tiles.repartition(shuffle_width(tiles.sparkSession), *tile).sortWithinPartitions(*tile, "side", "node")
     return gathered.mapInArrow(search, "group bigint, node bigint, root bigint")
 
 

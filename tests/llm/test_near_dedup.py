@@ -74,11 +74,12 @@ def test_one_row_of_each_class_stays_with_all_its_columns(table):
 
 
 def test_a_huge_group_of_similar_items_costs_linear_work_in_small_tiles(spark):
-    comparisons = spark.sparkContext.accumulator(0)
+    comparisons, shipped = (spark.sparkContext.accumulator(0) for _ in range(2))
 
     def matcher(payloads):
         if len(payloads) > 300:
             raise MemoryError("the tile is too large")
+        shipped.add(len(payloads))
 
         def similar(position, others):
             comparisons.add(len(others))
@@ -89,4 +90,4 @@ def test_a_huge_group_of_similar_items_costs_linear_work_in_small_tiles(spark):
     members = spark.range(5000).selectExpr("0L AS group", "id AS node", "string(id IN (7, 4000)) AS payload")
     classes = similarity_classes(members, matcher, TileSize(rows=100))
     assert_same_rows(classes.groupBy("root").count(), [(0, 4998), (7, 2)])
-    assert comparisons.value < 10 * 5000
+    assert comparisons.value < 10 * 5000 and shipped.value < 3 * 5000
