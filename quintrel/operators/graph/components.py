@@ -34,20 +34,20 @@ def component_roots(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> Dat
         if held:
             yield _stars(held)
 
-    def contract(links: DataFrame) -> DataFrame:
+    def as_stars(links: DataFrame) -> DataFrame:
         return links.mapInArrow(to_stars, links.schema)
 
-    links, count = materialize_counted(contract(edges.toDF("node", "root")))
+    links, count = materialize_counted(as_stars(edges.toDF("node", "root")))
     while count > edges_at_once:
-        stars = materialize(contract(links.repartition("node").sortWithinPartitions("node")))
+        stars = materialize(as_stars(links.repartition("node").sortWithinPartitions("node")))
         release(links)
         if _is_star_forest(stars):
             return stars
         parents = materialize(stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above")))
         raised = lookup_join(stars, parents, "root").select("node", F.coalesce("above", "root").alias("root"))
-        links, count = materialize_counted(contract(raised))
+        links, count = materialize_counted(as_stars(raised))
         release(stars, parents)
-    stars = materialize(contract(links.coalesce(1)))
+    stars = materialize(as_stars(links.coalesce(1)))
     release(links)
     return stars
 

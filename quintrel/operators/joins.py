@@ -68,7 +68,7 @@ def narrow_to(facts: DataFrame, wanted: DataFrame, key: str, words: int = FILTER
     The keys are broadcast as a Bloom filter of at most `words` longs, so wide rows that nobody wants are never
     shuffled. Beyond some twenty keys to a word, the filter fills up and merely saves less.
     """
-    key_hash = F.xxhash64(F.col(key).cast(facts.schema[key].dataType))
+    key_hash = F.xxhash64(F.col(key).cast(dict(facts.dtypes)[key]))
     word = F.pmod(key_hash, F.lit(words))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key_hash, F.lit(probe))) for probe in range(3))
     mask = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

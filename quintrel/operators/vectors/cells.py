@@ -89,7 +89,7 @@ class CellIndex:
     def inner_pivots(self, points: DataFrame, group_rows: int) -> DataFrame:
         """A second level of pivots, one for about `group_rows` of some `points`, as a table of such points itself.
 
-        Each is a k-means centre within a tile of one cell, so neither the driver nor a task holds more than a tile.
+        Each is a k-means centre within a tile of one cell, so no process ever holds more than a tile.
         """
         width, share = self.width, min(SAMPLE_PER_CELL / group_rows, 1)
 
