@@ -18,7 +18,6 @@ from quintrel.operators.joins import lookup_join
 from quintrel.runtime.sizing import literal_table, shuffle_width
 from quintrel.runtime.workspace import materialize, materialize_counted, release
 
-TOKEN_RULES = "tokens array<string>, anchor string, confidence double, support double"
 # Tokens always carry the part of the URL that they come from, so none can equal this item.
 _BLOCKED = "blocked"
 
@@ -36,7 +35,7 @@ class Mining:
     """A rule must be right for `min_support` of all labelled URLs, for `min_urls` of them, and `min_confidence` often.
 
     FP-growth lists every subset of a frequent combination, which is exponential in the length of a common URL. So a
-    labelled URL takes part with its `tokens_per_url` most suspect frequent tokens. Matching uses all tokens.
+    labelled URL proposes rules with its `tokens_per_url` most suspect frequent tokens. Scoring and matching use all.
     """
 
     min_support: float = 0.002
@@ -78,21 +77,33 @@ def site_rule(url: Column, rules: Sequence[SiteRule]) -> Column:
 
 
 def mine_token_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """`TOKEN_RULES` from all rows `(url, blocked)`. A rule that contains a shorter one adds nothing and is left out.
+    """`(tokens, anchor, confidence, support)` from all rows `(url, blocked)`, without rules that hold a shorter one.
 
-    `anchor` is the rule's rarest token, under which it is indexed. A URL counts once, as blocked if any of its rows
-    says so. Null labels are ignored, and without blocked URLs there are no rules.
+    `anchor` is the rule's rarest token, under which it is indexed. Confidence and support are counted over all tokens
+    of all labelled URLs. A URL counts once, as blocked if any of its rows says so. Null labels are ignored, and
+    without blocked URLs there are no rules.
     """
-    spark = labelled.sparkSession
     urls = labelled.dropna(subset="blocked").groupBy("url").agg(F.max("blocked").alias("blocked"))
-    urls, total = materialize_counted(urls)
-    least = max(math.ceil(mining.min_support * total), mining.min_urls)
-    mentions = urls.select("url", "blocked", F.explode(url_tokens(F.col("url"))).alias("token"))
+    urls, total = materialize_counted(urls.withColumn("held", url_tokens(F.col("url"))))
+    proposed = _propose(urls, max(math.ceil(mining.min_support * total), mining.min_urls), mining)
+
+    hits = F.count_if("blocked")
+    scores = (hits / F.count("*")).alias("confidence"), F.try_divide(hits, F.lit(total)).alias("support")
+    scored = _matches(urls, proposed).groupBy("tokens", "anchor").agg(*scores)
+    confident = materialize(scored.where(F.col("confidence") >= mining.min_confidence))
+    longer = _matches(confident.selectExpr("tokens AS held"), confident).where(F.col("held") != F.col("tokens"))
+    rules = materialize(confident.join(longer.selectExpr("held AS tokens"), "tokens", "left_anti"))
+    release(urls, proposed, confident)
+    return rules
+
+
+def _propose(urls: DataFrame, least: int, mining: Mining) -> DataFrame:
+    """`(tokens, anchor)` of the association rules that conclude 'blocked' and hold for `least` URLs or more."""
+    spark, mentions = urls.sparkSession, urls.select("url", "blocked", F.explode("held").alias("token"))
     counts = mentions.groupBy("token").agg(F.count("*").alias("urls"), F.count_if("blocked").alias("hits"))
     frequent, distinct = materialize_counted(counts.where(F.col("hits") >= least))
     if not distinct:
-        release(urls, frequent)
-        return literal_table(spark, [], TOKEN_RULES)
+        return literal_table(spark, [], "tokens array<string>, anchor string")
 
     ranked = F.sort_array(F.collect_list(F.struct(F.col("hits") / F.col("urls"), "token")), asc=False)
     label = F.array_compact(F.array(F.when(F.col("blocked"), _BLOCKED)))
@@ -100,22 +111,14 @@ def mine_token_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
     baskets = lookup_join(mentions, frequent, "token", "inner").groupBy("url", "blocked").agg(items).select("items")
     baskets, size = materialize_counted(baskets)
     miner = FPGrowth(minSupport=(least - 0.5) / size, minConfidence=mining.min_confidence)
-    found = miner.setNumPartitions(shuffle_width(spark)).fit(baskets).associationRules
-    found = materialize(
-        found.where((F.col("consequent")[0] == _BLOCKED) & (F.size("antecedent") <= mining.max_tokens)).select(
-            F.sort_array("antecedent").alias("tokens"), "confidence", (F.col("support") * size / total).alias("support")
-        )
-    )
-    indexed = materialize(
-        lookup_join(found.withColumn("token", F.explode("tokens")), frequent, "token")
-        .groupBy("tokens", "confidence", "support")
-        .agg(F.min(F.struct("urls", "token"))["token"].alias("anchor"))
-    )
-    longer = _matches(indexed.select(F.col("tokens").alias("held")), indexed).where(F.col("held") != F.col("tokens"))
-    minimal = indexed.join(longer.select(F.col("held").alias("tokens")), "tokens", "left_anti")
-    rules = materialize(minimal.select("tokens", "anchor", "confidence", "support"))
-    release(urls, frequent, baskets, found, indexed)
-    return rules
+    mined = miner.setNumPartitions(shuffle_width(spark)).fit(baskets).associationRules
+    blocking = mined.where((F.col("consequent")[0] == _BLOCKED) & (F.size("antecedent") <= mining.max_tokens))
+
+    parts = materialize(blocking.selectExpr("sort_array(antecedent) AS tokens", "explode(antecedent) AS token"))
+    rarest = F.min(F.struct("urls", "token"))["token"].alias("anchor")
+    proposed = materialize(lookup_join(parts, frequent, "token").groupBy("tokens").agg(rarest))
+    release(frequent, baskets, parts)
+    return proposed
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], token_rules: DataFrame) -> DataFrame:
