@@ -22,7 +22,7 @@ from quintrel.llm.documents import document_key, whole_row, whole_text
 from quintrel.llm.hashing import mix
 from quintrel.llm.linking import TileSize, similarity_classes
 from quintrel.llm.probminhash import Shingles, probability_jaccard, signature, weighted_shingles
-from quintrel.operators.joins import lookup_join
+from quintrel.operators.joins import lookup_join, narrow_to
 from quintrel.runtime.sizing import spread
 from quintrel.runtime.workspace import materialize, release, short_lived_shuffles
 
@@ -90,14 +90,15 @@ def _classes(docs: DataFrame, similarity: Similarity, size: TileSize) -> DataFra
         nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
         families = _candidate_families(nodes, similarity, size).join(nodes.select("node", "doc"), "node")
-        members = families.join(texts, "doc").select(F.col("root").alias("group"), "node", "text").distinct()
+        families = materialize(families.withColumnRenamed("root", "group"))
+        payloads = narrow_to(texts, families, "doc").toDF("doc", "payload").dropDuplicates(["doc"])
         verify = partial(_exact_matcher, similarity=similarity)
-        linked = similarity_classes(members.withColumnRenamed("text", "payload"), verify, size)
+        linked = similarity_classes(families.join(payloads, "doc"), verify, size)
 
         roots = nodes.join(linked, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("root"))
         placed = lookup_join(sketches.select("doc", "fingerprint"), roots, "fingerprint")
         placed = materialize(placed.select("doc", "root").distinct())
-        release(sketches, nodes)
+        release(sketches, nodes, families)
         summaries = placed.groupBy("root").agg(F.min("doc").alias("first"), F.count("*").alias("class_size"))
         return lookup_join(placed, summaries, "root")
 
