@@ -24,6 +24,8 @@ from quintrel.runtime.workspace import materialize_measured
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 SHARD_TOKENS = 2**20
+# Choosing a neighbour looks at every document of a shard, so very short documents make smaller shards.
+SHARD_DOCUMENTS = 2**15
 QUERY_TERMS = 32
 ID_BYTES = 4
 
@@ -108,7 +110,7 @@ def pack_documents(
         return pa.table(list(zip(*sequences)), layout)
 
     # The id joins the hash, so a large group of copies spreads over all shards.
-    shards = max(math.ceil(tokens / shard_tokens), 1)
+    shards = math.ceil(max(tokens / shard_tokens, documents / SHARD_DOCUMENTS, 1))
     dealt = encoded.select("doc_id", "ids", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(shards)).alias("shard"))
     return dealt.repartition(shuffle_width(docs.sparkSession), "shard").groupBy("shard").applyInArrow(pack, SEQUENCES)
 
