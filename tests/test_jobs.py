@@ -87,7 +87,7 @@ def test_flight_job_passes_unknown_columns_through(spark, command, as_csv, odd_f
     write_csv(read_table(spark, odd_folder, "flight_delays").withColumn("gate.note", F.lit(" x ")), f"{tmp_path}/wide")
     sources = {"airports": as_csv("airports"), "fallback": as_csv("airports_fallback")}
     command("clean-flights", "--line-breaks", delays=f"{tmp_path}/wide", **sources, output=output)
-    cleaned = read_csv(spark, output)
+    cleaned = read_csv(spark, output, line_breaks=True)
     assert rows_of(cleaned.select("`gate.note`").distinct()) == [(" x ",)]
     as_text = f"SELECT COLUMNS(*)::VARCHAR FROM ({plain_sql('flights', 'located_flight_delays')})"
     assert_same_rows(cleaned.drop("gate.note"), run_sql(as_text, odd_folder))
