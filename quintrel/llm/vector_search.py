@@ -22,7 +22,7 @@ from quintrel.runtime.workspace import materialize, measure
 
 # Node i stands for the rows ids[id_starts[i]:id_starts[i + 1]], which all have the same vector.
 INDEX = (
-    "shard bigint, ids array<bigint>, id_starts array<bigint>, vectors array<double>, "
+    "shard int, ids array<bigint>, id_starts array<bigint>, vectors array<double>, "
     "layer_sizes array<int>, layer_widths array<int>, neighbours array<int>"
 )
 _QUERIES_AT_ONCE = 256
@@ -60,7 +60,8 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
         arrays = members[:, 1], starts, distinct[shuffled].ravel(), *graph.flat()
         return pa.table([[key[0].as_py()], *([np.ascontiguousarray(values)] for values in arrays)], layout)
 
-    dealt = rows.withColumn("shard", _deal(shards)).repartition(shuffle_width(vectors.sparkSession), "shard")
+    tasks = min(shards, shuffle_width(vectors.sparkSession))
+    dealt = rows.withColumn("shard", _deal(shards)).repartitionById(tasks, "shard")
     return materialize(dealt.groupBy("shard").applyInArrow(build, INDEX))
 
 
@@ -71,33 +72,33 @@ def search_index(
 
     Scores are exact inner products in double precision, and ties go to the smaller `vec_id`. Only `usable_vectors`
     are asked, and where lengths differ the missing components are zero. An id that occurs in several rows, indexed
-    or asked, counts once with its best score. Other columns are ignored. A shard of at most `beam` distinct vectors
+    or asked, counts once with its best score. Other columns are ignored. A shard that is much smaller than `beam`
     is searched in full, so a small table gives all its candidates and an empty one no rows.
     """
     asked = usable_vectors(queries)
     blocks = max(math.ceil(asked.count() / block_rows), 1)
-    last_shard = measure(index, last=F.zeroifnull(F.max("shard")))["last"]
+    shards = measure(index, last=F.zeroifnull(F.max("shard")))["last"] + 1
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         hits = _search_shard(shard, block, count, max(beam, count + 1)) if shard.num_rows and block.num_rows else []
         columns = zip((np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)), *hits)
-        return pa.table(list(map(np.concatenate, columns)), ["query_id", "vec_id", "score"])
+        found = pa.table(list(map(np.concatenate, columns)), ["query_id", "vec_id", "score"])
+        return found.group_by(["query_id", "vec_id"]).aggregate([("score", "max")]).rename_columns(found.column_names)
 
-    visited = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long"))))
+    visited = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     visits = asked.withColumn("block", _deal(blocks))
-    visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard).cast("long"))))
+    visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     visited, visits = (
         side.repartition(shuffle_width(index.sparkSession), "shard", "block").groupBy("shard", "block")
         for side in (visited, visits)
     )
     hits = visited.cogroup(visits).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    pairs = hits.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    best = top_per_group(pairs, ["query_id"], [F.desc("score"), "vec_id"], count)
+    best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], count)
     return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _deal(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
 
 
 def _matrix(embeddings: pa.ChunkedArray, width: int = 0) -> np.ndarray:
