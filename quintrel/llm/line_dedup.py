@@ -4,10 +4,14 @@ Near repeats come from a segment-partition join (Li, Deng, Wang and Feng 2011).
 segments keeps one of them intact under `max_edits` edits, at almost the same position. So every line is indexed by
 its segments, and probes the indexes of its own and slightly shorter lengths with the few substrings that could be
 such a segment. Lines that meet under a key are verified by a banded bit-parallel edit distance.
+
+Lines filled in from one template all share the segments of its fixed wording. The argument holds wherever the cuts
+lie, so the lines of such a crowded key are joined again, with cuts that give each segment a part of what varies.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -15,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintrel.llm.documents import document_key, restored_columns, whole_row, whole_text
-from quintrel.llm.linking import TileSize, similarity_classes
+from quintrel.llm.linking import Splitter, TileSize, similarity_classes
 from quintrel.operators.joins import narrow_to
 from quintrel.runtime.sizing import spread
 from quintrel.runtime.workspace import materialize, release, short_lived_shuffles
@@ -24,6 +28,12 @@ MAX_EDITS = 2
 # Shorter lines, such as 'Yes.' and 'No.', are only ever exact repeats.
 MIN_CHARS = 20
 _HISTOGRAM_BINS = 128
+# New cuts are worth another join if they leave less than this share of a group's pairs together.
+_WORTHWHILE_SHARE = 0.25
+_RECUTS = 3
+
+# Where the segment of some number starts in a line of some length. The one after the last starts at the line's end.
+Cuts = Callable[[Column, int], Column]
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -74,19 +84,56 @@ def _surviving_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFra
 
 def edit_classes(lines: DataFrame, max_edits: int = MAX_EDITS, size: TileSize = TileSize()) -> DataFrame:
     """`(node, root)` for the rows `(node, line)` that are within `max_edits` of another; `root` names their class."""
+
+    def even_cuts(length: Column, segment: int) -> Column:
+        return (length * segment / (max_edits + 1)).cast("int")
+
+    lines = lines.select("node", F.col("line").alias("payload"))
+    hits = _segment_join(lines.withColumn("group", F.lit(0)), even_cuts, max_edits)
+    candidates = _hit_members(hits)
+    members = candidates.join(narrow_to(lines, candidates, "node"), "node")
+    matcher = partial(_edit_matcher, max_edits=max_edits)
+    classes = similarity_classes(members, matcher, size, template_splitter(max_edits))
+    release(hits)
+    return classes
+
+
+def template_splitter(max_edits: int) -> Splitter:
+    """Joins the lines of a crowded key again. A plan lists where the segments start; the last ends with the line."""
+
+    def plan(lines: list[str], blocks: int) -> list[int] | None:
+        """Give each segment the same share of the information that tells the lines apart."""
+        if len(lines) < 2:
+            return None
+        length = min(map(len, lines))
+        chars = np.array([np.frombuffer(line[:length].encode("utf-32-le"), np.int32) for line in lines])
+        agree = chars[1:] == chars[:-1]
+        information = np.append(0, np.cumsum(-np.log(np.maximum(agree.mean(axis=0), 1 / len(chars)))))
+        shares = information[-1] * np.arange(max_edits + 1) / (max_edits + 1)
+        starts = np.abs(information - shares[:, None]).argmin(axis=1).tolist()
+        together = sum(agree[:, start:end].all(axis=1).mean() for start, end in pairwise([*starts, length]))
+        return starts if together < _WORTHWHILE_SHARE else None
+
+    def planned_cuts(length: Column, segment: int) -> Column:
+        return F.least(F.get("plan", segment), length).cast("int")
+
+    return Splitter(plan, lambda members: _hit_members(_segment_join(members, planned_cuts, max_edits)), _RECUTS)
+
+
+def _segment_join(lines: DataFrame, cuts: Cuts, max_edits: int) -> DataFrame:
+    """A stored table `(group, node, owner)` of the probes that find another line, the first one under their key."""
     own_segments = [(0, segment, 0) for segment in range(max_edits + 1)]
-    index = _keys(lines, own_segments, max_edits).groupBy("group").agg(F.min("node").alias("owner"))
-    index = materialize(index)
+    index = materialize(_keys(lines, own_segments, cuts).groupBy("group").agg(F.min("node").alias("owner")))
     # The index has one row for a key, so no pairs arise, and adaptive execution splits the probes of a hot key.
     # A line also probes for its own segments, which is how the other lines indexed under a key get here.
-    probes = _keys(lines, _probe_positions(max_edits), max_edits)
+    probes = _keys(lines, _probe_positions(max_edits), cuts)
     hits = materialize(probes.join(index, "group").where(F.col("node") != F.col("owner")))
-    candidates = hits.select("group", F.explode(F.array("node", "owner")).alias("node")).distinct()
-    members = candidates.join(narrow_to(lines, candidates, "node").selectExpr("node", "line AS payload"), "node")
     release(index)
-    classes = similarity_classes(members, partial(_edit_matcher, max_edits=max_edits), size)
-    release(hits)
-    return classes
+    return hits
+
+
+def _hit_members(hits: DataFrame) -> DataFrame:
+    return hits.select("group", F.explode(F.array("node", "owner")).alias("node")).distinct()
 
 
 def _probe_positions(max_edits: int) -> list[tuple[int, int, int]]:
@@ -104,15 +151,15 @@ def _probe_positions(max_edits: int) -> list[tuple[int, int, int]]:
     ]
 
 
-def _keys(lines: DataFrame, positions: Sequence[tuple[int, int, int]], max_edits: int) -> DataFrame:
-    """`(group, node)`: a hash of the indexed length, the segment's number and the substring at each position."""
+def _keys(lines: DataFrame, positions: Sequence[tuple[int, int, int]], cuts: Cuts) -> DataFrame:
+    """`(group, node)`: a hash of the former group, the indexed length, the segment's number and each substring."""
 
     def key(shorter: int, segment: int, shift: int) -> Column:
         length = F.col("length") - shorter
-        start, end = ((length * bound / (max_edits + 1)).cast("int") for bound in (segment, segment + 1))
-        return F.xxhash64(length, F.lit(segment), F.substring("line", start + shift + 1, end - start))
+        start, end = cuts(length, segment), cuts(length, segment + 1)
+        return F.xxhash64("group", length, F.lit(segment), F.substring("payload", start + shift + 1, end - start))
 
-    measured = lines.select("node", "line", F.length("line").cast("long").alias("length"))
+    measured = lines.withColumn("length", F.length("payload").cast("long"))
     keyed = measured.select("node", F.array(*[key(*position) for position in positions]).alias("keys"))
     return keyed.select(F.explode_outer("keys").alias("group"), "node")
 

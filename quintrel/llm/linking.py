@@ -6,6 +6,9 @@ item only with those not reached yet, and returns one link for each item that it
 A group too large for one tile is cut into blocks that all receive the same few leaders. Where the group is a family
 of copies, nearly all members connect to one leader there, in linear time. Only the others, the stragglers, are then
 compared with the whole group, tile by tile. So no link that would join two classes is ever missed.
+
+A large group may also hold different items that merely share some boilerplate, and these would all be stragglers.
+A `Splitter` replaces such a group by smaller ones, in which every similar pair still meets.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,9 +23,9 @@ from pyspark.sql import functions as F
 
 from quintrel.functions.sampling import uniform_draw
 from quintrel.operators.graph.components import component_roots
-from quintrel.operators.joins import lookup_join
+from quintrel.operators.joins import lookup_join, union_all
 from quintrel.runtime.sizing import shuffle_width
-from quintrel.runtime.workspace import materialize, release
+from quintrel.runtime.workspace import materialize, materialize_measured, release
 
 # Given the payloads of a tile, a matcher returns a test: which of some positions are similar to this one?
 Matcher = Callable[[list], Callable[[int, np.ndarray], np.ndarray]]
@@ -45,31 +48,77 @@ class TileSize:
         return F.least(F.ceil(F.greatest(F.count("*") / self.rows, F.sum("bytes") / self.bytes)), F.count("*"))
 
 
-def similarity_classes(members: DataFrame, matcher: Matcher, size: TileSize = TileSize()) -> DataFrame:
+@dataclass(frozen=True)
+class Splitter:
+    """How to divide a large group. A plan decides only what the search costs: no plan may lose a similar pair.
+
+    `plan` takes the payloads of one block and the group's number of blocks, and returns None to leave it whole.
+    `regroup` turns rows `(group, node, payload, plan)` into distinct new `(group, node)`. The new groups may be
+    divided again, `levels` times in all, and what is still large after that is searched in tiles.
+    """
+
+    plan: Callable[[list, int], list[int] | None]
+    regroup: Callable[[DataFrame], DataFrame]
+    levels: int = 1
+
+
+def similarity_classes(
+    members: DataFrame, matcher: Matcher, size: TileSize = TileSize(), splitter: Splitter | None = None
+) -> DataFrame:
     """`(node, root)` for every node that is similar to another one of a common group; `root` names its class.
 
     `members` has distinct rows `(group, node, payload)`: two longs, and the string or binary that `matcher` takes.
     A node may be in many groups. Classes are closed under similarity, and `root` is the least node of a class.
     """
-    members = materialize(members.select("group", "node", "payload", F.octet_length("payload").alias("bytes")))
-    sizes = members.groupBy("group").agg(size.blocks().alias("blocks"), F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("blocks") > 1))
+    links, stored = [], []
+    for levels_left in range(splitter.levels if splitter else 0, -1, -1):
+        members = materialize(members.select("group", "node", "payload", F.octet_length("payload").alias("bytes")))
+        sizes = members.groupBy("group").agg(size.blocks().alias("blocks"), F.count("*").alias("size"))
+        large, measured = materialize_measured(sizes.where(F.col("blocks") > 1), rows=F.zeroifnull(F.max("size")))
+        stored += [members, large]
+        if not levels_left or measured["rows"] <= size.rows:
+            break
+        plans = materialize(_plans(members, large.where(F.col("size") > size.rows), splitter.plan))
+        stored.append(plans)
+        if plans.isEmpty():
+            break
+        links.append(_links(lookup_join(members, plans, "group", "left_anti"), large, matcher, size))
+        divided = lookup_join(members, plans, "group", "inner")
+        members = splitter.regroup(divided).join(divided.select("node", "payload").dropDuplicates(["node"]), "node")
+    links.append(_links(members, large, matcher, size))
+    roots = component_roots(union_all(links).where(F.col("node") != F.col("root")).select("node", "root"))
+    release(*stored, *links)
+    return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
+
+
+def _plans(members: DataFrame, large: DataFrame, choose: Callable[[list, int], list[int] | None]) -> DataFrame:
+    """`(group, plan)` for the large groups that are worth dividing."""
+
+    def plan(block: pa.Table) -> pa.Table:
+        chosen = choose(block.sort_by("draw")["payload"].to_pylist(), block["blocks"][0].as_py())
+        return pa.table({"group": block["group"][:1], "plan": pa.array([chosen], pa.list_(pa.int32()))})
+
+    drawn = lookup_join(members, large, "group", "inner").withColumn("draw", uniform_draw("group", "node"))
+    blocks = drawn.where(F.col("draw") * F.col("blocks") < 1)
+    return blocks.groupBy("group").applyInArrow(plan, "group bigint, plan array<int>").dropna()
+
+
+def _links(members: DataFrame, large: DataFrame, matcher: Matcher, size: TileSize) -> DataFrame:
+    """A stored table `(group, node, root)` whose links connect all that is similar within a group."""
     placed = lookup_join(members, large, "group")
     leads = uniform_draw("group", "node") * F.col("size") < _LEADERS
     blocks = F.when(leads, _every("blocks")).otherwise(F.array(_own("blocks")))
     in_blocks = _tiles(placed, F.lit(0), F.explode(blocks), F.when(leads, _LEADER).otherwise(_MEMBER))
-    reached = materialize(_search_tiles(in_blocks, matcher, across=False))
-    links = reached.select("node", "root")
+    links = reached = materialize(_search_tiles(in_blocks, matcher, across=False))
 
     if not large.isEmpty():
         stragglers = _outside_largest_class(lookup_join(reached, large, "group", "left_semi"))
         stragglers = materialize(placed.where(F.col("blocks") > 1).join(stragglers, ["group", "node"], "left_semi"))
         if not stragglers.isEmpty():
-            links = links.unionByName(_straggler_links(stragglers, placed, matcher, size))
-
-    roots = component_roots(links.where(F.col("node") != F.col("root")))
-    release(members, large, reached)
-    return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
+            links = materialize(reached.unionByName(_straggler_links(stragglers, placed, matcher, size)))
+            release(reached)
+        release(stragglers)
+    return links
 
 
 def _outside_largest_class(reached: DataFrame) -> DataFrame:
@@ -85,7 +134,7 @@ def _straggler_links(stragglers: DataFrame, members: DataFrame, matcher: Matcher
     tiles = _tiles(stragglers, _own("rows"), F.explode(_every("blocks")), F.lit(_STRAGGLER)).unionByName(
         _tiles(members, F.explode(_every("rows")), _own("blocks"), F.lit(_MEMBER))
     )
-    return _search_tiles(tiles, matcher, across=True).select("node", "root")
+    return _search_tiles(tiles, matcher, across=True)
 
 
 def _own(parts: str) -> Column:

@@ -1,10 +1,13 @@
 import random
+from itertools import combinations
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from quintrel.llm.line_dedup import dedup_lines, edit_classes, within_edits
-from quintrel.llm.linking import TileSize
+from quintrel.llm.line_dedup import dedup_lines, edit_classes, template_splitter, within_edits
+from quintrel.llm.linking import TileSize, similarity_classes
 from quintrel.llm.queries import line_dedup
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, first_of_class, prose
 from tests.support import assert_same_rows, load_rows, sample_folder
@@ -41,6 +44,39 @@ def test_edit_join_finds_every_link_across_tiny_tiles(table):
     assert_same_rows(edit_classes(table(enumerate(lines), "node bigint, line string"), 3, TileSize(rows=4)), expected)
 
 
+def test_close_lines_still_meet_wherever_the_cuts_lie(table):
+    draw = random.Random(1)
+    lines = sorted({edited(prose(seed % 4, 4), draw.randint(0, 3), draw) for seed in range(200)})
+    close = [pair for pair in combinations(range(len(lines)), 2) if edit_distance(*(lines[n] for n in pair)) <= 2]
+    plans = [[0, 1, 2], [0, 0, 9], [0, 7, 8], [0, 15, 19], [0, 5, 500]]
+    rows = [(case, 1000 * case + n, line, plan) for case, plan in enumerate(plans) for n, line in enumerate(lines)]
+    members = template_splitter(2).regroup(table(rows, "group bigint, node bigint, payload string, plan array<int>"))
+    groups = dict(members.groupBy("node").agg(F.collect_set("group")).collect())
+    assert len(close) > 300
+    for first in range(0, 1000 * len(plans), 1000):
+        assert all(set(groups[first + one]) & set(groups[first + other]) for one, other in close)
+
+
+def test_lines_of_one_template_cost_linear_work(spark, table):
+    draw, comparisons = random.Random(2), spark.sparkContext.accumulator(0)
+    codes = [draw.randbytes(9).hex() for _ in range(3000)]
+    codes += [edited(code, 2, draw) for code in codes[:50]]
+    lines = [f"Order {code[:9]} has left our warehouse and will arrive as parcel {code[9:]}" for code in codes]
+    expected = [(node, node - 3000) for node in range(3000, 3050) if within_edits(lines[node], lines[node - 3000], 2)]
+
+    def matcher(payloads):
+        def similar(position, others):
+            comparisons.add(len(others))
+            return np.array([within_edits(payloads[position], payloads[other], 2) for other in others])
+
+        return similar
+
+    members = table([(0, *row) for row in enumerate(lines)], "group bigint, node bigint, payload string")
+    classes = similarity_classes(members, matcher, TileSize(rows=100), template_splitter(2))
+    assert_same_rows(classes.where("node != root"), expected)
+    assert len(expected) > 20 and comparisons.value < 3 * len(lines)
+
+
 def test_first_of_each_chain_stays_and_odd_rows_are_defined(table):
     footer, near, nearer = "All rights reserved, 2021.", "All rights reserved, 2034.", "All rights reserved 2034"
     rows = [
