@@ -18,16 +18,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quintrel.functions.binding import let
 from quintrel.llm.documents import document_key, whole_row, whole_text
 from quintrel.llm.hashing import mix
-from quintrel.llm.linking import TileSize, similarity_classes
+from quintrel.llm.linking import Splitter, TileSize, similarity_classes
 from quintrel.llm.probminhash import Shingles, probability_jaccard, signature, weighted_shingles
 from quintrel.operators.joins import lookup_join, narrow_to
 from quintrel.runtime.sizing import spread
 from quintrel.runtime.workspace import materialize, release, short_lived_shuffles
 
 # Sixteen bits of each register are kept; a chance agreement only adds a candidate.
-_REGISTER = np.dtype("<u2")
+_REGISTER = np.dtype(">u2")
 _ROUNDING = 1e-9
 _SHINGLES_PER_PRODUCT = 1024
 
@@ -128,17 +129,53 @@ def _candidate_families(nodes: DataFrame, similarity: Similarity, size: TileSize
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(similarity.bands)
     ]
     buckets = nodes.withColumn("bands", F.array(*bands)).select("node", F.explode_outer("bands").alias("group"))
-    shared = materialize(buckets.groupBy("group").count().where(F.col("count") > 1).select("group"))
+    shared = _shared_groups(buckets)
     signatures = nodes.select("node", F.col("signature").alias("payload"))
     members = lookup_join(buckets, shared, "group", "left_semi").join(signatures, "node")
-    families = similarity_classes(members, partial(_signature_matcher, similarity=similarity), size)
+    matcher = partial(_signature_matcher, similarity=similarity)
+    families = similarity_classes(members, matcher, size, boilerplate_splitter(similarity))
     release(shared)
     return families
 
 
+def boilerplate_splitter(similarity: Similarity) -> Splitter:
+    """Divides a bucket of different documents in which a passage that they all hold has won a whole band.
+
+    The plan is the usual value of each register, which stems from that passage. If two signatures differ in d
+    registers at most, the first unusual value that they share is among the first d + 1 of either (the prefix filter
+    of Chaudhuri, Ganti and Kaushik 2006). If they share none, neither has more than d, and all those stay together.
+    """
+    differences = math.floor(similarity.registers - similarity.least_agreement)
+
+    def plan(signatures: list[bytes], blocks: int) -> list[int] | None:
+        """The usual values, if the members that are far from them would fill more than one block."""
+        registers = _registers(signatures)
+        usual = [int(np.bincount(values).argmax()) for values in registers.T]
+        far = (registers != usual).sum(axis=1) > differences
+        return usual if far.mean() * blocks > 1 else None
+
+    def unusual_key(usual: Column, place: Column) -> Column:
+        stored = F.substring("payload", place * _REGISTER.itemsize + 1, _REGISTER.itemsize)
+        return F.when(F.conv(F.hex(stored), 16, 10).cast("int") != usual, F.xxhash64("group", place, stored))
+
+    def regroup(members: DataFrame) -> DataFrame:
+        keys = F.array_append(F.array_compact(F.transform("plan", unusual_key)), F.col("group"))
+        buckets = materialize(members.select(F.explode_outer(F.slice(keys, 1, differences + 1)).alias("group"), "node"))
+        return lookup_join(buckets, _shared_groups(buckets), "group", "left_semi")
+
+    return Splitter(plan, regroup)
+
+
+def _shared_groups(buckets: DataFrame) -> DataFrame:
+    return materialize(buckets.groupBy("group").count().where(F.col("count") > 1).select("group"))
+
+
+def _registers(signatures: Sequence[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), _REGISTER).astype(np.uint16).reshape(len(signatures), -1)
+
+
 def _signature_matcher(signatures: Sequence[bytes], similarity: Similarity) -> Callable[[int, np.ndarray], np.ndarray]:
-    registers = np.frombuffer(b"".join(signatures), _REGISTER).reshape(len(signatures), -1)
-    least = similarity.least_agreement
+    registers, least = _registers(signatures), similarity.least_agreement
     return lambda position, others: (registers[others] == registers[position]).sum(axis=1) >= least
 
 

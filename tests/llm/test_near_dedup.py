@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quintrel.llm.linking import TileSize, similarity_classes
-from quintrel.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
+from quintrel.llm.near_dedup import Similarity, boilerplate_splitter, drop_near_duplicates, near_duplicate_classes
 from quintrel.llm.probminhash import probability_jaccard, signature, weighted_shingles
 from quintrel.llm.queries import near_duplicates
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, first_of_class, prose, with_words_changed
@@ -91,3 +91,30 @@ def test_a_huge_group_of_similar_items_costs_linear_work_in_small_tiles(spark):
     classes = similarity_classes(members, matcher, TileSize(rows=100))
     assert_same_rows(classes.groupBy("root").count(), [(0, 4998), (7, 2)])
     assert comparisons.value < 10 * 5000 and shipped.value < 3 * 5000
+
+
+def test_a_bucket_of_boilerplate_costs_linear_work_and_loses_no_match(spark, table):
+    similarity, random = Similarity(), np.random.default_rng(0)
+    comparisons, spare = spark.sparkContext.accumulator(0), int(similarity.registers - similarity.least_agreement)
+    own = random.integers(2**16, size=(2000, similarity.registers))
+    passage = random.integers(2**16, size=similarity.registers)
+    registers = np.where(random.random(own.shape) < 0.4, passage, own)
+    # Three pairs that only just match: by unusual values alone, by the passage alone, and by one unusual value.
+    registers[:2], registers[2:6] = own[0], passage
+    registers[1:6, :spare] = own[1:6, :spare]
+    registers[4:6, -1] = own[4, -1]
+
+    def matcher(payloads):
+        values = np.array([np.frombuffer(payload, np.uint16) for payload in payloads])
+
+        def similar(position, others):
+            comparisons.add(len(others))
+            return (values[others] != values[position]).sum(axis=1) <= spare
+
+        return similar
+
+    rows = [(0, node, values.astype(">u2").tobytes()) for node, values in enumerate(registers)]
+    members = table(rows, "group bigint, node bigint, payload binary")
+    classes = similarity_classes(members, matcher, TileSize(rows=100), boilerplate_splitter(similarity))
+    assert_same_rows(classes, [(node, node - node % 2) for node in range(6)])
+    assert comparisons.value < 3 * len(rows)
