@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 import string
+import uuid
 
 import numpy as np
 import pytest
@@ -65,6 +66,18 @@ def test_network_finds_keys_that_no_pattern_describes_and_spares_clean_text(spar
     assert unseen.where("array_contains(spans.kind, 'network')").count() <= 2
 
 
+def test_keys_in_the_training_corpus_are_not_learnt_as_harmless(spark, table):
+    draw = random.Random(2)
+    keys = ["zq_" + "".join(draw.choices(string.ascii_letters + string.digits, k=30)) for _ in range(300)]
+    names = [str(uuid.UUID(bytes=draw.randbytes(16))) for _ in range(300)]
+    texts = [f"{prose(seed, 9)} {value} {prose(-seed, 9)}" for seed, value in enumerate(keys + names)]
+    planted = table(enumerate(texts), DOCUMENTS)
+    corpus = read_table(spark, sample_folder("sf0.01"), "documents").select("doc_id", "text").union(planted)
+    found = scan_secrets(planted, train_secret_model(bootstrap_findings(corpus)))
+    flagged = np.array([doc_id for doc_id, spans in rows_of(found) if spans])
+    assert np.sum(flagged < len(keys)) >= 0.97 * len(keys) and np.sum(flagged >= len(keys)) <= 0.02 * len(names)
+
+
 def test_context_alone_can_decide(table):
     draw = random.Random(1)
     values = ["".join(draw.choices(string.digits, k=12)) for _ in range(700)]
