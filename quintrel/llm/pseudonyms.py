@@ -6,6 +6,7 @@ another valid card number and a date another date, different values never merge,
 documents however they are punctuated. No table of values is kept and nothing is shuffled.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -28,10 +29,13 @@ ALPHABETS = (
 # The days of the years 1900 to 2099 are 17 times 4297.
 FIRST_DAY = "1900-01-01"
 DAY_RADICES = (17, 4297)
+MONTHS = "January February March April May June July August September October November December".split()
+SHORT_MONTHS = [month[:3] for month in MONTHS]
 NATIONAL_DIGITS = 10
+IPV6_GROUPS = 8
 
 # A number must not be part of a word, of a decimal fraction or of a longer dotted or dashed number.
-_NUMBER_START = r"(?=[\d+(A-Z])(?<![\p{L}\p{N}_])(?<!\d[./-])"
+_NUMBER_START = r"(?=[\d+(A-Za-f])(?<![\p{L}\p{N}_])(?<!\d[./-])"
 _NUMBER_END = r"(?:(?=T\d\d:)|(?![\p{L}\p{N}_]|[./-]\d))"
 _ADDRESS_CHARS = r"[\p{L}\p{N}._%+-]"
 
@@ -147,6 +151,19 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     return F.when(F.array_max(octets) <= 255, pseudonym)
 
 
+def _ipv6_address(value: Column, cipher: Feistel) -> Column:
+    """All groups are written out, so an address stays linked however its zeros were abbreviated."""
+
+    def replace(sides: Column) -> Column:
+        omitted = IPV6_GROUPS - F.size(F.flatten(sides))
+        groups = F.concat(sides[0], F.array_repeat(F.lit("0"), omitted), F.coalesce(F.get(sides, 1), F.array()))
+        permuted = cipher("ipv6", F.transform(groups, lambda old: F.conv(old, 16, 10)), F.lit([2**16] * IPV6_GROUPS))
+        valid = F.when(F.size(sides) == 1, omitted == 0).otherwise(omitted > 0)
+        return F.when(valid, F.concat_ws(":", F.transform(permuted, lambda new: F.format_string("%04x", new))))
+
+    return let(F.transform(F.split(value, "::"), lambda side: F.split(side, ":")), replace)
+
+
 def _date(value: Column, cipher: Feistel, layouts: tuple[str, ...]) -> Column:
     """The first layout under which the match is a calendar day decides how it is read and written."""
     first, span = F.lit(FIRST_DAY).cast("date"), DAY_RADICES[1]
@@ -157,7 +174,10 @@ def _date(value: Column, cipher: Feistel, layouts: tuple[str, ...]) -> Column:
         return F.when(days.isNotNull(), pseudonym)
 
     def read(layout: str) -> Column:
-        year, month, day = (F.substring(value, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
+        order = [field[0] for field in re.findall(r"\w+", layout)]
+        year, month, day = (F.split(value, r"\W+")[order.index(field)] for field in "yMd")
+        if "MMM" in layout:
+            month = F.array_position(F.lit(SHORT_MONTHS), F.substring(month, 1, 3))
         return F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), first)
 
     return F.coalesce(*[let(read(layout), partial(replace, layout)) for layout in layouts])
@@ -180,17 +200,31 @@ def _mail_address(value: Column, cipher: Feistel) -> Column:
 
 
 _YEAR = r"(?:19|20)\d\d"
+_MONTH, _SHORT_MONTH = (f"(?:{'|'.join(names)})" for names in (MONTHS, SHORT_MONTHS))
+_GROUP = r"\p{XDigit}{1,4}"
+# An abbreviated address must lie in a range that is in use, which tells it from scoped names such as 'face::add'.
+_IPV6 = (
+    rf"(?<!\p{{XDigit}}{{2}}:)(?:\p{{XDigit}}{{4}}(?::{_GROUP}){{7}}"
+    rf"|(?=[23]|(?i:f[cd]|fe80))\p{{XDigit}}{{4}}(?::{_GROUP}){{0,5}}:(?::{_GROUP}){{1,6}})(?!:\w)"
+)
 MAIL_ADDRESS = Format("email", rf"{_ADDRESS_CHARS}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,32}}\p{{L}}{{2,}}+", _mail_address)
 NUMBERS = (
-    Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
+    Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _bank_account),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
+    Format("ip", _IPV6, _ipv6_address),
     Format("phone", r"(?:\+\d{1,3}[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\d){7,14}", _phone),
     Format("date", rf"{_YEAR}-\d\d-\d\d", partial(_date, layouts=("yyyy-MM-dd",))),
     Format("date", rf"{_YEAR}/\d\d/\d\d", partial(_date, layouts=("yyyy/MM/dd",))),
     Format("date", rf"\d\d\.\d\d\.{_YEAR}", partial(_date, layouts=("dd.MM.yyyy",))),
     Format("date", rf"\d\d/\d\d/{_YEAR}", partial(_date, layouts=("MM/dd/yyyy", "dd/MM/yyyy"))),
+    Format("date", rf"\d\d-\d\d-{_YEAR}", partial(_date, layouts=("dd-MM-yyyy", "MM-dd-yyyy"))),
+    Format("date", rf"\d\d?/\d\d?/{_YEAR}", partial(_date, layouts=("M/d/yyyy", "d/M/yyyy"))),
+    Format("date", rf"\d\d? {_MONTH} {_YEAR}", partial(_date, layouts=("d MMMM yyyy",))),
+    Format("date", rf"\d\d? {_SHORT_MONTH} {_YEAR}", partial(_date, layouts=("d MMM yyyy",))),
+    Format("date", rf"{_MONTH} \d\d?, {_YEAR}", partial(_date, layouts=("MMMM d, yyyy",))),
+    Format("date", rf"{_SHORT_MONTH} \d\d?, {_YEAR}", partial(_date, layouts=("MMM d, yyyy",))),
 )
 FORMATS = (MAIL_ADDRESS, *NUMBERS)
 KINDS = tuple(dict.fromkeys(known.kind for known in FORMATS))
@@ -228,10 +262,11 @@ def pseudonymised(text: Column, cipher: Feistel) -> Column:
 def pseudonymise(docs: DataFrame, cipher: Feistel) -> DataFrame:
     """`docs` with personal data in `text` replaced, and a column `replaced` that lists the `(kind, pseudonym)`.
 
-    Covered are mail addresses, card numbers and IBANs with the right check digits, social security numbers, IPv4
-    addresses, phone numbers, and numeric dates from 1900 to 2099. A candidate that fails validation stays, as does
-    all other text. The inverse cipher restores the values, except for the case of addresses, leading zeros of
-    octets, and day-first dates with slashes, whose pseudonyms may also read as month-first.
+    Covered are mail addresses, card numbers and IBANs with the right check digits, social security numbers, IPv4 and
+    IPv6 addresses, phone numbers, and dates from 1900 to 2099, numeric or with English month names. A candidate that
+    fails validation stays, as does all other text. The inverse cipher restores the values, though not always their
+    case, leading zeros or abbreviations. The exception is a date that was only valid with day and month exchanged,
+    since its pseudonym may read both ways.
 
     Every row is returned. A null text stays null and has nothing replaced, and a text of any length is read whole.
     Other columns pass through, except that `replaced` is overwritten.

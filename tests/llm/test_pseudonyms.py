@@ -32,6 +32,8 @@ LOOK_ALIKES = [
     "256.1.1.1 and 1.2.3.4.5 and version 2.0.",
     "2021-02-29 31.04.2020 13/13/2020",
     "+12 apples @ 3 each, a@b",
+    "31 April 2020, Feb 30, 2020, in May 2020, May I, 2020, 0/1/2020, 13-13-2020",
+    "face::add std::map at 12:30:45 2001:db8:1:2:3:4::5:6 00:1a:2b:3c:4d:5e:6f:70 " + ":".join(["abcd"] * 9),
     "1" * 5000,
     "a." * 20_000 + "@",
 ]
@@ -71,6 +73,30 @@ def test_pseudonyms_keep_their_format_stay_linked_and_can_be_undone(table):
     assert "Python" not in plan_of(hidden) and "Exchange" not in plan_of(hidden)
 
 
+def test_other_spellings_of_a_date_or_an_address_share_its_pseudonym(table):
+    dates = {
+        "1984-03-07": "%Y-%m-%d",
+        "07-03-1984": "%d-%m-%Y",
+        "3/7/1984": "%m/%d/%Y",
+        "7 March 1984": "%d %B %Y",
+        "07 Mar 1984": "%d %b %Y",
+        "March 7, 1984": "%B %d, %Y",
+        "Mar 7, 1984": "%b %d, %Y",
+    }
+    addresses = ["2001:db8::7", "2001:0DB8:0:0:0:0:0:7", "2001:db8:0::0:7", "fe80::1"]
+
+    def meanings(docs):
+        values = docs.first()["text"].split("; ")
+        days = set(map(datetime.strptime, values, dates.values()))
+        return [*days, *dict.fromkeys(map(ipaddress.IPv6Address, values[len(dates) :]))]
+
+    docs = table([(1, "; ".join([*dates, *addresses]))], DOCUMENTS)
+    hidden = pseudonymise(docs, CIPHER)
+    old, new = meanings(docs), meanings(hidden)
+    assert len(old) == len(new) == 3 and not set(old) & set(new)
+    assert meanings(pseudonymise(hidden, Feistel(CIPHER.key, inverse=True))) == old
+
+
 def test_the_network_permutes_its_whole_domain(spark):
     numerals = spark.range(3 * 7 * 10).selectExpr("array(id % 3, id DIV 3 % 7, id DIV 21) AS numerals")
     permuted = numerals.select(CIPHER("any", F.col("numerals"), F.lit([3, 7, 10])))
