@@ -22,7 +22,7 @@ def tile(left: DataFrame, right: DataFrame, key: str, row_id: str, side: int) ->
     """Add the columns `TILE` to both tables, and count the tiles.
 
     A left and a right row with the same `key` share exactly one tile, and a tile has about `side` rows of either
-    table at most. So a key of any size becomes many tasks of bounded size. `row_id` is unique within a key.
+    table at most. So a key of any size becomes many tasks of bounded size. Rows with one `row_id` stay together.
     """
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     rows, columns = F.col("_rows"), F.col("_columns")

@@ -77,6 +77,16 @@ def test_silhouettes_exact_and_from_a_sample(table, index, points):
     assert estimate == pytest.approx(np.mean([score for *_, score in parts]), abs=0.02)
 
 
+@pytest.mark.parametrize("in_large_cluster", [0, 100])
+def test_silhouettes_of_many_small_clusters_that_share_tiles(table, index, points, in_large_cluster):
+    clusters = np.random.default_rng(1).integers(1, 150, size=len(points))
+    clusters[:in_large_cluster] = 0
+    parts = silhouette_parts(all_distances(points), clusters)
+    expected = [(point, cluster, *values) for point, (cluster, values) in enumerate(zip(clusters.tolist(), parts))]
+    assigned = table(enumerate(clusters.tolist()), "id bigint, cluster int")
+    assert_same_rows(silhouettes(index, assigned), expected, tolerance=1e-7)
+
+
 def test_kmeans_of_equal_points_uses_one_cluster(table):
     copies = table([(number, [1.0, 2.0]) for number in range(4)], POINT_SCHEMA)
     assert_same_rows(kmeans.assign_clusters(copies, 2, starts=1), [(number, 0, 0.0) for number in range(4)])
