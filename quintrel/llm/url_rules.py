@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintrel.functions.text import ascii_lower
-from quintrel.operators.joins import lookup_join
+from quintrel.operators.joins import lookup_join, union_all
 from quintrel.runtime.sizing import literal_table, shuffle_width
-from quintrel.runtime.workspace import materialize, materialize_counted, release
+from quintrel.runtime.workspace import materialize, materialize_counted, materialize_measured, release
 
 # Tokens always carry the part of the URL that they come from, so none can equal this item.
 _BLOCKED = "blocked"
+_ROUNDING = 1e-9
 
 
 class SiteRule(NamedTuple):
@@ -34,15 +35,16 @@ class SiteRule(NamedTuple):
 class Mining:
     """A rule must be right for `min_support` of all labelled URLs, for `min_urls` of them, and `min_confidence` often.
 
-    FP-growth lists every subset of a frequent combination, which is exponential in the length of a common URL. So a
-    labelled URL proposes rules with its `tokens_per_url` most suspect frequent tokens. Scoring and matching use all.
+    FP-growth lists every subset of a frequent combination, which is exponential in the length of a common URL. So
+    URLs with over `basket_tokens` frequent tokens are mined apart, no deeper than `max_tokens`. That changes the cost,
+    and never the rules.
     """
 
     min_support: float = 0.002
     min_urls: int = 8
     min_confidence: float = 0.8
     max_tokens: int = 3
-    tokens_per_url: int = 12
+    basket_tokens: int = 12
 
 
 def url_parts(url: Column) -> tuple[Column, Column, Column]:
@@ -85,11 +87,11 @@ def mine_token_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
     """
     urls = labelled.dropna(subset="blocked").groupBy("url").agg(F.max("blocked").alias("blocked"))
     urls, total = materialize_counted(urls.withColumn("held", url_tokens(F.col("url"))))
-    proposed = _propose(urls, max(math.ceil(mining.min_support * total), mining.min_urls), mining)
+    least = max(math.ceil(mining.min_support * total), mining.min_urls, 1)
+    proposed = _propose(urls, least, mining)
 
-    hits = F.count_if("blocked")
-    scores = (hits / F.count("*")).alias("confidence"), F.try_divide(hits, F.lit(total)).alias("support")
-    scored = _matches(urls, proposed).groupBy("tokens", "anchor").agg(*scores)
+    scored = _frequent(_matches(urls, proposed), ["tokens", "anchor"], least)
+    scored = scored.select("tokens", "anchor", "confidence", F.try_divide("hits", F.lit(total)).alias("support"))
     confident = materialize(scored.where(F.col("confidence") >= mining.min_confidence))
     longer = _matches(confident.selectExpr("tokens AS held"), confident).where(F.col("held") != F.col("tokens"))
     rules = materialize(confident.join(longer.selectExpr("held AS tokens"), "tokens", "left_anti"))
@@ -97,30 +99,75 @@ def mine_token_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
     return rules
 
 
+def _frequent(mentions: DataFrame, keys: list[str], least: int) -> DataFrame:
+    """The keys that `least` blocked URLs mention, with those `hits`, all their `urls` and their `confidence`."""
+    counts = mentions.groupBy(keys).agg(F.count("*").alias("urls"), F.count_if("blocked").alias("hits"))
+    return counts.where(F.col("hits") >= least).withColumn("confidence", F.col("hits") / F.col("urls"))
+
+
 def _propose(urls: DataFrame, least: int, mining: Mining) -> DataFrame:
-    """`(tokens, anchor)` of the association rules that conclude 'blocked' and hold for `least` URLs or more."""
-    spark, mentions = urls.sparkSession, urls.select("url", "blocked", F.explode("held").alias("token"))
-    counts = mentions.groupBy("token").agg(F.count("*").alias("urls"), F.count_if("blocked").alias("hits"))
-    frequent, distinct = materialize_counted(counts.where(F.col("hits") >= least))
-    if not distinct:
-        return literal_table(spark, [], "tokens array<string>, anchor string")
-
-    ranked = F.sort_array(F.collect_list(F.struct(F.col("hits") / F.col("urls"), "token")), asc=False)
-    label = F.array_compact(F.array(F.when(F.col("blocked"), _BLOCKED)))
-    items = F.concat(F.slice(ranked["token"], 1, mining.tokens_per_url), label).alias("items")
-    baskets = lookup_join(mentions, frequent, "token", "inner").groupBy("url", "blocked").agg(items).select("items")
-    baskets, size = materialize_counted(baskets)
-    miner = FPGrowth(minSupport=(least - 0.5) / size, minConfidence=mining.min_confidence)
-    mined = miner.setNumPartitions(shuffle_width(spark)).fit(baskets).associationRules
-    blocking = mined.where((F.col("consequent")[0] == _BLOCKED) & (F.size("antecedent") <= mining.max_tokens))
-
-    parts = materialize(blocking.selectExpr("sort_array(antecedent) AS tokens", "explode(antecedent) AS token"))
+    """`(tokens, anchor)` of candidates that include every shortest confident combination with `least` hits."""
+    mentions = urls.select("url", "blocked", F.explode("held").alias("token"))
+    frequent = materialize(_frequent(mentions, ["token"], least))
+    suffices = F.col("confidence") >= mining.min_confidence
+    unsure = F.sort_array(F.collect_list(F.when(~suffices, F.col("token")))).alias("unsure")
+    baskets = lookup_join(mentions, frequent, "token", "inner").groupBy("url", "blocked")
+    baskets = baskets.agg(F.collect_list("token").alias("items"), unsure).drop("url")
+    short = F.size("items") <= mining.basket_tokens
+    long = ~short & F.col("blocked")
+    baskets, sizes = materialize_measured(baskets, short=F.count_if(short), long=F.count_if(long))
+
+    # A rule that owes no more than `spare` hits to long URLs still meets these lower bars among the short ones.
+    # Any other rule is frequent among the long ones.
+    spare = min(sizes["long"], least // 2)
+    confidence = mining.min_confidence * (least - spare) / (least - mining.min_confidence * spare) * (1 - _ROUNDING)
+    found = [_association_rules(baskets.where(short), sizes["short"], least - spare, confidence)]
+    if sizes["long"] > spare:
+        found.append(frequent.where(suffices).select(F.array("token").alias("tokens")))
+        found += _grown_combinations(baskets.where(long).select("unsure"), spare + 1, mining.max_tokens)
+
+    candidates = union_all(found).where(F.size("tokens") <= mining.max_tokens)
+    parts = materialize(candidates.withColumn("token", F.explode("tokens")))
     rarest = F.min(F.struct("urls", "token"))["token"].alias("anchor")
     proposed = materialize(lookup_join(parts, frequent, "token").groupBy("tokens").agg(rarest))
-    release(frequent, baskets, parts)
+    release(frequent, baskets, parts, *found)
     return proposed
 
 
+def _association_rules(baskets: DataFrame, size: int, least: int, confidence: float) -> DataFrame:
+    """The sorted `tokens` of the rules that conclude 'blocked', by FP-growth on `size` rows `(items, blocked)`."""
+    spark = baskets.sparkSession
+    if size < least:
+        return literal_table(spark, [], "tokens array<string>")
+    items = F.when(F.col("blocked"), F.array_append("items", _BLOCKED)).otherwise(F.col("items"))
+    miner = FPGrowth(minSupport=(least - 0.5) / size, minConfidence=confidence, numPartitions=shuffle_width(spark))
+    mined = miner.fit(baskets.select(items.alias("items"))).associationRules
+    return mined.where(F.col("consequent")[0] == _BLOCKED).select(F.sort_array("antecedent").alias("tokens"))
+
+
+def _grown_combinations(baskets: DataFrame, least: int, max_tokens: int) -> list[DataFrame]:
+    """For each length up to `max_tokens`, a stored table of the `tokens` that `least` sorted baskets hold.
+
+    A frequent combination grows by each token that follows it in a basket. Equal remainders merge first, so a very
+    common URL is expanded only once.
+    """
+    projected = baskets.toDF("rest").withColumns({"tokens": F.array().cast("array<string>"), "copies": F.lit(1)})
+    levels = []
+    for _ in range(max_tokens):
+        if levels:
+            projected = lookup_join(projected, levels[-1], "tokens", "left_semi")
+        merged = projected.groupBy("tokens", "rest").agg(F.sum("copies").alias("copies"))
+        merged = merged.repartition(shuffle_width(baskets.sparkSession), "tokens", "rest")
+        projected = merged.select("*", F.posexplode("rest").alias("place", "token")).select(
+            F.array_append("tokens", F.col("token")).alias("tokens"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+            "copies",
+        )
+        totals = projected.groupBy("tokens").agg(F.sum("copies").alias("hits"))
+        levels.append(materialize(totals.where(F.col("hits") >= least).select("tokens")))
+    return levels
+
+
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], token_rules: DataFrame) -> DataFrame:
     """`(page_id, host, path, rule, verdict, token_rule, confidence)` for every row of `pages`.
 
