@@ -18,8 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quintrel.llm.word_tokens import WordTokenizer
+from quintrel.operators.joins import lookup_join
 from quintrel.runtime.sizing import shuffle_width, spread
-from quintrel.runtime.workspace import materialize_measured
+from quintrel.runtime.workspace import materialize, materialize_measured
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -28,6 +29,8 @@ SHARD_TOKENS = 2**20
 SHARD_DOCUMENTS = 2**15
 QUERY_TERMS = 32
 ID_BYTES = 4
+# Repeats of one row are dealt apart once they would fill this share of a shard.
+_CROWDING_SHARE = 0.125
 
 SEQUENCES = (
     "sequence_id bigint, input_ids binary, "
@@ -90,9 +93,10 @@ def pack_documents(
     encoded = spread(docs.select("doc_id", "text")).select(
         F.col("doc_id").cast("long"), tokenizer.encode(F.col("text"), end_id).alias("ids")
     )
-    encoded, corpus = materialize_measured(
-        encoded.withColumn("bytes", F.octet_length("ids")), documents=F.count("*"), bytes=F.zeroifnull(F.sum("bytes"))
+    encoded = encoded.withColumns(
+        {"bytes": F.octet_length("ids"), "key": F.xxhash64("doc_id", "ids"), "number": F.monotonically_increasing_id()}
     )
+    encoded, corpus = materialize_measured(encoded, documents=F.count("*"), bytes=F.zeroifnull(F.sum("bytes")))
     documents, tokens = corpus["documents"], corpus["bytes"] // id_type.itemsize
     holders = _document_frequencies(encoded, id_type, max(tokenizer.size, end_id + 1))
     bm25 = Bm25(np.log1p((documents - holders + 0.5) / (holders + 0.5)), tokens / max(documents, 1))
@@ -109,9 +113,8 @@ def pack_documents(
             sequences.append((key[0].as_py() << 32 | number, content.astype("<u4").tobytes(), pieces))
         return pa.table(list(zip(*sequences)), layout)
 
-    # The id joins the hash, so a large group of copies spreads over all shards.
     shards = math.ceil(max(tokens / shard_tokens, documents / SHARD_DOCUMENTS, 1))
-    dealt = encoded.select("doc_id", "ids", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(shards)).alias("shard"))
+    dealt = _deal(encoded, shards, shard_tokens * id_type.itemsize)
     return dealt.repartition(shuffle_width(docs.sparkSession), "shard").groupBy("shard").applyInArrow(pack, SEQUENCES)
 
 
@@ -139,6 +142,18 @@ def fill_windows(lengths: list[int], index: InvertedIndex, size: int) -> Iterato
         yield window
 
 
+def _deal(encoded: DataFrame, shards: int, shard_bytes: int) -> DataFrame:
+    """`(doc_id, ids, shard)`. The `key` hashes the id too, so a large group of copies spreads over all shards.
+
+    Many repeats of one whole row go by their `number` instead. It is stored, so a repeated task deals them alike.
+    """
+    share = F.greatest(F.sum("bytes") / shard_bytes, F.count("*") / SHARD_DOCUMENTS)
+    crowds = encoded.groupBy("key").agg(((F.count("*") > 1) & (share > _CROWDING_SHARE)).alias("crowded"))
+    marked = lookup_join(encoded, materialize(crowds.where("crowded")), "key")
+    lot = F.when(F.col("crowded"), F.xxhash64("number")).otherwise(F.col("key"))
+    return marked.select("doc_id", "ids", F.pmod(lot, F.lit(shards)).alias("shard"))
+
+
 def _document_frequencies(encoded: DataFrame, id_type: np.dtype, vocabulary: int) -> np.ndarray:
     """In how many documents each id occurs. A task sends one row for each id at most."""
 

@@ -60,6 +60,14 @@ def test_copies_spread_over_shards_and_repeated_rows_are_each_packed(table, toke
     assert len(shards) == 7 and max(shards.values()) < 300
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_makes_up_a_third_of_the_table_spreads_over_shards(table, tokenizer, doc_id):
+    rows = [(number, "one other text") for number in range(10, 410)] + [(doc_id, "the same text")] * 200
+    pieces = sequence_pieces(pack_documents(table(rows, DOCUMENTS), tokenizer, 16, shard_tokens=200))
+    shards = dict(rows_of(pieces.groupBy(F.shiftright("sequence_id", 32)).sum("length")))
+    assert sum(shards.values()) == 4 * len(rows) and len(shards) == 12 and max(shards.values()) < 300
+
+
 def test_index_scores_are_bm25_and_neighbours_come_best_first():
     random = np.random.default_rng(0)
     documents = [random.integers(30, size=size).astype(np.uint16) for size in random.integers(1, 20, size=12)]
