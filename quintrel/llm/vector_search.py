@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,7 +46,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> DataFrame:
-    """`INDEX` over all `usable_vectors`. Rows are dealt by id, so even a very common vector spreads evenly."""
+    """`INDEX` over all `usable_vectors`. Even a very common vector or id spreads evenly over the shards."""
     rows = usable_vectors(vectors)
     shards = max(math.ceil(rows.count() / settings.shard_rows), settings.min_shards)
     layout = to_arrow_schema(StructType.fromDDL(INDEX))
@@ -61,7 +61,7 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
         return pa.table([[key[0].as_py()], *([np.ascontiguousarray(values)] for values in arrays)], layout)
 
     tasks = min(shards, shuffle_width(vectors.sparkSession))
-    dealt = rows.withColumn("shard", _deal(shards)).repartitionById(tasks, "shard")
+    dealt = _deal(rows, "shard", shards).repartitionById(tasks, "shard")
     return materialize(dealt.groupBy("shard").applyInArrow(build, INDEX))
 
 
@@ -82,23 +82,23 @@ def search_index(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         hits = _search_shard(shard, block, count, max(beam, count + 1)) if shard.num_rows and block.num_rows else []
         columns = zip((np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)), *hits)
-        found = pa.table(list(map(np.concatenate, columns)), ["query_id", "vec_id", "score"])
-        return found.group_by(["query_id", "vec_id"]).aggregate([("score", "max")]).rename_columns(found.column_names)
+        return pa.table(list(map(np.concatenate, columns)), ["query_id", "vec_id", "score"])
 
     visited = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    visits = asked.withColumn("block", _deal(blocks))
-    visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    visits = _deal(asked, "block", blocks).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     visited, visits = (
         side.repartition(shuffle_width(index.sparkSession), "shard", "block").groupBy("shard", "block")
         for side in (visited, visits)
     )
     hits = visited.cogroup(visits).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], count)
+    merged = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    best = top_per_group(merged, ["query_id"], [F.desc("score"), "vec_id"], count)
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _deal(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+def _deal(rows: DataFrame, part: str, parts: int) -> DataFrame:
+    """Add the column `part`. Repeated rows merge first, because they would all fall into the same one."""
+    return rows.distinct().withColumn(part, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int"))
 
 
 def _matrix(embeddings: pa.ChunkedArray, width: int = 0) -> np.ndarray:

@@ -48,6 +48,16 @@ def test_copies_tie_by_id_across_shards_and_query_blocks(table):
     assert_same_rows(search_index(index, rows.where("vec_id < 12"), block_rows=5), brute_force(vectors, range(12)))
 
 
+def test_a_very_common_id_spreads_over_shards_and_counts_once_with_its_best_score(table):
+    random = np.random.default_rng(2)
+    vectors = {number: random.integers(1, 9, size=6) * 1.0 for number in range(200)} | {999: np.full(6, 9.0)}
+    rows = [*vectors.items(), *[(999, random.integers(1, 9, size=6) * 1.0) for _ in range(200)]]
+    rows = table([(number, vector.tolist()) for number, vector in rows + rows[:1] * 200], EMBEDDINGS)
+    index = build_index(rows, IndexSettings(shard_rows=100))
+    assert max(len(ids) for ids, in rows_of(index.select("ids"))) <= 100
+    assert_same_rows(search_index(index, rows.where("vec_id < 5")), brute_force(vectors, range(5)))
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_all_return(spark, tmp_path):
     huge = 2.0**120
     usable = [(0, [1.0, 0.0]), (1, [-1.0, 2.0]), (1, [-1.0, 2.0]), (2, [huge, huge]), (-20, [-2.0]), (-20, [-2.0])]
