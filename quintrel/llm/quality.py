@@ -87,14 +87,16 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_documents: int =
     """Fit a logistic regression to `labels` `(doc_id, quality)`, where 1 is good and 0 is bad, and calibrate it.
 
     At most `max_documents` labelled documents are used, drawn by a hash of their ids. A quarter of them, drawn by
-    text so that copies stay together, is held out for the calibration. Null labels are ignored, and a document with
-    several labels takes the worst. Without examples of both classes nothing can be learnt: every text then scores
-    one half, and only the fixed rules reject.
+    text so that copies stay together, is held out for the calibration. Null labels are ignored. An id with several
+    labels takes the worst, and one with several texts gives only the first in sort order, so the bound holds however
+    often ids repeat. Without examples of both classes nothing can be learnt: every text then scores one half, and
+    only the fixed rules reject.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"))
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = present.orderBy(uniform_draw("doc_id")).limit(max_documents)
     sample = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
+    sample = sample.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     sample, measured = materialize_measured(
         sample.select("text", "label", (uniform_draw("text") >= CALIBRATION_SHARE).alias("fitted")).distinct(),
         examples=F.count_if("fitted"),

@@ -48,6 +48,14 @@ def test_filter_keeps_whole_rows_and_scores_each_text_once(table):
     assert_same_rows(kept, good)
 
 
+def test_an_id_with_many_texts_gives_one_training_example(table):
+    rows = [(seed, prose(seed)) for seed in range(20)]
+    labels = table([(seed, seed % 2) for seed in range(20)], LABELS)
+    crowded = rows + [(3, f"zz {prose(seed)}") for seed in range(100, 150)]
+    plain, repeated = (train_quality_model(table(given, DOCUMENTS), labels) for given in (rows, crowded))
+    assert plain.weights.any() and np.array_equal(plain.weights, repeated.weights)
+
+
 def test_calibration_recovers_true_probabilities():
     random = np.random.default_rng(0)
     scores = random.normal(0, 10, 20_000)
