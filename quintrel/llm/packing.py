@@ -27,7 +27,6 @@ END_ID = 1
 SHARD_TOKENS = 2**20
 # Choosing a neighbour looks at every document of a shard, so very short documents make smaller shards.
 SHARD_DOCUMENTS = 2**15
-QUERY_TERMS = 32
 ID_BYTES = 4
 # Repeats of one row are dealt apart once they would fill this share of a shard.
 _CROWDING_SHARE = 0.125
@@ -54,12 +53,12 @@ class Bm25:
 
 
 class InvertedIndex:
-    """The postings of one shard. A document asks for its neighbours with its `query_terms` most telling terms."""
+    """The postings of one shard. A document asks for its neighbours with all its distinct terms."""
 
-    def __init__(self, documents: list[np.ndarray], bm25: Bm25, query_terms: int = QUERY_TERMS):
+    def __init__(self, documents: list[np.ndarray], bm25: Bm25):
         terms, counts = zip(*(np.unique(ids, return_counts=True) for ids in documents))
         weights = list(map(bm25.weights, terms, counts))
-        self.queries = [own[np.argsort(-weight, kind="stable")[:query_terms]] for own, weight in zip(terms, weights)]
+        self.queries = terms
         order = np.argsort(np.concatenate(terms), kind="stable")
         self.holders = np.repeat(np.arange(len(documents)), list(map(len, terms)))[order]
         self.weights = np.concatenate(weights)[order]
@@ -79,7 +78,6 @@ def pack_documents(
     sequence_tokens: int = SEQUENCE_TOKENS,
     end_id: int = END_ID,
     shard_tokens: int = SHARD_TOKENS,
-    query_terms: int = QUERY_TERMS,
 ) -> DataFrame:
     """`SEQUENCES`: the unpadded ids as little-endian 32-bit numbers, and the pieces of documents that they hold.
 
@@ -105,7 +103,7 @@ def pack_documents(
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         names, ids = shard["doc_id"].to_pylist(), [np.frombuffer(data, id_type) for data in shard["ids"].to_pylist()]
-        windows = fill_windows(list(map(len, ids)), InvertedIndex(ids, bm25, query_terms), sequence_tokens)
+        windows = fill_windows(list(map(len, ids)), InvertedIndex(ids, bm25), sequence_tokens)
         sequences = []
         for number, window in enumerate(windows):
             content = np.concatenate([ids[row][start : start + length] for row, start, length, _ in window])

@@ -35,6 +35,13 @@ def assert_packs_exactly(pieces, texts):
     return list(filled.values())
 
 
+def scores_by_brute_force(documents, bm25):
+    """The BM25 score of every document (column) for all distinct terms of every seed (row)."""
+    counts = np.array([np.bincount(ids, minlength=len(bm25.idf)) for ids in documents])
+    damping = 1.2 * (0.25 + 0.75 * counts.sum(axis=1, keepdims=True) / bm25.mean_length)
+    return (counts > 0) @ (bm25.idf * counts * 2.2 / (counts + damping)).T
+
+
 def test_every_id_is_packed_once_with_little_padding(spark, tmp_path):
     texts = dict(enumerate([row["text"] for row in load_rows(sample_folder("sf0.001"), "documents")] + ODD_TEXTS))
     save_rows(tmp_path / "documents.parquet", texts.items(), f"{DOCUMENTS}, ids string, shard int")
@@ -84,6 +91,16 @@ def test_index_scores_are_bm25_and_neighbours_come_best_first():
     assert [piece[0] for piece in window] == [0, *sorted(range(1, 12), key=lambda other: -score(documents[other]))]
 
 
+def test_every_term_of_a_long_seed_counts_in_the_ranking():
+    draw = np.random.default_rng(1)
+    documents = [draw.integers(2000, size=size).astype(np.uint16) for size in draw.integers(200, 600, size=30)]
+    bm25 = Bm25(draw.uniform(0.1, 3, 2000), mean_length=400)
+    index, expected = InvertedIndex(documents, bm25), scores_by_brute_force(documents, bm25)
+    np.testing.assert_allclose([index.scores(seed) for seed in range(30)], expected, rtol=1e-6)
+    (window,) = fill_windows(list(map(len, documents)), index, 20_000)
+    assert [piece[0] for piece in window] == [0, *sorted(range(1, 30), key=lambda other: -expected[0, other])]
+
+
 def test_words_of_any_latin_letters_and_marks_get_the_ids_of_the_library(table, tokenizer):
     draw, library = random.Random(0), Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     chars = [*map(chr, range(0x200)), *"  .,!'s\u0301" * 10]
