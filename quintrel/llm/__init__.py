@@ -10,6 +10,7 @@
 | `url_rules` | Allows or blocks URLs by site rules and mined token rules |
 | `chat` | Renders conversations with typed content parts, and reads them back |
 | `byte_bpe` | Encodes and decodes byte-level BPE |
+| `bm25` | Finds each document's best lexical neighbour in the whole corpus |
 | `packing` | Fills training sequences with lexically related documents |
 | `vector_search` | Searches embeddings through one small-world graph per shard |
 

@@ -1,14 +1,14 @@
 """Packing documents into training sequences so that related documents share a context window.
 
-Documents are dealt to shards of a fixed number of tokens. Each shard has a BM25 inverted index over its token ids,
-weighted by the statistics of the whole corpus. A seed document opens a window, the index ranks the unused documents
-against it, and they fill the window in that order. The one that overflows is cut, and its rest seeds the next window.
-Only the last sequence of a shard needs padding.
+Every document finds its best BM25 neighbour in the whole corpus and is lined up beside it, and that line is cut into
+shards of a fixed number of tokens. Each shard has an inverted index over its token ids, weighted by the statistics of
+the whole corpus. A seed document opens a window, the index ranks the unused documents against it, and they fill the
+window in that order. The one that overflows is cut, and its rest seeds the next window. Only the last sequence of a
+shard needs padding.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quintrel.llm.bm25 import Bm25, best_neighbours
 from quintrel.llm.word_tokens import WordTokenizer
 from quintrel.operators.joins import lookup_join
+from quintrel.operators.ordering import accumulate
 from quintrel.runtime.sizing import shuffle_width, spread
-from quintrel.runtime.workspace import materialize, materialize_measured
+from quintrel.runtime.workspace import materialize, materialize_measured, release, short_lived_shuffles
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -28,8 +30,6 @@ SHARD_TOKENS = 2**20
 # Choosing a neighbour looks at every document of a shard, so very short documents make smaller shards.
 SHARD_DOCUMENTS = 2**15
 ID_BYTES = 4
-# Repeats of one row are dealt apart once they would fill this share of a shard.
-_CROWDING_SHARE = 0.125
 
 SEQUENCES = (
     "sequence_id bigint, input_ids binary, "
@@ -37,21 +37,6 @@ SEQUENCES = (
 )
 
 
-@dataclass(frozen=True)
-class Bm25:
-    """The corpus statistics and the usual constants of Okapi BM25."""
-
-    idf: np.ndarray
-    mean_length: float
-    saturation: float = 1.2
-    length_weight: float = 0.75
-
-    def weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """What each term of one document adds to that document's score."""
-        norm = 1 - self.length_weight + self.length_weight * counts.sum() / self.mean_length
-        return (self.idf[terms] * counts * (self.saturation + 1) / (counts + self.saturation * norm)).astype(np.float32)
-
-
 class InvertedIndex:
     """The postings of one shard. A document asks for its neighbours with all its distinct terms."""
 
@@ -111,8 +96,12 @@ def pack_documents(
             sequences.append((key[0].as_py() << 32 | number, content.astype("<u4").tobytes(), pieces))
         return pa.table(list(zip(*sequences)), layout)
 
-    shards = math.ceil(max(tokens / shard_tokens, documents / SHARD_DOCUMENTS, 1))
-    dealt = _deal(encoded, shards, shard_tokens * id_type.itemsize)
+    dealt = encoded.select("doc_id", "ids", F.lit(0).alias("shard"))
+    if tokens > shard_tokens or documents > SHARD_DOCUMENTS:
+        with short_lived_shuffles(docs.sparkSession):
+            neighbours = best_neighbours(encoded, id_type, bm25, documents)
+            dealt = _deal(encoded, neighbours, shard_tokens * id_type.itemsize)
+        release(neighbours)
     return dealt.repartition(shuffle_width(docs.sparkSession), "shard").groupBy("shard").applyInArrow(pack, SEQUENCES)
 
 
@@ -140,16 +129,43 @@ def fill_windows(lengths: list[int], index: InvertedIndex, size: int) -> Iterato
         yield window
 
 
-def _deal(encoded: DataFrame, shards: int, shard_bytes: int) -> DataFrame:
-    """`(doc_id, ids, shard)`. The `key` hashes the id too, so a large group of copies spreads over all shards.
+def _deal(encoded: DataFrame, neighbours: DataFrame, shard_bytes: int) -> DataFrame:
+    """`(doc_id, ids, shard)`. The trees that best neighbours form are lined up depth first, and cut by size.
+
+    A document that is nobody's neighbour takes the place of its own, so it precedes the larger branches. A group too
+    large for one shard, such as many copies or repeats of a row, fills consecutive ones.
+    """
+    lineages = _lineages(neighbours.select("key", "neighbour"))
+    size = F.greatest("bytes", F.lit(math.ceil(shard_bytes / SHARD_DOCUMENTS))).alias("size")
+    rows = lookup_join(lookup_join(encoded.select("key", "number", size), neighbours, "key"), lineages, "key")
+    rows = lookup_join(rows, lineages.toDF("neighbour", "inherited"), "neighbour")
+    rows = rows.select("key", "number", "size", F.coalesce("lineage", "inherited").alias("lineage"))
+    lined_up = accumulate(rows, [], ["lineage", "key", "number"], sums={"before": F.col("size")})
+    places = materialize(lined_up.select("number", F.floor(F.col("before") / shard_bytes).alias("shard")))
+    release(lineages)
+    return lookup_join(encoded, places, "number").select("doc_id", "ids", "shard")
+
+
+def _lineages(neighbours: DataFrame) -> DataFrame:
+    """A stored table `(key, lineage)`: for every key that is a neighbour, the keys from its tree's root down to it.
 
-    Many repeats of one whole row go by their `number` instead. It is stored, so a repeated task deals them alike.
+    Going from neighbour to neighbour always ends in a cycle, whose least key is the root. Each step doubles the walks.
     """
-    share = F.greatest(F.sum("bytes") / shard_bytes, F.count("*") / SHARD_DOCUMENTS)
-    crowds = encoded.groupBy("key").agg(((F.count("*") > 1) & (share > _CROWDING_SHARE)).alias("crowded"))
-    marked = lookup_join(encoded, materialize(crowds.where("crowded")), "key")
-    lot = F.when(F.col("crowded"), F.xxhash64("number")).otherwise(F.col("key"))
-    return marked.select("doc_id", "ids", F.pmod(lot, F.lit(shards)).alias("shard"))
+    chosen = neighbours.join(neighbours.select(F.col("neighbour").alias("key")).distinct(), "key", "left_semi")
+    unfinished = F.count_if(~F.array_contains("walk", F.col("neighbour")))
+    walks, state = materialize_measured(chosen.withColumn("walk", F.array("key")), unfinished=unfinished)
+    while state["unfinished"]:
+        joined = lookup_join(walks, walks.toDF("neighbour", "beyond", "onward"), "neighbour")
+        walk = F.array_distinct(F.concat("walk", "onward"))
+        following = F.get(F.concat("walk", "onward", F.array("beyond")), F.size(walk))
+        previous, longer = walks, joined.select("key", following.alias("neighbour"), walk.alias("walk"))
+        walks, state = materialize_measured(longer, unfinished=unfinished)
+        release(previous)
+    root = F.array_min(F.slice("walk", F.array_position("walk", F.col("neighbour")), F.size("walk")))
+    lineage = F.reverse(F.slice("walk", 1, F.array_position("walk", root)))
+    lineages = materialize(walks.select("key", lineage.alias("lineage")))
+    release(walks)
+    return lineages
 
 
 def _document_frequencies(encoded: DataFrame, id_type: np.dtype, vocabulary: int) -> np.ndarray:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quintrel.llm.bm25 import best_hits, best_neighbours, index_blocks
 from quintrel.llm.packing import Bm25, InvertedIndex, fill_windows, pack_documents, sequence_pieces
 from quintrel.llm.queries import WORD_TOKENIZER, retrieval_packing, tokenizer_file
 from quintrel.llm.word_tokens import WordTokenizer
@@ -56,6 +57,31 @@ def test_windows_gather_documents_of_one_topic(table, tokenizer):
     assert [len({doc_id % 4 for doc_id in members}) for members, in rows_of(sequences)] == [1] * 8
 
 
+def test_a_document_shares_a_window_with_its_best_neighbour_in_the_whole_corpus(table, tokenizer, either_size):
+    words = "cat dog horse sheep red green blue yellow iron gold silver copper rain snow wind fog".split()
+    docs = table([(number, f"the {words[number % 16]} and") for number in range(32)], DOCUMENTS)
+    sequences = rows_of(pack_documents(docs, tokenizer, 8, shard_tokens=16).select("sequence_id", "pieces.doc_id"))
+    assert len({sequence_id >> 32 for sequence_id, _ in sequences}) == 8
+    assert sorted(list(members) for _, members in sequences) == [[number, number + 16] for number in range(16)]
+
+
+def test_best_neighbours_equal_brute_force_across_blocks_and_shards(table):
+    draw = np.random.default_rng(2)
+    documents = [(draw.zipf(1.2, 150) % 3000 + number % 3 * 2900).astype("<u2") for number in range(300)]
+    documents += [documents[5], documents[5], np.array([8999], "<u2")]
+    bm25, keys = Bm25(draw.uniform(0.1, 3, 9000), mean_length=150), np.arange(len(documents))
+    scores = scores_by_brute_force(documents, bm25).round(9)
+    np.fill_diagonal(scores, -1)
+    expected = dict(enumerate(scores.argmax(axis=1)))
+
+    index = index_blocks(keys, documents, bm25, size=64)
+    assert {key: hit for seeds in index for key, hit in zip(seeds.keys, best_hits(seeds, index)[0])} == expected
+    rows = [(key, ids.tobytes(), key) for key, ids in enumerate(documents)]
+    encoded = table(rows, "key bigint, ids binary, number bigint")
+    found = best_neighbours(encoded, np.dtype("<u2"), bm25, len(rows), index_tokens=20_000)
+    assert dict(rows_of(found.select("key", "neighbour"))) == expected
+
+
 def test_copies_spread_over_shards_and_repeated_rows_are_each_packed(table, tokenizer):
     rows = [(number, "the same text") for number in range(300)] + [(7, "the same text"), (None, None)]
     pieces = sequence_pieces(pack_documents(table(rows, DOCUMENTS), tokenizer, 16, shard_tokens=200)).collect()
