@@ -36,14 +36,13 @@ class Mining:
     """A rule must be right for `min_support` of all labelled URLs, for `min_urls` of them, and `min_confidence` often.
 
     FP-growth lists every subset of a frequent combination, which is exponential in the length of a common URL. So
-    URLs with over `basket_tokens` frequent tokens are mined apart, no deeper than `max_tokens`. That changes the cost,
-    and never the rules.
+    URLs with over `basket_tokens` frequent tokens are mined apart, a token at a time. That changes the cost, and never
+    the rules, which may have any length.
     """
 
     min_support: float = 0.002
     min_urls: int = 8
     min_confidence: float = 0.8
-    max_tokens: int = 3
     basket_tokens: int = 12
 
 
@@ -124,12 +123,12 @@ def _propose(urls: DataFrame, least: int, mining: Mining) -> DataFrame:
     found = [_association_rules(baskets.where(short), sizes["short"], least - spare, confidence)]
     if sizes["long"] > spare:
         found.append(frequent.where(suffices).select(F.array("token").alias("tokens")))
-        found += _grown_combinations(baskets.where(long).select("unsure"), spare + 1, mining.max_tokens)
+        found += _grown_rules(baskets.withColumn("long", long), least, spare, mining.min_confidence)
 
-    candidates = union_all(found).where(F.size("tokens") <= mining.max_tokens)
-    parts = materialize(candidates.withColumn("token", F.explode("tokens")))
+    parts = materialize(union_all(found).withColumn("token", F.explode("tokens")))
     rarest = F.min(F.struct("urls", "token"))["token"].alias("anchor")
-    proposed = materialize(lookup_join(parts, frequent, "token").groupBy("tokens").agg(rarest))
+    anchored = lookup_join(parts, frequent, "token").groupBy("tokens").agg(rarest, F.max(suffices).alias("holds_rule"))
+    proposed = materialize(anchored.where((F.size("tokens") == 1) | ~F.col("holds_rule")).drop("holds_rule"))
     release(frequent, baskets, parts, *found)
     return proposed
 
@@ -145,27 +144,46 @@ def _association_rules(baskets: DataFrame, size: int, least: int, confidence: fl
     return mined.where(F.col("consequent")[0] == _BLOCKED).select(F.sort_array("antecedent").alias("tokens"))
 
 
-def _grown_combinations(baskets: DataFrame, least: int, max_tokens: int) -> list[DataFrame]:
-    """For each length up to `max_tokens`, a stored table of the `tokens` that `least` sorted baskets hold.
+def _grown_rules(baskets: DataFrame, least: int, spare: int, confidence: float) -> list[DataFrame]:
+    """For each length, a stored table of the `tokens` of the shortest rules with over `spare` hits among long URLs.
 
-    A frequent combination grows by each token that follows it in a basket. Equal remainders merge first, so a very
-    common URL is expanded only once.
+    A frequent combination grows by each token that follows it in a basket, until it is confident. Equal remainders
+    merge first, so a very common URL is expanded only once. Every token of a shortest rule keeps out an unblocked URL
+    that the others let in, so combinations with an idle token are given up, as are those of tokens that never part.
     """
-    projected = baskets.toDF("rest").withColumns({"tokens": F.array().cast("array<string>"), "copies": F.lit(1)})
-    levels = []
-    for _ in range(max_tokens):
-        if levels:
-            projected = lookup_join(projected, levels[-1], "tokens", "left_semi")
-        merged = projected.groupBy("tokens", "rest").agg(F.sum("copies").alias("copies"))
-        merged = merged.repartition(shuffle_width(baskets.sparkSession), "tokens", "rest")
-        projected = merged.select("*", F.posexplode("rest").alias("place", "token")).select(
+    counted = {"hits": F.col("blocked"), "misses": ~F.col("blocked"), "long": F.col("long")}
+    sums = [F.sum(name).alias(name) for name in counted]
+    confident = F.col("hits") / (F.col("hits") + F.col("misses")) >= confidence
+    projected = baskets.select(
+        F.array().cast("array<string>").alias("tokens"),
+        F.col("unsure").alias("rest"),
+        *[flag.cast("long").alias(name) for name, flag in counted.items()],
+    )
+    rules, stored, growing = [], [], None
+    while growing is None or not growing.isEmpty():
+        merged = materialize(projected.groupBy("tokens", "rest").agg(*sums))
+        dealt = merged.repartition(shuffle_width(baskets.sparkSession), "tokens", "rest")
+        projected = dealt.select("*", F.posexplode("rest").alias("place", "token")).select(
             F.array_append("tokens", F.col("token")).alias("tokens"),
             F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
-            "copies",
+            *counted,
         )
-        totals = projected.groupBy("tokens").agg(F.sum("copies").alias("hits"))
-        levels.append(materialize(totals.where(F.col("hits") >= least).select("tokens")))
-    return levels
+        level = projected.groupBy("tokens").agg(*sums).where((F.col("hits") >= least) & (F.col("long") > spare))
+        level = materialize(level if growing is None else _without_idle_tokens(level, growing))
+        release(*stored)
+        rules.append(materialize(level.where(confident).select("tokens")))
+        stored, growing = [merged, level], level.where(~confident).select("tokens", "misses")
+        projected = lookup_join(projected, growing.select("tokens"), "tokens", "left_semi")
+    release(*stored)
+    return rules
+
+
+def _without_idle_tokens(level: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The combinations that, less any one token, are among the `shorter` ones and have more `misses` there."""
+    parts = F.transform("tokens", lambda token: F.array_except("tokens", F.array(token)))
+    pairs = lookup_join(level.withColumn("part", F.explode(parts)), shorter.toDF("part", "before"), "part", "inner")
+    needed = pairs.where(F.col("misses") < F.col("before")).groupBy(level.columns).count()
+    return needed.where(F.col("count") == F.size("tokens")).drop("count")
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], token_rules: DataFrame) -> DataFrame:
