@@ -78,6 +78,31 @@ def test_keys_in_the_training_corpus_are_not_learnt_as_harmless(spark, table):
     assert np.sum(flagged < len(keys)) >= 0.97 * len(keys) and np.sum(flagged >= len(keys)) <= 0.02 * len(names)
 
 
+def test_quoted_and_assigned_values_of_any_characters_are_candidates():
+    cases = {
+        "password=P@ssw0rd!x": ["P@ssw0rd!x"],
+        "db:pwd: QwZxKmNbVcLpRtYu, then": ["QwZxKmNbVcLpRtYu"],
+        '{"a":"b","pin":"mötley c\\"rüe!"}': ['mötley c\\"rüe!'],
+        "it's 'open sesame' or `a(b)c[d]`": ["open sesame", "a(b)c[d]"],
+        "pwd => Qw(xKm)b": ["Qw(xKm)b"],
+        "pwd: P@ssw0r 'P@ssw0r'": [],
+    }
+    assert {text: [text[start:end] for _, start, end in candidate_spans([text])] for text in cases} == cases
+
+
+def test_passwords_with_symbols_or_only_letters_are_found(spark, table):
+    model = train_secret_model(bootstrap_findings(read_table(spark, sample_folder("sf0.01"), "documents")))
+    docs = table(enumerate(["password=P@ssw0rd!x", "pwd: QwZxKmNbVcLpRtYu", "use 'k#9Tz$q2!Lm' here"]), DOCUMENTS)
+    found = {doc_id: [span[:3] for span in spans] for doc_id, spans in rows_of(scan_secrets(docs, model))}
+    assert found == {0: [("network", 9, 19)], 1: [("network", 5, 21)], 2: [("network", 5, 16)]}
+
+
+def test_short_random_values_are_not_labelled_harmless(table):
+    docs = table(enumerate(["use x7Kq9ZpL2m now", "password=P@ssw0rd!x", "on 2023-05-10"]), DOCUMENTS)
+    labels = dict(rows_of(bootstrap_findings(docs).select("value", "is_secret")))
+    assert [labels[value] for value in ("x7Kq9ZpL2m", "P@ssw0rd!x", "2023-05-10")] == [None, None, False]
+
+
 def test_context_alone_can_decide(table):
     draw = random.Random(1)
     values = ["".join(draw.choices(string.digits, k=12)) for _ in range(700)]
