@@ -11,6 +11,7 @@ from quintrel.llm.bm25 import best_hits, best_neighbours, index_blocks
 from quintrel.llm.packing import Bm25, InvertedIndex, fill_windows, pack_documents, sequence_pieces
 from quintrel.llm.queries import WORD_TOKENIZER, retrieval_packing, tokenizer_file
 from quintrel.llm.word_tokens import WordTokenizer
+from quintrel.runtime.workspace import materialize
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS
 from tests.support import load_rows, rows_of, sample_folder, save_rows
 
@@ -140,3 +141,19 @@ def test_words_of_any_latin_letters_and_marks_get_the_ids_of_the_library(table,
 def test_a_tokenizer_that_encodes_white_space_is_refused(spark):
     with pytest.raises(ValueError, match="white space"):
         WordTokenizer(spark, tokenizer_file("byte_bpe_50k.json"))
+
+
+def test_a_task_indexes_only_a_fraction_of_a_shard(table, monkeypatch):
+    indexed = []
+
+    def watched(rows):
+        if "keys" in rows.columns:
+            indexed.extend(rows_of(rows.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("keys") / 8))))
+        return materialize(rows)
+
+    monkeypatch.setattr("quintrel.llm.bm25.materialize", watched)
+    rows = [(key, np.arange(10, dtype="<u2").tobytes(), key) for key in range(400)]
+    encoded = table(rows, "key bigint, ids binary, number bigint")
+    best_neighbours(encoded, np.dtype("<u2"), Bm25(np.ones(10), mean_length=10), len(rows), index_tokens=2000)
+    documents = dict(indexed).values()
+    assert sum(documents) == 400 and max(documents) <= 60
