@@ -31,7 +31,7 @@ def base_spans(text):
         ("hex", "([0-9a-f]+)", 32),
     ]
     matches = [(kind, hit, least) for kind, rule, least in kinds for hit in re.finditer(rule, text)]
-    found = [(kind, *hit.span(1)) for kind, hit, least in matches if len(hit[1]) >= least]
+    found = [(kind, *hit.span()) for kind, hit, least in matches if len(hit[1]) >= least]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -140,3 +140,10 @@ def test_gradients_match_finite_differences():
         weight += nudge
         assert loss() - before == pytest.approx(np.sum(gradient * nudge), rel=1e-3, abs=1e-15)
         weight -= nudge
+
+
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    texts = ["😀 token = '" + "a1" * 16 + "'", "password=1234567"]
+    save_rows(tmp_path / "documents.parquet", enumerate(texts), DOCUMENTS)
+    digests = dict(rows_of(secret_spans(spark, str(tmp_path)).select("doc_id", "base_sha256")))
+    assert digests == {0: hashlib.sha256(b"assign:2:43,hex:11:43").hexdigest(), 1: hashlib.sha256().hexdigest()}
