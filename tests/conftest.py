@@ -1,8 +1,10 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quintrel.runtime.session import build_session
 from quintrel.runtime.sizing import literal_table
 from tests.odd_tables import write_odd_tables
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +46,16 @@ def as_if_large(spark):
 def either_size(request):
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plan of every table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

@@ -1,7 +1,11 @@
 """Embedding, neighbour search and clustering, with tiles so small that every search crosses many of them."""
 
+import re
+
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from quintrel.operators.vectors import density, kmeans, neighbours
@@ -9,8 +13,9 @@ from quintrel.operators.vectors.cells import CellIndex
 from quintrel.operators.vectors.embedding import concatenate_vectors, encode_text
 from quintrel.operators.vectors.encoders import hashed_ngram_encoder, onnx_encoder
 from quintrel.operators.vectors.silhouette import silhouettes
+from quintrel.runtime.sizing import lay_out_for_fitting
 from tests.expected.domains import all_distances, density_clusters, silhouette_parts
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 POINT_SCHEMA = "id bigint, features array<float>"
 
@@ -134,3 +139,9 @@ def test_onnx_encoder_runs_a_serialised_model():
     )
     model = protobuf((1, 8), (7, protobuf((1, node), (2, b"cast"), (11, text), (12, vector))), (8, protobuf((2, 13))))
     assert onnx_encoder(model)(np.array(["1.5", "-2"], object)).tolist() == [1.5, -2.0]
+
+
+def test_density_clustering_does_not_repeat_a_point_for_each_cell_in_reach(index, points, stored_plans):
+    (found,) = density.dbscan(index, 30.0, [200])
+    assert sorted(rows_of(found.groupBy("cluster").count())) == [(density.NOISE, 1), (0, len(points) - 1)]
+    assert not any("explode" in plan for plan in stored_plans)
