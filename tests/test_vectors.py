@@ -145,3 +145,8 @@ def test_density_clustering_does_not_repeat_a_point_for_each_cell_in_reach(index
     (found,) = density.dbscan(index, 30.0, [200])
     assert sorted(rows_of(found.groupBy("cluster").count())) == [(density.NOISE, 1), (0, len(points) - 1)]
     assert not any("explode" in plan for plan in stored_plans)
+
+
+def test_exact_neighbours_do_not_shuffle_a_point_to_each_tile(index, stored_plans):
+    found = neighbours.nearest_others(index, 5)
+    assert not any("explode" in plan for plan in [*stored_plans, plan_of(found)])
