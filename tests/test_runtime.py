@@ -8,10 +8,11 @@ from types import SimpleNamespace
 import pytest
 
 from quintrel.plans.reports import REPORTS
+from quintrel.runtime import sizing
 from quintrel.runtime.concurrency import map_concurrently, shared_property
 from quintrel.runtime.sizing import collect_bounded
-from quintrel.runtime.workspace import clear_scratch, materialize, shared_folder
-from tests.support import plan_of
+from quintrel.runtime.workspace import checkpoint, clear_scratch, materialize, shared_folder
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def test_scratch_lies_in_the_named_folder_and_only_scratch_is_cleared(spark, tmp_path):
@@ -68,3 +69,10 @@ def test_plan_prunes_early(spark, odd_folder, name, expected):
 def test_plan_has_only_equi_joins_and_no_python(spark, odd_folder, name):
     plan = plan_of(REPORTS[name](spark, odd_folder))
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|EvalPython", plan)
+
+
+def test_kernel_features_are_not_stored(spark, odd_folder, monkeypatch):
+    plans = []
+    monkeypatch.setattr(sizing, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    REPORTS["classify_svm"](spark, odd_folder)
+    assert plans and not any("EvalPython" in plan for plan in plans)
