@@ -150,3 +150,9 @@ def test_density_clustering_does_not_repeat_a_point_for_each_cell_in_reach(index
 def test_exact_neighbours_do_not_shuffle_a_point_to_each_tile(index, stored_plans):
     found = neighbours.nearest_others(index, 5)
     assert not any("explode" in plan for plan in [*stored_plans, plan_of(found)])
+
+
+def test_approximate_neighbours_do_not_depend_on_the_waves(index, points, monkeypatch):
+    expected = rows_of(neighbours.near_others(index, 2, probes=6, group_rows=8))
+    monkeypatch.setattr(neighbours, "VISITS_PER_WAVE", 4 * len(points))
+    assert_same_rows(neighbours.near_others(index, 2, probes=6, group_rows=8), expected)
