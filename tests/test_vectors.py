@@ -156,3 +156,14 @@ def test_approximate_neighbours_do_not_depend_on_the_waves(index, points, monkey
     expected = rows_of(neighbours.near_others(index, 2, probes=6, group_rows=8))
     monkeypatch.setattr(neighbours, "VISITS_PER_WAVE", 4 * len(points))
     assert_same_rows(neighbours.near_others(index, 2, probes=6, group_rows=8), expected)
+
+
+def test_kmeans_starts_share_their_passes_and_end_where_mllib_does(table, points, monkeypatch):
+    rows, passes, sum_over = table(enumerate(points.tolist()), POINT_SCHEMA), [], kmeans.sum_over
+    monkeypatch.setattr(kmeans, "sum_over", lambda *arguments: passes.append(1) or sum_over(*arguments))
+    found = kmeans.fit_centres(rows, [6], starts=3, tolerance=1e-9)
+    laid_out = lay_out_for_fitting(rows.withColumn("features", array_to_vector("features")), points.size)
+    models = [KMeans(k=6, seed=seed, maxIter=kmeans.MAX_ITERATIONS, tol=1e-6).fit(laid_out) for seed in range(3)]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    assert_same_rows(found[6].tolist(), [centre.tolist() for centre in best.clusterCenters()])
+    assert len(passes) == max(model.summary.numIter for model in models)
