@@ -158,6 +158,10 @@ def test_approximate_neighbours_do_not_depend_on_the_waves(index, points, monkey
     assert_same_rows(neighbours.near_others(index, 2, probes=6, group_rows=8), expected)
 
 
+def test_silhouettes_do_not_shuffle_a_point_to_each_tile(index):
+    assert "explode" not in plan_of(silhouettes(index, index.points.selectExpr("id", "id % 3 AS cluster")))
+
+
 def test_kmeans_starts_share_their_passes_and_end_where_mllib_does(table, points, monkeypatch):
     rows, passes, sum_over = table(enumerate(points.tolist()), POINT_SCHEMA), [], kmeans.sum_over
     monkeypatch.setattr(kmeans, "sum_over", lambda *arguments: passes.append(1) or sum_over(*arguments))
