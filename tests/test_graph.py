@@ -12,14 +12,14 @@ from quintrel.operators.graph.centrality import all_sources, betweenness, distan
 from quintrel.operators.graph.components import component_roots
 from quintrel.operators.graph.projection import project
 from quintrel.operators.graph.spectral import NotConverged, bipartite_eigenvector
-from quintrel.operators.graph.traversal import trace_paths
+from quintrel.operators.graph.traversal import sum_in_waves, trace_paths
 from quintrel.plans.network import centralities, groups, paths
 from quintrel.plans.network.graph import MEMBERSHIP_SCHEMA, MembershipNetwork
 from quintrel.runtime.files import list_names
 from quintrel.sources.tables import read_table
 from tests.expected import network as expected
 from tests.odd_tables import write_tables
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def network_in(spark, folder, **options):
@@ -128,3 +128,11 @@ def test_a_single_edge(spark, tmp_path):
     folder = write_tables(tmp_path, memberships=[("B", "B"), ("C", "x")])
     scores = centralities.top_nodes(centralities.estimated_scores(network_in(spark, folder)))
     expected.check_top_central_nodes(scores.toArrow(), folder)
+
+
+def test_the_arcs_of_a_large_graph_are_not_broadcast(spark, odd_folder, sharded, monkeypatch):
+    frequencies = rows_of(paths.length_frequencies(sharded.skeleton))
+    monkeypatch.setattr("quintrel.operators.graph.traversal.BROADCAST_ARCS", 1)
+    graph = network_in(spark, odd_folder).skeleton
+    assert "Broadcast" not in plan_of(graph.follow(graph.nodes))
+    assert_same_rows(paths.length_frequencies(graph), frequencies)
