@@ -136,3 +136,13 @@ def test_the_arcs_of_a_large_graph_are_not_broadcast(spark, odd_folder, sharded,
     graph = network_in(spark, odd_folder).skeleton
     assert "Broadcast" not in plan_of(graph.follow(graph.nodes))
     assert_same_rows(paths.length_frequencies(graph), frequencies)
+
+
+def test_waves_free_their_shuffle_files_and_restore_the_setting(spark, table):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, sources = spark.conf.get(setting), table([(1,), (2,)], "node bigint")
+
+    def summarise(wave):
+        return wave.select(F.lit(spark.conf.get(setting)).alias("freed"), "node"), []
+
+    assert rows_of(sum_in_waves(sources, 1, summarise)) == [("true", 3)] and spark.conf.get(setting) == before
