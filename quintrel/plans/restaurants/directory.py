@@ -1,7 +1,9 @@
 """Finding restaurants: by exact name, by part of a name, and by cuisine or borough."""
 
+import re
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -19,6 +21,10 @@ RESTAURANT_FIELDS = (
 )
 SEARCH_FIELDS = ("cuisine", "borough")
 _PLAIN_TEXT = r"\A[A-Za-z0-9 ,&'/-]+\z"
+_SHORTEST_LITERAL = 3
+_ESCAPE_OR_CLASS = re.compile(r"\\.|\[\^?+\]?+(?:\\.|[^\]\\])*+\]", re.DOTALL)
+# Escapes that reach beyond the next character, and named classes.
+_INTRICATE = re.compile(r"\\[0-9xpPQ]|\[:")
 
 
 def listing(restaurants: DataFrame) -> DataFrame:
@@ -117,8 +123,9 @@ class PatternSearch(TermSearch):
     """Case-blind search of distinct `(field, pattern)` rows of regular expressions, in names too.
 
     Guests type these patterns, so they run on RE2, whose time is linear whatever the pattern. Those that it rejects
-    are listed in `malformed`. Most patterns are plain text and go through the equi-join of the literal search; only
-    the others meet every distinct value of their field, tile by tile.
+    are listed in `malformed`. Plain text goes through the equi-join of the literal search. So does the text that
+    every match of a pattern must contain, and the pattern then checks only those values. A pattern without such a
+    text meets every distinct value of its field, tile by tile.
     """
 
     fields = (*SEARCH_FIELDS, "name")
@@ -133,18 +140,55 @@ class PatternSearch(TermSearch):
         super().__init__(restaurants, checked.where("valid").selectExpr("field", "pattern AS term"))
 
     def _find(self, values: DataFrame, terms: DataFrame) -> DataFrame:
+        @F.arrow_udf("array<string>")
+        def required(texts: pa.Array) -> pa.Array:
+            return pa.array(map(required_literals, texts.to_pylist()), pa.list_(pa.string()))
+
         values, is_plain = materialize(values.dropna(subset="value")), F.col("term").rlike(_PLAIN_TEXT)
         plain = terms.where(is_plain).withColumn("literal", F.lower("term"))
         literal_hits = containment_join(values, "value", plain, "literal", on=["field"]).drop("literal")
-        sides = terms.where(~is_plain).withColumn("id", F.col("term")), values.withColumn("id", F.col("value"))
+        literals = F.transform(required("term"), lambda text: F.lower(text))
+        patterns = materialize(terms.where(~is_plain).withColumn("literals", literals))
+        unbound = patterns.where(F.size("literals") == 0).drop("literals")
+        sides = unbound.withColumn("id", F.col("term")), values.withColumn("id", F.col("value"))
         hits = compare_in_tiles(*sides, "field", _match_tile, f"{values.schema.toNullable().toDDL()}, term string")
-        return literal_hits.unionByName(hits)
+        return literal_hits.unionByName(_match_by_literals(values, patterns)).unionByName(hits)
 
     def matches(self) -> DataFrame:
         """`(field, pattern, oid, name, matches)` for every matching restaurant."""
         return super().matches().withColumnRenamed("term", "pattern")
 
 
+def required_literals(pattern: str) -> list[str]:
+    """Texts of which every match of a valid pattern contains one, apart from case. Empty if none are evident.
+
+    Groups, classes, escapes and repeated characters are blanked out. What is left of an alternative is certain.
+    """
+    if _INTRICATE.search(pattern):
+        return []
+    rest, blanked = _ESCAPE_OR_CLASS.sub(".", pattern), True
+    while blanked:
+        rest, blanked = re.subn(r"\([^()]*\)|\{[0-9,]*\}", "?", rest)
+    longest = [max(re.split(r"(?s).?[?*+]|[.^$]", branch), key=len) for branch in rest.split("|")]
+    return longest if min(map(len, longest)) >= _SHORTEST_LITERAL else []
+
+
+def _match_by_literals(values: DataFrame, patterns: DataFrame) -> DataFrame:
+    @F.arrow_udf("boolean")
+    def found_in(terms: pa.Array, texts: pa.Array) -> pa.Array:
+        distinct, found = terms.dictionary_encode(), np.zeros(len(terms), bool)
+        numbers = distinct.indices.to_numpy()
+        for term, rows in zip(distinct.dictionary, np.split(numbers.argsort(), np.bincount(numbers).cumsum())):
+            found[rows] = pc.match_substring_regex(texts.take(rows), term.as_py(), ignore_case=True)
+        return pa.array(found)
+
+    # Small letters that match each other, such as the two forms of sigma, have the same capital.
+    literals = patterns.select("field", "term", F.explode("literals").alias("literal"))
+    literals = literals.withColumn("literal", F.upper("literal"))
+    pairs = containment_join(values.withColumn("folded", F.upper("value")), "folded", literals, "literal", on=["field"])
+    return pairs.where(found_in("term", "value")).select(*values.columns, "term").distinct()
+
+
 def _compiles(pattern: str) -> bool:
     try:
         pc.match_substring_regex([""], pattern)
