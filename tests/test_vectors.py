@@ -162,6 +162,12 @@ def test_silhouettes_do_not_shuffle_a_point_to_each_tile(index):
     assert "explode" not in plan_of(silhouettes(index, index.points.selectExpr("id", "id % 3 AS cluster")))
 
 
+def test_silhouettes_are_added_up_in_as_many_tasks_as_their_rows_need(index, points, monkeypatch):
+    monkeypatch.setattr("quintrel.runtime.sizing.ROWS_PER_TASK", 10)
+    plan = plan_of(silhouettes(index, index.points.selectExpr("id", "id % 3 AS cluster"), sample_size=20))
+    assert min(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", plan))) >= 3 * len(points) / 10
+
+
 def test_kmeans_starts_share_their_passes_and_end_where_mllib_does(table, points, monkeypatch):
     rows, passes, sum_over = table(enumerate(points.tolist()), POINT_SCHEMA), [], kmeans.sum_over
     monkeypatch.setattr(kmeans, "sum_over", lambda *arguments: passes.append(1) or sum_over(*arguments))
