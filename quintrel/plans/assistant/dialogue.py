@@ -11,6 +11,7 @@ from quintrel.operators.joins import lookup_join
 from quintrel.operators.ordering import accumulate, top_per_group, with_preceding
 from quintrel.operators.sessions import assign_sessions
 from quintrel.plans.assistant.events import EVENT_ORDER, SESSION_GAP, distinct_events, is_event
+from quintrel.runtime.sizing import tasks_for
 from quintrel.runtime.workspace import materialize
 from quintrel.sources.definitions import NO_ACTIVE_FORM
 
@@ -79,16 +80,19 @@ def rule_verdicts(events: DataFrame, blocks: DataFrame) -> DataFrame:
     rules, longest = _definitions(blocks, "rule")
     recent = F.col("recent")
     endings = F.transform(recent, lambda _, start: F.slice(recent, start + 1, longest))
+    tasks = tasks_for(events.sparkSession, events.count() * longest)
     situations = (
-        with_preceding(numbered_turns(events), ["sender_id"], "turn", as_turn(), longest, "recent")
+        with_preceding(numbered_turns(events), ["sender_id"], "turn", as_turn(), longest, "recent", tasks=tasks)
         .where(is_event("action"))
         .select("event_id", "name", "form", F.explode_outer(endings).alias("history"))
     )
     needs, form = F.col("active_loop"), F.col("form")
     form_fits = F.when(needs.isNull(), True).when(needs == NO_ACTIVE_FORM, form.isNull()).otherwise(needs == form)
-    candidate = F.struct((-F.size("history")).alias("order"), "block_id", "expected_action")
+    # The length comes from the rule's side, so that the histories are dropped before the matches are sorted.
+    prescriptions = _prescriptions(rules).withColumn("order", -F.size("history"))
+    candidate = F.struct("order", "block_id", "expected_action")
     return _verdicts(
-        lookup_join(situations, _prescriptions(rules), "history")
+        lookup_join(situations, prescriptions, "history")
         .groupBy("event_id", "name")
         .agg(F.min(F.when(F.col("block_id").isNotNull() & form_fits, candidate)).alias("best"))
     )

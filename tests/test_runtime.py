@@ -76,3 +76,11 @@ def test_kernel_features_are_not_stored(spark, odd_folder, monkeypatch):
     monkeypatch.setattr(sizing, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
     REPORTS["classify_svm"](spark, odd_folder)
     assert plans and not any("EvalPython" in plan for plan in plans)
+
+
+def test_rules_are_matched_in_as_many_tasks_as_the_events_need(spark, odd_folder, monkeypatch):
+    expected = rows_of(REPORTS["rule_expected_actions"](spark, odd_folder))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", len(expected) // 8 + 1)
+    verdicts = REPORTS["rule_expected_actions"](spark, odd_folder)
+    assert int(re.search(r"hashpartitioning\(.*_block.*, (\d+)\)", plan_of(verdicts))[1]) >= 8
+    assert_same_rows(verdicts, expected)
