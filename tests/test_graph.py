@@ -146,3 +146,22 @@ def test_waves_free_their_shuffle_files_and_restore_the_setting(spark, table):
         return wave.select(F.lit(spark.conf.get(setting)).alias("freed"), "node"), []
 
     assert rows_of(sum_in_waves(sources, 1, summarise)) == [("true", 3)] and spark.conf.get(setting) == before
+
+
+def test_searches_move_tiles_of_a_part_and_not_a_row_for_each_node(spark, tmp_path, monkeypatch):
+    draw = random.Random(4)
+    rows = [(f"O{org}", f"M{member}") for member in range(300) for org in draw.sample(range(9), 2)]
+    folder = write_tables(tmp_path, memberships=rows + [(f"O{fan % 4}", f"Fan {fan}") for fan in range(30)])
+    network, sizes = network_in(spark, folder), []
+    frame = type(network.skeleton.nodes)
+    store = frame.checkpoint
+
+    def counted(rows):
+        stored = store(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    monkeypatch.setattr("quintrel.operators.graph.frontiers.NODES_PER_PART", 64)
+    expected.check_closeness_centrality(centralities.closeness(network), folder)
+    assert max(sizes) == 2 * 5
