@@ -165,3 +165,5 @@ def test_searches_move_tiles_of_a_part_and_not_a_row_for_each_node(spark, tmp_pa
     monkeypatch.setattr("quintrel.operators.graph.frontiers.NODES_PER_PART", 64)
     expected.check_closeness_centrality(centralities.closeness(network), folder)
     assert max(sizes) == 2 * 5
+    expected.check_betweenness_centrality(centralities.betweenness(network).toArrow(), folder)
+    assert max(sizes) == 2 * 2 * 5
