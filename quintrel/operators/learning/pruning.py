@@ -1,96 +1,51 @@
-"""Scoring every shorter version of a fitted decision tree from one table of leaf counts."""
+"""Scoring every shorter version of some fitted decision trees in one pass over the validation rows."""
 
-import itertools
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quintrel.operators.joins import lookup_join
-from quintrel.operators.learning.examples import HELD_OUT, training_rows
-from quintrel.operators.learning.mllib_models import SEED
-from quintrel.runtime.sizing import literal_table
-from quintrel.runtime.workspace import scratch_path
+from quintrel.operators.learning.forests import Forest, Lot, find_leaves
+from quintrel.operators.learning.growing import Branch
+from quintrel.operators.vectors.arrays import from_block
+from quintrel.runtime.workspace import release
 
 
-def _with_leaf(model: RandomForestClassificationModel, vectors: DataFrame) -> DataFrame:
-    return model.transform(vectors).select(*vectors.columns, vector_to_array("leaves")[0].cast("int").alias("leaf"))
+def pruned_accuracies(
+    trees: Forest, validation: DataFrame, cuts: Sequence[Sequence[tuple[int, int]]]
+) -> dict[tuple[int, int, int], float]:
+    """The accuracy by `(tree, max_depth, min_split)`, for the `(max_depth, min_split)` that `cuts` has for a tree."""
 
+    def count(lot: Lot, branches: Iterator[tuple[int, Branch]]) -> dict:
+        labels, found = from_block(lot.others)["label"].to_numpy(), []
+        for tree, branch in branches:
+            reaching, leaves = find_leaves(branch, lot.bins)
+            for cut in cuts[tree]:
+                found.append((tree, *cut, (_labels(branch, *cut)[leaves] == labels[reaching]).sum(), len(reaching)))
+        return dict(zip(names, np.array(found).T))
 
-def _leaf_paths(spark: SparkSession, model: RandomForestClassificationModel) -> list[str]:
-    """The turns, '0' for left and '1' for right, that lead to each leaf. MLlib numbers leaves from left to right."""
-    saved = scratch_path(spark, "tree")
-    model.trees[0].save(saved)
-    nodes = spark.read.schema("id int, leftChild int, rightChild int").parquet(f"{saved}/data").collect()
-    paths = {0: ""}
-    for node, left, right in sorted(nodes):
-        if left >= 0:
-            path = paths.pop(node)
-            paths |= {left: path + "0", right: path + "1"}
-    return sorted(paths.values())
+    names = "tree", "max_depth", "min_split", "correct", "cases"
+    lots = trees.lots(validation.select("label", "features"))
+    counted, bundles = trees.visit(lots, count, ", ".join(f"{name} bigint" for name in names))
+    rows = counted.groupBy(*names[:3]).agg(F.sum("correct") / F.sum("cases")).collect()
+    release(lots, bundles)
+    return {tuple(row[:3]): row[3] for row in rows}
 
 
-@dataclass(frozen=True)
-class GrownTree:
-    """A fitted tree with the label counts of every node, by path: row 0 for training and row 1 for validation."""
-
-    model: RandomForestClassificationModel
-    paths: list[str]
-    counts: dict[str, np.ndarray]
-
-    @classmethod
-    def grow(
-        cls, vectors: DataFrame, fold: int, depth: int, feature_percent: int, min_leaf: int, criterion: str
-    ) -> "GrownTree":
-        """Only a forest can try a share of the features at each split, so this is a forest of one unsampled tree."""
-        model = RandomForestClassifier(
-            numTrees=1,
-            bootstrap=False,
-            maxDepth=depth,
-            featureSubsetStrategy=str(feature_percent / 100),
-            minInstancesPerNode=min_leaf,
-            impurity=criterion,
-            leafCol="leaves",
-            seed=SEED,
-        ).fit(training_rows(vectors, fold))
-        leaves = _with_leaf(model, training_rows(vectors, HELD_OUT))
-        in_fold = (F.col("fold") == fold).cast("int")
-        found = leaves.groupBy("leaf", in_fold, F.col("label").cast("int")).count().collect()
-        paths, counts, shape = _leaf_paths(vectors.sparkSession, model), {}, (2, model.numClasses)
-        for leaf, validates, label, rows in found:
-            for length in range(len(paths[leaf]) + 1):
-                counts.setdefault(paths[leaf][:length], np.zeros(shape, int))[validates, label] += rows
-        return cls(model, paths, counts)
-
-    def _labels(self, max_depth: int, min_split: int) -> dict[str, int]:
-        """The leaves, by path, with their predictions, when nodes that are too deep or too small are not split."""
-        labels, pending = {}, [""]
-        while pending:
-            path = pending.pop()
-            if len(path) < max_depth and path + "0" in self.counts and self.counts[path][0].sum() >= min_split:
-                pending += [path + "0", path + "1"]
-            else:
-                labels[path] = int(self.counts[path][0].argmax())
-        return labels
-
-    def accuracy(self, max_depth: int, min_split: int) -> float:
-        right = sum(self.counts[path][1, label] for path, label in self._labels(max_depth, min_split).items())
-        return float(right / self.counts[""][1].sum())
-
-    def save(self, spark: SparkSession, path: str, max_depth: int, min_split: int) -> None:
-        """Keep the tree, and what each of its leaves predicts after pruning, for `predict_with_saved_tree`."""
-        labels = self._labels(max_depth, min_split)
-        ancestors = [itertools.accumulate(turns, initial="") for turns in self.paths]
-        cuts = [next(node for node in nodes if node in labels) for nodes in ancestors]
-        self.model.save(f"{path}/tree")
-        leaves = literal_table(spark, enumerate(map(labels.get, cuts)), "leaf int, prediction int")
-        leaves.write.parquet(f"{path}/leaves")
+def _labels(branch: Branch, max_depth: int, min_split: int) -> np.ndarray:
+    """What each node predicts when nodes that are too deep or too small are not split."""
+    stops = (branch.paths >= 2**max_depth) | (branch.counts.sum(axis=1) < min_split)
+    parents = np.searchsorted(branch.paths, branch.paths // 2)
+    deciding = np.where(stops[parents], parents, np.arange(len(parents)))
+    while (deciding[deciding] != deciding).any():
+        deciding = deciding[deciding]
+    return branch.counts.argmax(axis=1)[deciding]
 
 
 def predict_with_saved_tree(vectors: DataFrame, path: str) -> DataFrame:
     """Add `prediction` to rows whose `features` are MLlib vectors."""
-    leaves = _with_leaf(RandomForestClassificationModel.load(f"{path}/tree"), vectors)
-    return lookup_join(leaves, vectors.sparkSession.read.parquet(f"{path}/leaves"), "leaf").drop("leaf")
+    scored = Forest.load(path, vectors.sparkSession).transform(vectors.withColumn("_kept", vector_to_array("features")))
+    restored = scored.withColumn("features", array_to_vector("_kept"))
+    return restored.select(*vectors.columns, F.col("prediction").cast("int"))
