@@ -177,3 +177,11 @@ def test_kmeans_starts_share_their_passes_and_end_where_mllib_does(table, points
     best = min(models, key=lambda model: model.summary.trainingCost)
     assert_same_rows(found[6].tolist(), [centre.tolist() for centre in best.clusterCenters()])
     assert len(passes) == max(model.summary.numIter for model in models)
+
+
+def test_wide_points_are_joined_to_their_clusters_by_enough_tasks(spark, stored_plans, monkeypatch):
+    wide = spark.range(30).selectExpr("id", "array_repeat(float(id), 100) AS features", "int(id % 2) AS cluster")
+    index = CellIndex.build(wide.drop("cluster"))
+    monkeypatch.setattr("quintrel.runtime.sizing.ROWS_PER_TASK", 10)
+    silhouettes(index, wide.drop("features"))
+    assert any("SortMergeJoin" in plan and plan.count(", 13), REPARTITION_BY_NUM") == 2 for plan in stored_plans)
