@@ -59,7 +59,8 @@ def pair_weights(sentences: DataFrame, tokens: pa.Array, window: int) -> DataFra
 
     counted = sentences.select("tokens").mapInArrow(count, "low int, high int, weight_sum bigint")
     pairs = counted.groupBy("low", "high").agg(F.sum("weight_sum").alias("weight"))
-    return pairs.selectExpr("stack(2, low, high, high, low) AS (token, context)", "weight")
+    both_ways = "array(struct(low AS token, high AS context), struct(high AS token, low AS context))"
+    return pairs.selectExpr(f"inline(array_distinct({both_ways}))", "if(low = high, 2, 1) * weight AS weight")
 
 
 def _turns(occurrences: list[int]) -> Iterator[tuple[int, int, int]]:
