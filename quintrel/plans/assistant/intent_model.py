@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintrel.functions.text import is_digits, tokens
+from quintrel.operators.joins import lookup_join
 from quintrel.operators.learning.term_classifier import TermClassifier
 from quintrel.plans.assistant.logged_intents import fallback_reason
 from quintrel.plans.assistant.wording import LETTER_CASES, ngrams, words
-from quintrel.runtime.sizing import literal_table, spread
+from quintrel.runtime.sizing import literal_table, shuffle_width, spread
+from quintrel.runtime.workspace import materialize
 from quintrel.sources.tables import write_table
 
 
@@ -54,12 +56,19 @@ class IntentModel:
         return cls(TermClassifier.load(spark, path), dict(spark.read.parquet(f"{path}/patterns").collect()))
 
     def score(self, messages: DataFrame) -> DataFrame:
-        """Replace `text` by the two likeliest intents, their confidences, and whether to fall back."""
-        scored = self.classifier.rank(messages.withColumn("terms", _terms(self.patterns)))
+        """Replace `text` by the two likeliest intents, their confidences, and whether to fall back.
+
+        Making the features of a text costs far more than a join, so each distinct text is scored once.
+        """
+        texts = messages.select("text").distinct().repartition(shuffle_width(messages.sparkSession))
+        return lookup_join(messages, materialize(self._score_texts(texts)), "text").drop("text")
+
+    def _score_texts(self, texts: DataFrame) -> DataFrame:
+        scored = self.classifier.rank(texts.withColumn("terms", _terms(self.patterns)))
         best, second = F.get("guesses", 0), F.get("guesses", 1)
         objection = fallback_reason(best["confidence"], best["confidence"] - second["confidence"])
         return scored.select(
-            *messages.drop("text").columns,
+            "text",
             best["label"].alias("intent"),
             best["confidence"].alias("confidence"),
             second["label"].alias("runner_up"),
