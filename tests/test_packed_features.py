@@ -4,6 +4,11 @@ import numpy as np
 import pytest
 
 from quintrel.operators.learning.examples import Examples
+from quintrel.operators.vectors import cells, kmeans
+from quintrel.operators.vectors.packed import is_packed, with_plain_features
+from quintrel.plans.domains.clustering import EmbeddedNames, family_silhouettes
+from quintrel.plans.domains.dataset import labelled_names
+from tests.support import assert_same_rows
 
 
 @pytest.mark.parametrize(("kind", "dtype", "stored"), [("float", np.float32, "struct"), ("double", float, "array")])
@@ -18,3 +23,25 @@ def test_examples_are_stored_packed_without_losing_a_digit(table, kind, dtype, s
     assert len(examples.moments) == 6 and examples.moments[2, 1].count == 10
     np.testing.assert_allclose(examples.moments[2, 1].mean, features[5::6].mean(axis=0, dtype=float))
     np.testing.assert_allclose(examples.moments[2, 1].variance, [0, *features[5::6, 1:].var(axis=0, dtype=float)])
+
+
+@pytest.fixture(scope="module")
+def names_and_vectors(table):
+    lines = [(line, "legit/a" if line % 2 else "other/a", f"{line:b}") for line in range(200)]
+    vectors = zip(["00", "01", "10", "11"], np.random.default_rng(0).normal(size=(4, 3)).tolist())
+    names = labelled_names(table(lines, "line_id bigint, path string, value string"))
+    return names, table(vectors, "token string, vector array<float>")
+
+
+def test_packed_names_are_clustered_alike_and_scored_without_pivots(names_and_vectors, monkeypatch):
+    embedded = EmbeddedNames.of(*names_and_vectors)
+    assert is_packed(embedded.points)
+    points = np.array([own for _, own in sorted(with_plain_features(embedded.points).collect())])
+    found = sorted(kmeans.assign_clusters(embedded.points, 2, starts=1).collect())
+    clusters = np.array([row["cluster"] for row in found])
+    means = np.array([points[clusters == cluster].mean(axis=0) for cluster in (0, 1)])
+    distances = np.linalg.norm(points[:, None] - means, axis=2)
+    assert clusters[0] == 0
+    assert_same_rows(found, zip(range(200), distances.argmin(axis=1).tolist(), distances.min(axis=1).tolist()))
+    monkeypatch.setattr(cells, "KMeans", lambda **_: pytest.fail("pivots were fitted"))
+    assert family_silhouettes(embedded).count() == 200
