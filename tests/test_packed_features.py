@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 
 from quintrel.operators.learning.examples import Examples
+from quintrel.operators.learning.forests import Forest
 from quintrel.operators.vectors import cells, kmeans
 from quintrel.operators.vectors.packed import is_packed, with_plain_features
 from quintrel.plans.domains.clustering import EmbeddedNames, family_silhouettes
 from quintrel.plans.domains.dataset import labelled_names
+from quintrel.plans.domains.forest import FamilyForest
 from tests.support import assert_same_rows
 
 
@@ -45,3 +47,12 @@ def test_packed_names_are_clustered_alike_and_scored_without_pivots(names_and_ve
     assert_same_rows(found, zip(range(200), distances.argmin(axis=1).tolist(), distances.min(axis=1).tolist()))
     monkeypatch.setattr(cells, "KMeans", lambda **_: pytest.fail("pivots were fitted"))
     assert family_silhouettes(embedded).count() == 200
+
+
+def test_a_forest_scores_names_from_their_packed_features(names_and_vectors, monkeypatch):
+    forest, packed, lots = FamilyForest.fit(*names_and_vectors, trees=9), [], Forest.lots
+    monkeypatch.setattr(Forest, "lots", lambda trees, rows: packed.append(is_packed(rows)) or lots(trees, rows))
+    found = forest.predict(names_and_vectors[0])
+    monkeypatch.setattr("quintrel.plans.domains.forest.with_packed_features", lambda rows: rows)
+    assert_same_rows(found, forest.predict(names_and_vectors[0]))
+    assert packed == [True, False]
