@@ -3,7 +3,7 @@
 import numpy as np
 
 from quintrel.operators.vectors import cells, neighbours
-from quintrel.runtime.workspace import is_materialized, materialize
+from quintrel.runtime.workspace import checkpoint, is_materialized, materialize, temporary_tables
 from tests.support import assert_same_rows
 
 
@@ -19,3 +19,24 @@ def test_waves_find_the_exact_neighbours_and_leave_nothing_else_behind(table, mo
     expected = [(point, rank + 1, int(other)) for (point, rank), other in np.ndenumerate(nearest)]
     assert_same_rows(found.drop("distance"), expected)
     assert [own.columns for own in stored if is_materialized(own)] == [["cell", "parts"], found.columns, found.columns]
+
+
+def test_the_points_are_copied_a_slice_at_a_time(table, monkeypatch):
+    points = np.random.default_rng(1).integers(6, size=(150, 3)).astype(float)
+    sizes, blocks = [], cells.CellIndex.blocks
+    index = cells.CellIndex.build(table(enumerate(points.tolist()), "id bigint, features array<float>"), cell_scale=10)
+    monkeypatch.setattr(neighbours, "POINTS_PER_SLICE", 100, raising=False)
+    monkeypatch.setattr(cells.CellIndex, "blocks", lambda own, base: sizes.append(base.count()) or blocks(own, base))
+    found = neighbours.nearest(index, index.points, index.points, 2)
+    nearest = ((points[:, None] - points) ** 2).sum(axis=2).argsort(axis=1, kind="stable")[:, :2]
+    expected = [(point, rank + 1, int(other)) for (point, rank), other in np.ndenumerate(nearest)]
+    assert_same_rows(found.drop("distance"), expected)
+    assert len(sizes) == 2 and max(sizes) < 110
+
+
+def test_temporary_tables_are_released_unless_kept_or_stored_earlier(spark):
+    earlier = materialize(spark.range(3))
+    with temporary_tables() as kept:
+        steps = [materialize(earlier), checkpoint(earlier)]
+        kept.append(materialize(steps[0].union(steps[1])))
+    assert not any(map(is_materialized, steps)) and (earlier.count(), kept[0].count()) == (3, 6)
